@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetide.functions.evaluation import once
 from changetide.functions.summaries import category_member, leaves_category
 from changetide.operators.graphs import shortest_paths
 
@@ -16,13 +17,14 @@ def current_members(changes: DataFrame) -> DataFrame:
         .select(
             "wiki",
             F.col("title").alias("category"),
-            category_member("comment").alias("member"),
+            once(category_member("comment")).alias("member"),
             "id",
             leaves_category("comment").alias("leaves"),
         )
         .dropna(subset=["wiki", "category", "id"])
+        .where("member <> ''")
         .groupBy("wiki", "category", "member")
-        .agg(F.expr("max(id) AS change_id"), F.expr("max(if(leaves OR member = '', id, NULL)) AS left_with"))
+        .agg(F.expr("max(id) AS change_id"), F.expr("max(if(leaves, id, NULL)) AS left_with"))
         .where("left_with IS DISTINCT FROM change_id")
         .drop("left_with")
     )

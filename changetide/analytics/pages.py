@@ -90,6 +90,8 @@ def heavy_hitters(changes: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr("to_json(array(wiki, title)) AS page", f"spark_partition_id() % {_SKETCH_GROUPS} AS part")
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(page, {tracked}) AS sketch"), F.expr("count(*) AS total"))
+        # A grouping, unlike a global aggregate, does not try to combine sketches when there are none.
+        .groupBy(F.expr(f"part div {_SKETCH_GROUPS}"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reportable}))", "total")
         .where(f"count >= {0.75 * share} * total")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 TAG = "~"
 END_MARKER = "__end_of_payload__"
+_FRAME = "__framed_payload__"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -25,10 +26,25 @@ _STANDARD_JSON = {
 # What follows a string's opening quote. It never backtracks, so long or cut-off text scans once.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING = rf'("){_PLAIN}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN})*+"'
+_MODERATE_NUMBER = r"-?+(?:0|[1-9]\d{0,17}+)(?:(?=([.eE]))(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)?+(?=[\s,}])"
+# In valid JSON, a quote between a letter and a colon can only be the end of a name.
+_MEMBER_VALUE = rf'":(?<=\w":)\s*+(?:{_VALID_STRING}|{_MODERATE_NUMBER})'
 
-def utf8_text(column: str) -> Column:
-    """Bytes read as UTF-8, with U+FFFD for bad ones. Null stays null."""
-    return F.expr(f"make_valid_utf8(string(`{column}`))")
+
+def payload_text() -> Column:
+    """A record's `value` as text. JSON and pattern functions read its bad UTF-8 bytes as U+FFFD."""
+    return F.expr("string(value)")
+
+
+def shape_of(text: Column) -> Column:
+    """The text with its members' strings and numbers replaced by fixed ones of their kind: "11", 11 or 1.1.
+
+    Names, nesting and any syntax error stay. A feed has few shapes, so questions about structure are
+    answered by counting shapes first and parsing only the distinct ones.
+    """
+    return F.regexp_replace(text, _MEMBER_VALUE, r'":$1\1$2\1$1')
 
 
 def tag_strings(text: Column) -> Column:
@@ -44,27 +60,27 @@ def untagged(value: Column) -> Column:
 
 
 def read_whole(text: Column, value_type: T.DataType) -> Column:
-    """Parse text into `struct<items, rejected>`: the value then the end marker, and any text in error.
+    """Parse text into a struct of the framed value, for `sole_object` to unwrap, and `rejected`.
 
     `rejected` is set both for bad syntax and for a value that does not fit `value_type`. In the
     second case a struct still keeps the fields that do fit.
     """
     if isinstance(value_type, T.StructType):
         value_type = T.StructType([*value_type, T.StructField(END_MARKER, T.StringType())])
-    schema = T.StructType().add("items", T.ArrayType(value_type)).add("rejected", T.StringType())
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARKER}":1}}]}}'))
+    schema = T.StructType().add(_FRAME, T.ArrayType(value_type)).add("rejected", T.StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{END_MARKER}":1}}]}}'))
     return F.from_json(framed, F.lit(schema.json()), _STANDARD_JSON)
 
 
 def sole_object(parsed: str) -> Column:
     """The struct or map in a `read_whole` column, or null unless the end marker directly follows it."""
-    items = f"{parsed}.items"
+    items = f"{parsed}.{_FRAME}"
     return F.expr(f"if(size({items}) = 2 AND get({items}, 1).{END_MARKER} = '1', get({items}, 0), NULL)")
 
 
 def is_one_value(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value, of any kind."""
-    after_value = F.slice(read_whole(text, T.StringType())["items"], 2, 2)
+    after_value = F.slice(read_whole(text, T.StringType())[_FRAME], 2, 2)
     return after_value.eqNullSafe(F.array(F.lit(f'{{"{END_MARKER}":1}}')))
 
 
@@ -89,8 +105,3 @@ def last_entries(column: str) -> Column:
                filter(map_entries({column}), (entry, at) ->
                    NOT array_contains(slice(map_keys({column}), at + 2, size({column})), entry.key)))"""
     )
-
-
-def once(value: Column) -> Column:
-    """`value` behind a one-row generator, so that later filters cannot copy and re-evaluate it."""
-    return F.explode_outer(F.array(value))

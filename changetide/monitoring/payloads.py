@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from changetide.functions.times import HOUR, floor_time
 from changetide.operators.counts import with_batch
-from changetide.operators.inference import check_structure, descend, members, with_documents
+from changetide.operators.inference import check_structure, descend, members, shapes, with_documents
 from changetide.operators.validation import with_count_outcome
 from changetide.schemas import CHANGE_EVENT, field_types, leaf_types
 from changetide.workspace import materialize_measuring
@@ -49,12 +49,14 @@ def drift_report(log: DataFrame) -> DataFrame:
     expected = {path: _EXPECTED_KINDS[kind.typeName()] for path, kind in field_types(CHANGE_EVENT).items()}
     structs = [path for path, kind in expected.items() if kind == "object"]
     expected_kind = " ".join(f"WHEN '{path}' THEN '{kind}'" for path, kind in expected.items())
-    objects = with_documents(log.select("timestamp", "value")).where("whole")
-    fields = members(objects).selectExpr("timestamp", "array(name) AS path", "json", "kind")
+    seen = shapes(log, "timestamp").selectExpr("value", "1 AS records", "timestamp AS first_seen", "timestamp AS last_seen")
+    totals = [F.expr(f"{total}({name}) AS {name}") for total, name in zip(("sum", "min", "max"), seen.columns[1:])]
+    objects = with_documents(seen.groupBy("value").agg(*totals)).where("whole")
+    fields = members(objects).selectExpr("array(name) AS path", "json", "kind", *seen.columns[1:])
     return (
         descend(fields, into=F.col("path")[0].isin(structs))
         .groupBy(F.expr("array_join(path, '.') AS path"), F.expr("kind AS json_type"))
-        .agg(F.expr("count(*) AS records"), F.expr("min(timestamp) AS first_seen"), F.expr("max(timestamp) AS last_seen"))
+        .agg(*totals)
         .withColumn("expected", F.expr(f"CASE path {expected_kind} END"))
         .selectExpr(
             "path",

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changetide.functions.json_text import TAG, once, read_whole, sole_object, tag_strings, utf8_text
+from changetide.functions.evaluation import once
+from changetide.functions.json_text import TAG, payload_text, read_whole, sole_object, tag_strings
 from changetide.operators.messages import drop_tombstones, expand
 from changetide.schemas import CHANGE_EVENT, leaf_types, narrow
 
@@ -30,7 +31,7 @@ def read_fields(records: DataFrame, *paths: str, schema: T.StructType = CHANGE_E
     """
     schema = narrow(schema, paths) if paths else schema
     records = records.withColumnRenamed("timestamp", "arrival_ts")
-    text = utf8_text("value")
+    text = payload_text()
     suspect = F.when(F.expr("_first.rejected IS NOT NULL"), tag_strings(text))
     objects = (
         records.withColumn("_first", once(read_whole(text, schema)))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changetide.functions.json_text import END_MARKER, once
+from changetide.functions.evaluation import once
+from changetide.functions.json_text import END_MARKER
 from changetide.operators.inference import SPARK_TYPES, Path, merged_type, parse_documents
 
 

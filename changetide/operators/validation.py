@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.functions.json_text import is_one_value, utf8_text
+from changetide.functions.json_text import is_one_value, payload_text
 from changetide.operators.changes import EXCLUDED_TYPES, read_fields
 
 
 def with_reject_reason(records: DataFrame) -> DataFrame:
     """Add the declared fields and `reason`: the first rule that the record breaks, or null."""
-    text = utf8_text("value")
+    text = payload_text()
     why_unreadable = (
         F.when(~text.rlike(r"[^ \t\r\n]"), "blank").when(~is_one_value(text), "malformed").otherwise("not_object")
     )

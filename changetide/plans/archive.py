@@ -30,7 +30,7 @@ RAW_ARCHIVE_SQL = "SELECT * FROM change_log"
 def curated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store flat typed changes by date, keeping the good fields of bad payloads, and read them back."""
     folder = new_folder(spark, "curated_archive")
-    log = stream_table(spark, data_dir, "change_log")
+    log = stream_table(spark, data_dir, "change_log", spread=True)
     wait_for(archive_curated(log, f"{folder}/changes", f"{folder}/checkpoint", AVAILABLE_NOW))
     return curated_changes(spark, f"{folder}/changes")
 
@@ -92,7 +92,7 @@ GROUP BY ALL"""
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history merged with the logged changes, so that it holds every event once."""
     folder = new_folder(spark, "history_merge")
-    history, log = read_table(spark, data_dir, "change_history"), read_table(spark, data_dir, "change_log")
+    history, log = read_table(spark, data_dir, "change_history"), read_table(spark, data_dir, "change_log", spread=True)
     merged = merge_history(history, log, f"{folder}/history", f"{folder}/without_event_id")
     return merged.select("event_id", "source", "arrival_ts", "wiki", "title", "type")
 

@@ -36,7 +36,7 @@ WHERE coalesce("offset" >= next_offset, true)"""
 def human_changes_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the non-bot changes to a second log, and read that log back."""
     folder = new_folder(spark, "human_changes_topic")
-    log = stream_table(spark, data_dir, "change_log")
+    log = stream_table(spark, data_dir, "change_log", spread=True)
     wait_for(republish_human_changes(log, f"{folder}/log", f"{folder}/checkpoint", AVAILABLE_NOW))
     return read_back(log, f"{folder}/log").select("key", "value", "topic")
 
@@ -49,7 +49,7 @@ SELECT NULL::BLOB AS key, value, 'human_changes' AS topic FROM counted"""
 def deduplicated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every event."""
     feed = DeduplicatedFeed(spark, new_folder(spark, "deduplicated_feed"))
-    return feed.catch_up(stream_table(spark, data_dir, "change_log"))
+    return feed.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
 
 
 DEDUPLICATED_FEED_SQL = f"""

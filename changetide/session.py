@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds the same plans again. These three make that cheap and reuse their compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -49,10 +49,10 @@ def append_table(spark: SparkSession, store: Store, name: str, columns: str) ->
 def keyed_table(
     spark: SparkSession, store: Store, name: str, columns: str, keys: Sequence[str]
 ) -> JdbcUpsertTable | UpsertTable:
-    """The table `name` in a store, holding one row per key."""
+    """The table `name` in a store, holding one row per key. In a folder it is not the appended table."""
     if isinstance(store, Database):
         return JdbcUpsertTable(spark, store, name, columns, keys)
-    return UpsertTable(spark, f"{store}/{name}", columns, keys)
+    return UpsertTable(spark, f"{store}/{name}_by_key", columns, keys)
 
 
 def session_store(spark: SparkSession) -> Store:

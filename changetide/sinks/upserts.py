@@ -48,7 +48,7 @@ class UpsertTable:
         Batches are numbered from 0 without holes. Rows of `replacing` whose key is not among `rows`
         are withdrawn, which is possible only where the newest row wins.
         """
-        if self._has(batch_id + 1) or (batch_id > 0 and not self._has(batch_id - 1)):
+        if self.has_batch(batch_id + 1) or (batch_id > 0 and not self.has_batch(batch_id - 1)):
             raise ValueError(f"batch {batch_id} does not continue {self.path}; was the checkpoint replaced?")
         if self._merge and replacing is not None:
             raise ValueError("rows cannot be withdrawn from a table with a merge function")
@@ -79,25 +79,26 @@ class UpsertTable:
         folders = []
         while last >= 0:
             span = 1
-            while (last + 1) % (span * self._fold) == 0 and self._has(last, span * self._fold):
+            while (last + 1) % (span * self._fold) == 0 and exists(self.spark, self._folder(last, span * self._fold)):
                 span *= self._fold
             folders.append(self._folder(last, span))
             last -= span
         return self._visible(folders)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is stored."""
+        return exists(self.spark, self._folder(batch_id, 1))
+
     def last_batch(self) -> int:
         """The number of the last stored batch, or -1; found by search, as listing them all is slow."""
         beyond = 1
-        while self._has(beyond):
+        while self.has_batch(beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, key=lambda batch_id: not self._has(batch_id)) - 1
+        return bisect_left(range(beyond), True, key=lambda batch_id: not self.has_batch(batch_id)) - 1
 
     def _folder(self, last: int, span: int) -> str:
         return f"{self.path}/batches-{last - span + 1}-{last}"
 
-    def _has(self, last: int, span: int = 1) -> bool:
-        return exists(self.spark, self._folder(last, span))
-
     def _marked(self, rows: DataFrame, batch_id: int, live: bool) -> DataFrame:
         return rows.selectExpr(*self.schema.names, f"bigint({batch_id}) AS _batch", f"{live} AS _live")
 

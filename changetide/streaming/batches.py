@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import batch_counts, running_messages, with_batch
 from changetide.operators.inference import loosely_counted_changes
-from changetide.streaming.live import LiveTable
+from changetide.streaming.live import LiveTable, StatefulTable
 
 
-class BatchTypeCounts(LiveTable):
+class BatchTypeCounts(StatefulTable):
     """Non-bot changes per batch and type, aggregated in Spark's state store.
 
     By default no record is too late, and the state gains one row per batch and type. A `lateness`

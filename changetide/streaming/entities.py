@@ -13,12 +13,12 @@ from changetide.operators.counts import time_span
 from changetide.operators.joins import skew_join
 from changetide.schemas import CHANGE_EVENT, PAGE, POSITION
 from changetide.sinks.streams import Trigger
-from changetide.streaming.live import LiveTable, SummarizedTable
+from changetide.streaming.live import LiveTable, StatefulTable, SummarizedTable
 
 _POSITION_COLUMNS = "topic string, partition int, offset bigint"
 
 
-class DeduplicatedFeed(LiveTable):
+class DeduplicatedFeed(StatefulTable):
     """The first delivery of each event, however far apart its deliveries lie.
 
     Spark's state store remembers every event id across restarts, with its delivery and the declared

@@ -52,6 +52,16 @@ class LiveTable:
         return self.read()
 
 
+class StatefulTable(LiveTable):
+    """A live table whose `prepare` aggregates in Spark's state store and emits the rows that changed."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            # The rows of a retried batch are stored already, but its state is saved only if it runs.
+            batch.write.format("noop").mode("append").save()
+        super().apply(batch, batch_id)
+
+
 class SummarizedTable(LiveTable, ABC):
     """A live table that is derived from a stored summary of the stream."""
 
