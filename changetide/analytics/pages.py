@@ -1,4 +1,4 @@
-"""Pages: their versions, review state, popularity, lineage and renames."""
+"""Pages: their versions, patrol state, popularity, lineage and renames."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def unreviewed_pages(changes: DataFrame) -> DataFrame:
+def unpatrolled_pages(changes: DataFrame) -> DataFrame:
     """Per wiki, the pages whose latest revision is patrolled or still waiting, and since when one waits."""
     return (
         _page_revisions(changes, "patrolled", "arrival_ts")
@@ -102,10 +102,10 @@ def heavy_hitters(changes: DataFrame, share: float = 0.002) -> DataFrame:
 
 def revision_roots(changes: DataFrame) -> DataFrame:
     """Each revision's oldest ancestor in an unbroken chain of parents, and the steps back to it."""
-    rows = changes.selectExpr("wiki", "title", "revision.new AS node", "revision.old AS link")
-    rows = rows.dropna(subset=["wiki", "node"]).withColumn("page", F.xxhash64("title"))
+    rows = changes.selectExpr("wiki", "revision.new AS node", "revision.old AS link", "xxhash64(title) AS page")
+    rows = rows.dropna(subset=["wiki", "node"])
     known = rows.selectExpr("wiki", "node AS link").distinct()
-    parents = skew_join(rows.where("link < node"), known, ["wiki", "link"], "left_semi")
+    parents = skew_join(rows.where("link < node").drop("page").distinct(), known, ["wiki", "link"])
     links = (
         parents.unionByName(rows.drop("link"), allowMissingColumns=True)
         .groupBy("wiki", "node")

@@ -21,11 +21,12 @@ from changetide.sinks.results import Store
 from changetide.sinks.streams import AVAILABLE_NOW, Trigger, every, wait_for
 from changetide.sinks.tables import replace_partitions, write_table
 from changetide.sources.files import stream_captures
-from changetide.sources.log import log_location, read_log
+from changetide.sources.log import log_location, read_log, read_retained
 from changetide.sources.tables import stream_parquet
 from changetide.streaming import batches, consumers, entities, spikes, users, windows
 from changetide.streaming.evolving import EvolvingTable
 from changetide.streaming.feeder import run_feeder
+from changetide.streaming.live import LiveTable
 from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts, WallClockCounts
 from changetide.streaming.system import JOBS, System
 
@@ -83,13 +84,13 @@ _OPTIONS = {
     "--slide": {"type": int, "default": SLIDE_SECONDS, "help": "seconds between windows"},
     "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS},
     "--archive": {"help": "Parquet table of archived log records"},
-    "--retained": {"help": "Parquet table of the records that the log still holds"},
     "--history": {"help": "Parquet table of typed changes"},
     "--sites": {"help": "Parquet table of wiki sites"},
     "--side-table": {"help": "Parquet folder for changes without an event id"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--conf": _SETTINGS | {"help": "Spark setting"},
 }
+_FOLLOWING = "--start --log-option --once"
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
 
@@ -111,6 +112,10 @@ def _log(spark: SparkSession, args: Namespace, checkpoint: str | None) -> DataFr
     return read_log(spark, args.log, args.start, checkpoint, **dict(args.log_option))
 
 
+def _retained(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_retained(spark, args.log, **dict(args.log_option))
+
+
 def _store(args: Namespace) -> Store:
     return Database(args.store, args.jdbc_properties) if args.store.startswith("jdbc:") else args.store
 
@@ -119,7 +124,11 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-_FOLLOWING = "--start --log-option --once"
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show()
 
 
 @_command("feed", "--captures --log --checkpoint", "--capture-format --log-option --once")
@@ -153,7 +162,9 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     wait_for(consumers.archive(log, args.output, args.checkpoint, trigger=_trigger(args), format=args.format))
 
 
-@_command("system", "--captures --log --folder --store", "--jobs --jdbc-properties --capture-format --log-option --once")
+@_command(
+    "system", "--captures --log --folder --store", "--jobs --jdbc-properties --capture-format --log-option --once"
+)
 def _system(spark: SparkSession, args: Namespace) -> None:
     """Run any or all of the feeder, the archive, the parsed feed and the rolling counts."""
     options = dict(args.log_option)
@@ -187,39 +198,42 @@ def _evolve(spark: SparkSession, args: Namespace) -> None:
     wait_for(EvolvingTable(spark, args.folder).start(_log(spark, args, args.folder), _trigger(args, SLIDE_SECONDS)))
 
 
-@_command("live", "view --log --folder", _FOLLOWING)
+def _keep_current(table: LiveTable, stream: DataFrame, args: Namespace) -> None:
+    wait_for(table.start(stream, _trigger(args, SLIDE_SECONDS)))
+    _deliver(table.read(), args)
+
+
+@_command("live", "view --log --folder", f"--output {_FOLLOWING}")
 def _live(spark: SparkSession, args: Namespace) -> None:
-    """Keep one of the live tables current from the log."""
-    table = _LOG_TABLES[args.view](spark, args.folder)
-    wait_for(table.start(_log(spark, args, args.folder), _trigger(args, SLIDE_SECONDS)))
+    """Keep a live table current from the log. With --once it is then shown, or copied to --output."""
+    _keep_current(_LOG_TABLES[args.view](spark, args.folder), _log(spark, args, args.folder), args)
 
 
-@_command("live-users", "user_view --history --folder", "--once")
+@_command("live-users", "user_view --history --folder", "--output --once")
 def _live_users(spark: SparkSession, args: Namespace) -> None:
     """Keep users' sessions or peak rates current from a growing table of typed changes."""
     changes = stream_parquet(spark, args.history, TABLES["change_history"])
-    wait_for(_HISTORY_TABLES[args.user_view](spark, args.folder).start(changes, _trigger(args, SLIDE_SECONDS)))
+    _keep_current(_HISTORY_TABLES[args.user_view](spark, args.folder), changes, args)
 
 
-@_command("bot-share", "--log --sites --folder", _FOLLOWING)
+@_command("bot-share", "--log --sites --folder", f"--output {_FOLLOWING}")
 def _bot_share(spark: SparkSession, args: Namespace) -> None:
     """Keep the rolling share of bot changes per site family current."""
     table = windows.SiteBotShare(spark, args.folder, _table(spark, args.sites, "wiki_sites"))
-    wait_for(table.start(_log(spark, args, args.folder), _trigger(args, SLIDE_SECONDS)))
+    _keep_current(table, _log(spark, args, args.folder), args)
 
 
-@_command("page-state", "--log --history --folder", _FOLLOWING)
+@_command("page-state", "--log --history --folder", f"--output {_FOLLOWING}")
 def _page_state(spark: SparkSession, args: Namespace) -> None:
     """Load every page's latest revision from the history and keep it current from the log."""
     table = entities.PageState(spark, args.folder, _table(spark, args.history, "change_history"))
-    wait_for(table.start(_log(spark, args, args.folder), _trigger(args, SLIDE_SECONDS)))
+    _keep_current(table, _log(spark, args, args.folder), args)
 
 
-@_command("backfill", "--archive --retained --output")
+@_command("backfill", "--archive --log --output", "--log-option")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge an archive and the retained log into one table without copies."""
-    stored, log = _table(spark, args.archive, "log_archive"), _table(spark, args.retained, "change_log")
-    archive_jobs.backfill(stored, log, args.output)
+    archive_jobs.backfill(_table(spark, args.archive, "log_archive"), _retained(spark, args), args.output)
 
 
 @_command("compact", "--archive --output")
@@ -228,18 +242,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     archive_jobs.compact(_table(spark, args.archive, "log_archive"), args.output).show()
 
 
-@_command("rebuild-counts", "--archive --retained --store", "--jdbc-properties")
+@_command("rebuild-counts", "--archive --log --store", "--jdbc-properties --log-option")
 def _rebuild_counts(spark: SparkSession, args: Namespace) -> None:
     """Recompute the rolling counts after downtime, replacing that period in types_count."""
-    stored, log = _table(spark, args.archive, "log_archive"), _table(spark, args.retained, "change_log")
-    archive_jobs.rebuild_counts(stored, log, _store(args))
+    archive_jobs.rebuild_counts(_table(spark, args.archive, "log_archive"), _retained(spark, args), _store(args))
 
 
-@_command("merge-history", "--history --retained --output --side-table")
+@_command("merge-history", "--history --log --output --side-table", "--log-option")
 def _merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge the history and the logged changes into one table that holds each event once."""
-    history, log = _table(spark, args.history, "change_history"), _table(spark, args.retained, "change_log")
-    history_jobs.merge_history(history, log, args.output, args.side_table)
+    history = _table(spark, args.history, "change_history")
+    history_jobs.merge_history(history, _retained(spark, args), args.output, args.side_table)
 
 
 @_command("daily-activity", "--history --output")
@@ -251,11 +264,7 @@ def _daily_activity(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "name --data", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder, and show its first rows or store all of them."""
-    result = PLANS[args.name](spark, args.data)
-    if args.output:
-        write_table(result, args.output)
-    else:
-        result.show()
+    _deliver(PLANS[args.name](spark, args.data), args)
 
 
 def _parser() -> ArgumentParser:

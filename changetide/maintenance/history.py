@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from changetide.operators.changes import read_fields
 from changetide.schemas import TABLES
 from changetide.sinks.tables import insert_missing
-from changetide.workspace import cached
 
 _COLUMNS = TABLES["change_history"].names
 _CHANGE = f"struct({', '.join(_COLUMNS)})"
@@ -22,24 +21,25 @@ def merge_history(history: DataFrame, log: DataFrame, path: str, side_path: str)
     an event id go to `side_path` with their number of copies. Both tables only gain what they lack, so
     the job can be stopped at any point and run again, also with a newer log.
     """
-    _merge_source(history, "history", path, side_path)
-    with cached(read_fields(log).where("readable").select(*_COLUMNS)) as logged:
-        return _merge_source(logged, "log", path, side_path)
-
-
-def _merge_source(changes: DataFrame, source: str, path: str, side_path: str) -> DataFrame:
-    origin = F.lit(source).alias("source")
-    unidentified = (
-        changes.where("meta.id IS NULL")
-        .groupBy(*_COLUMNS)
-        .agg(F.expr("count(*) AS copies"))
-        .select(F.expr(f"sha2(to_json({_CHANGE}, map('timeZone', 'UTC')), 256) AS digest"), origin, "*")
-    )
-    insert_missing(unidentified, side_path, ["digest", "source", "arrival_ts"])
+    _set_aside(history.where("meta.id IS NULL"), "history", side_path)
+    _add_events(history, "history", path)
+    unidentified = read_fields(log, "meta.id").where("readable AND meta.id IS NULL").select("arrival_ts", "value")
+    _set_aside(read_fields(unidentified), "log", side_path)
+    return _add_events(read_fields(log), "log", path)
+
+
+def _set_aside(changes: DataFrame, source: str, path: str) -> None:
+    digest = F.expr(f"sha2(to_json({_CHANGE}, map('timeZone', 'UTC')), 256) AS digest")
+    distinct = changes.groupBy(*_COLUMNS).agg(F.expr("count(*) AS copies"))
+    keyed = distinct.select(digest, F.lit(source).alias("source"), "*")
+    insert_missing(keyed, path, ["digest", "source", "arrival_ts"])
+
+
+def _add_events(changes: DataFrame, source: str, path: str) -> DataFrame:
     events = (
         changes.where("meta.id IS NOT NULL")
         .groupBy(F.expr("meta.id AS event_id"))
         .agg(F.expr(f"min(struct({_PREFERENCE}, {_CHANGE} AS change)).change AS change"))
-        .select("event_id", origin, "change.*")
+        .select("event_id", F.lit(source).alias("source"), "change.*")
     )
     return insert_missing(events, path, ["event_id"])

@@ -11,7 +11,12 @@ from changetide.models.holdout import Evaluated
 from changetide.operators.changes import human_changes
 from changetide.workspace import materialize_measuring
 
-_SHARES = {"minor_share": "minor", "new_share": "type = 'new'", "log_share": "type = 'log'", "talk_share": "namespace = 1"}
+_SHARES = {
+    "minor_share": "minor",
+    "new_share": "type = 'new'",
+    "log_share": "type = 'log'",
+    "talk_share": "namespace = 1",
+}
 _FEATURES = ["ln(changes)", *_SHARES]
 # A spread this small is rounding noise in a constant feature.
 _NO_SPREAD = 1e-12
@@ -19,14 +24,10 @@ _NO_SPREAD = 1e-12
 
 def cluster_editors(changes: DataFrame, kinds: int = 6, starts: int = 3) -> Evaluated:
     """Each human editor's profile and `cluster`, from the best of `starts` runs on standardised features."""
-    profiles = (
-        human_changes(changes)
-        .where("user IS NOT NULL")
-        .groupBy("user")
-        .agg(F.expr("count(*) AS changes"), *[F.expr(f"count_if({sql}) / count(*) AS {name}") for name, sql in _SHARES.items()])
-    )
+    shares = [F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in _SHARES.items()]
+    editors = human_changes(changes).where("user IS NOT NULL").groupBy("user")
     profiles, found = materialize_measuring(
-        profiles,
+        editors.agg(F.expr("count(*) AS changes"), *shares),
         editors="count(*)",
         means=f"array({', '.join(f'avg({feature})' for feature in _FEATURES)})",
         spreads=f"array({', '.join(f'stddev_pop({feature})' for feature in _FEATURES)})",
@@ -39,7 +40,8 @@ def cluster_editors(changes: DataFrame, kinds: int = 6, starts: int = 3) -> Eval
     if not scaled:
         return Evaluated("editor clusters", profiles.withColumn("cluster", F.lit(0)), {"unexplained_variance": None})
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = [KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster").fit(points) for seed in range(starts)]
+    learner = KMeans(k=kinds, maxIter=100, tol=1e-2, predictionCol="cluster")
+    runs = [learner.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     unexplained = best.summary.trainingCost / (found["editors"] * len(scaled))
     return Evaluated("editor clusters", best.transform(points).drop("features"), {"unexplained_variance": unexplained})

@@ -12,14 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetide.analytics.reverts import complete_edits, with_reverted
 from changetide.functions.summaries import words
 from changetide.models.holdout import Evaluated, in_last_week
-from changetide.analytics.reverts import complete_edits, with_reverted
 from changetide.operators.changes import content_changes
 from changetide.workspace import materialize, materialize_measuring
 
 _HASHED_TRAITS = 2**14
-_SCORE_BINS = 10_000
+_SCORE_BINS = 1000
 # Guests appear under an IPv4 or IPv6 address.
 _GUEST = "user RLIKE '^([0-9]{1,3}([.][0-9]{1,3}){3}|[0-9A-Fa-f]{0,4}(:[0-9A-Fa-f]{0,4}){2,7})$'"
 

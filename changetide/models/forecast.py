@@ -60,5 +60,6 @@ def _factor(season: str) -> Column:
     """Seen over expected changes in a season: the wiki's ratio, drawn towards that of all, drawn towards 1."""
     factor = F.lit(1.0)
     for group in (Window.partitionBy(F.expr(season)), Window.partitionBy(F.expr(season), "wiki")):
-        factor = (F.sum("seen").over(group) + factor * _PRIOR_CHANGES) / (F.sum("expected").over(group) + _PRIOR_CHANGES)
+        seen, expected = F.sum("seen").over(group), F.sum("expected").over(group)
+        factor = (seen + factor * _PRIOR_CHANGES) / (expected + _PRIOR_CHANGES)
     return factor

@@ -1,8 +1,9 @@
 """Articles to suggest to editors, from a mixture model of who edited what.
 
-The chance that an editor turns to a page is their share of work in its wiki times the page's share of
-that wiki's work. All editors rank one wiki's pages alike, so an editor's exact best pages lie within
-the first few of each of their wikis. No editor is ever scored against the whole catalogue.
+The chance that an editor turns to a page is their share of work in its wiki, smoothed towards
+everyone's, times the page's share of that wiki's work. All editors rank one wiki's pages alike, so an
+editor's exact best pages lie within the first few of each of their wikis and the first few overall.
+No editor is ever scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from changetide.models.holdout import Evaluated, in_last_week
 from changetide.operators.joins import skew_join
 from changetide.operators.ordered import top_rows, with_row_number
 from changetide.schemas import PAGE
-from changetide.workspace import materialize
+from changetide.workspace import materialize, materialize_measuring
 
-# Every page stands on two shelves: its wiki's, and one for all pages that fills up short lists.
+# Every page stands on two shelves: its wiki's, and one for all pages.
 _ALL_PAGES = "all"
 _SHELVES = f"explode(array('{_ALL_PAGES}', concat('wiki ', wiki))) AS shelf"
 
@@ -30,7 +31,7 @@ def recommend_pages(changes: DataFrame, count: int = 10) -> Evaluated:
     """
     held_out = in_last_week(changes)
     edits = article_edits(changes)
-    candidates = materialize(_candidates(materialize(edits.where(~held_out).select("user", *PAGE).distinct()), count))
+    candidates = materialize(_candidates(edits.where(~held_out), count))
     by_popularity = [F.desc("editors"), *PAGE]
     suggested = top_rows(candidates, ["user"], [F.desc("chance"), *by_popularity], count)
     popular = top_rows(candidates, ["user"], by_popularity, count)
@@ -46,8 +47,9 @@ def recommend_pages(changes: DataFrame, count: int = 10) -> Evaluated:
     return Evaluated("page recommendations", suggested.select("user", "rank", *PAGE), hits.first().asDict())
 
 
-def _candidates(edited: DataFrame, count: int) -> DataFrame:
-    """Each editor's unedited pages that can be among their best `count`, with `chance` and `editors`."""
+def _candidates(edits: DataFrame, count: int) -> DataFrame:
+    """Each editor's unedited pages that can be among their best `count`, with `editors` and a relative `chance`."""
+    edited, total = materialize_measuring(edits.select("user", *PAGE).distinct(), work="count(*)")
     pages = edited.groupBy(*PAGE).agg(F.expr("count(*) AS editors")).selectExpr("*", "-editors AS rarity", _SHELVES)
     placed = with_row_number(pages, ["shelf"], ["rarity", *PAGE], "place")
     shelves = pages.groupBy("shelf").agg(F.expr("sum(editors) AS work"))
@@ -63,8 +65,9 @@ def _candidates(edited: DataFrame, count: int) -> DataFrame:
         skew_join(wanted, skew_join(placed, shelves, ["shelf"]), ["shelf", "place"])
         .groupBy("user", *PAGE)
         .agg(
-            F.expr(f"max(if(shelf = '{_ALL_PAGES}', 0, editors / work * own)) AS chance"),
+            F.expr(f"max(if(shelf = '{_ALL_PAGES}', 0, editors / work * own)) AS from_own_wikis"),
             F.expr("max(editors) AS editors"),
         )
+        .select("user", *PAGE, "editors", F.expr(f"from_own_wikis + editors / {total['work']} AS chance"))
         .join(edited, ["user", *PAGE], "left_anti")
     )

@@ -38,18 +38,20 @@ def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000
         return Evaluated("summary topics", no_rows(changes.sparkSession, StructType.fromDDL(_COLUMNS)), {"focus": None})
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(texts)
     # Inference is bound by arithmetic rather than by bytes, so it gets every core even for little data.
-    tasks = max(texts.rdd.getNumPartitions(), changes.sparkSession.sparkContext.defaultParallelism)
+    tasks = changes.sparkSession.sparkContext.defaultParallelism
     bags = materialize(counter.transform(texts.repartition(tasks, "wiki", "words")).drop("words"))
     model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(bags)
+    terms = counter.vocabulary
     labels = [
-        " ".join(counter.vocabulary[index] for index in theme.termIndices)
+        " ".join(terms[index] for index in theme.termIndices)
         for theme in sorted(model.describeTopics(_WORDS_SHOWN).collect())
     ]
     themes = (
         model.transform(bags)
         .select("wiki", "uses", vector_to_array("topicDistribution").alias("mix"))
         .where("array_max(mix) > 0")
-        .selectExpr("wiki", "uses", "array_position(mix, array_max(mix)) - 1 AS leading", "posexplode(mix) AS (topic, part)")
+        .withColumn("leading", F.expr("array_position(mix, array_max(mix)) - 1"))
+        .selectExpr("wiki", "uses", "leading", "posexplode(mix) AS (topic, part)")
         .groupBy("wiki", "topic")
         .agg(
             F.expr("sum(if(topic = leading, uses, 0)) AS summaries"),

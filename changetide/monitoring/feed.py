@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions import sse
-from changetide.functions.times import DAY, MICROS, bucket_number
+from changetide.functions.times import DAY, HOUR, MICROS, bucket_number, floor_time
 from changetide.operators.changes import read_fields
 from changetide.operators.messages import capture_payloads, to_records
 from changetide.operators.ordered import number_block, with_neighbours
@@ -92,6 +92,26 @@ def upstream_holes(log: DataFrame) -> DataFrame:
     )
 
 
+def resends_by_hour(log: DataFrame) -> DataFrame:
+    """Per hour of first arrival: events, how many came again and how often, and the longest wait for a copy.
+
+    The counts include resent payloads, so this is by how much they overstate the changes made.
+    """
+    return (
+        read_fields(log, "meta.id")
+        .where("meta.id IS NOT NULL")
+        .groupBy("meta.id")
+        .agg(F.expr("count(*) - 1 AS copies"), F.expr("min(arrival_ts) AS first"), F.expr("max(arrival_ts) AS last"))
+        .groupBy(floor_time("first", HOUR).alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count_if(copies > 0) AS resent_events"),
+            F.expr("sum(copies) AS extra_deliveries"),
+            F.expr(f"max(unix_micros(last) - unix_micros(first)) / {MICROS} AS longest_span_seconds"),
+        )
+    )
+
+
 def delivery_lags(log: DataFrame) -> DataFrame:
     """Per wiki, the estimated median and tail and the exact maximum of the delay from change to arrival."""
     return (

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetide.functions.times import MINUTE, floor_time
+from changetide.functions.times import MICROS, MINUTE, floor_time
 from changetide.operators.ordered import number_block, with_neighbours, with_running
 from changetide.operators.positions import latest_positions
 from changetide.schemas import POSITION
@@ -46,13 +48,18 @@ def lag_by_consumer(saved_positions: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _with_latest_arrival(log: DataFrame) -> DataFrame:
+    """Each record's position and time, and the `latest` arrival in its partition up to its offset."""
+    times = log.select(*POSITION, "timestamp")
+    return with_running(times, _PARTITION, ["offset"], number_block("offset"), latest=(F.max, "timestamp"))
+
+
 def throughput_by_minute(log: DataFrame) -> DataFrame:
     """Per partition and minute: records, bytes, share of the topic, and arrivals older than a lower offset's."""
-    times = log.select(*POSITION, "timestamp")
-    overtaken = with_running(times, _PARTITION, ["offset"], number_block("offset"), latest=(F.max, "timestamp"))
+    overtaken = _with_latest_arrival(log).where("timestamp < latest")
     measures = log.selectExpr(
         *_PARTITION, "timestamp", "1 AS records", "bigint(coalesce(octet_length(value), 0)) AS bytes", "0 AS late"
-    ).union(overtaken.where("timestamp < latest").selectExpr(*_PARTITION, "timestamp", "0", "0L", "1"))
+    ).union(overtaken.selectExpr(*_PARTITION, "timestamp", "0", "0L", "1"))
     topic_minute = Window.partitionBy("topic", "minute_start")
     return (
         measures.groupBy(*_PARTITION, floor_time("timestamp", MINUTE).alias("minute_start"))
@@ -67,6 +74,22 @@ def throughput_by_minute(log: DataFrame) -> DataFrame:
     )
 
 
+def records_behind(log: DataFrame, delays: Sequence[int] = (0, 10, 60, 300, 900, 1800, 3600)) -> DataFrame:
+    """Per topic and delay in seconds, the records that a lower offset of their partition leads by more.
+
+    A watermark with that delay may have passed these records when they are read, so this helps to choose one.
+    """
+    counts = ", ".join(f"struct({delay} AS delay, count_if(lag > {delay * MICROS}) AS behind)" for delay in delays)
+    return (
+        _with_latest_arrival(log)
+        .withColumn("lag", F.expr("unix_micros(latest) - unix_micros(timestamp)"))
+        .groupBy("topic")
+        .agg(F.expr("count(*) AS records"), F.expr(f"array({counts}) AS delays"))
+        .selectExpr("topic", "records", "inline(delays)")
+        .selectExpr("topic", "delay AS delay_seconds", "behind", "behind / records AS share")
+    )
+
+
 def offset_runs(archive: DataFrame, log: DataFrame) -> DataFrame:
     """Each partition's offsets as maximal runs that are 'archived', 'repeated', 'pending' or 'lost'.
 

@@ -49,10 +49,11 @@ def drift_report(log: DataFrame) -> DataFrame:
     expected = {path: _EXPECTED_KINDS[kind.typeName()] for path, kind in field_types(CHANGE_EVENT).items()}
     structs = [path for path, kind in expected.items() if kind == "object"]
     expected_kind = " ".join(f"WHEN '{path}' THEN '{kind}'" for path, kind in expected.items())
-    seen = shapes(log, "timestamp").selectExpr("value", "1 AS records", "timestamp AS first_seen", "timestamp AS last_seen")
-    totals = [F.expr(f"{total}({name}) AS {name}") for total, name in zip(("sum", "min", "max"), seen.columns[1:])]
+    measures = {"records": "sum", "first_seen": "min", "last_seen": "max"}
+    totals = [F.expr(f"{total}({name}) AS {name}") for name, total in measures.items()]
+    seen = shapes(log, "timestamp").selectExpr("value", "1", "timestamp", "timestamp").toDF("value", *measures)
     objects = with_documents(seen.groupBy("value").agg(*totals)).where("whole")
-    fields = members(objects).selectExpr("array(name) AS path", "json", "kind", *seen.columns[1:])
+    fields = members(objects).selectExpr("array(name) AS path", "json", "kind", *measures)
     return (
         descend(fields, into=F.col("path")[0].isin(structs))
         .groupBy(F.expr("array_join(path, '.') AS path"), F.expr("kind AS json_type"))

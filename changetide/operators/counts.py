@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.functions.times import DAY, bucket_number, floor_time, to_seconds
-from changetide.operators.ordered import with_running
+from changetide.operators.ordered import top_rows, with_running
 
 # The cadence of the rolling counts in seconds, and the messages between two progress reports.
 BATCH_SECONDS = 5
@@ -17,6 +17,8 @@ WINDOW_SECONDS = 300
 SLIDE_SECONDS = 10
 MILESTONE_MESSAGES = 100
 
+TimeSpan = tuple[int | None, int | None]
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -47,6 +49,31 @@ class SlidingWindows:
             "* EXCEPT (_age)",
         )
 
+    def top(self, panes: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+        """Each window's `count` keys with the highest sum of a positive `value`, ranked; ties go by key.
+
+        Spreading a row per key and pane would multiply nearly the whole input. A key's sum changes only
+        when one of its panes enters or leaves the window, so it is constant over stretches of windows.
+        Only the best keys of each distinct stretch can be ranked anywhere, and only they are spread.
+        """
+        best_first, in_time = [F.desc(value), *keys], Window.partitionBy(*keys).orderBy("since")
+        enters, leaves = (f"unix_seconds(pane) + {self.slide - age}" for age in (self.length, 0))
+        stretches = (
+            panes.selectExpr(*keys, f"stack(2, {enters}, {value}, {leaves}, -{value}) AS (since, {value})")
+            .withColumns({value: F.sum(value).over(in_time), "until": F.lead("since").over(in_time)})
+            .where(f"{value} > 0 AND since < until")
+        )
+        contenders = top_rows(stretches, ["since", "until"], best_first, count).withColumn(
+            "start", F.expr(f"explode(sequence(since, until - {self.slide}, {self.slide}))")
+        )
+        return top_rows(contenders, ["start"], best_first, count).selectExpr(
+            "timestamp_seconds(start) AS window_start",
+            f"timestamp_seconds(start + {self.length}) AS window_end",
+            "rank",
+            *keys,
+            value,
+        )
+
 
 def with_batch(records: DataFrame, time_col: str = "timestamp", every: int | str = BATCH_SECONDS) -> DataFrame:
     """Add `batch_start`, the start of the tumbling batch that each record arrived in."""
@@ -103,6 +130,6 @@ def message_totals(records: DataFrame, batch_col: str, every: int = MILESTONE_ME
     return running_messages(records.groupBy(batch_col).agg(F.expr("count(*) AS messages")), batch_col, every)
 
 
-def time_span(df: DataFrame, time_col: str) -> tuple[int | None, int | None]:
+def time_span(df: DataFrame, time_col: str) -> TimeSpan:
     """The earliest and latest time in epoch microseconds, or two `None` without rows."""
     return tuple(df.selectExpr(f"unix_micros(min({time_col}))", f"unix_micros(max({time_col}))").first())

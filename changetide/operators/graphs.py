@@ -39,7 +39,7 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLICE) -> DataFrame:
     """Each `node` of an undirected graph with a `root`, some node that stands for its whole component.
 
-    Tasks contract bounded slices of the edges, each to one root per local component. A node that lies
+    Tasks collapse bounded slices of the edges, each to one root per local component. A node that lies
     in several slices ties their roots together, and those ties are the edges of the next iteration.
     Roots are drawn by a fresh hash each time, so even a long path shrinks by a constant factor.
     """
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLI
     for iteration in count():
         both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
         slices = both_ways.repartitionByRange("source", "target").sortWithinPartitions("source")
-        local_roots = materialize(_contract_slices(slices, edges_per_slice, iteration))
+        local_roots = materialize(_collapse_slices(slices, edges_per_slice, iteration))
         levels.append(local_roots.groupBy("node").agg(F.expr("min(root) AS root")))
         ties = skew_join(local_roots.toDF("node", "source"), levels[-1].toDF("node", "target"), ["node"])
         edges, left = materialize_measuring(ties.where("source <> target").drop("node").distinct(), edges="count(*)")
@@ -61,8 +61,8 @@ def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLI
     return roots
 
 
-def _contract_slices(edges: DataFrame, edges_per_slice: int, seed: int) -> DataFrame:
-    def contract(frames):
+def _collapse_slices(edges: DataFrame, edges_per_slice: int, seed: int) -> DataFrame:
+    def collapse(frames):
         import numpy as np
         import pandas as pd
 
@@ -87,4 +87,4 @@ def _contract_slices(edges: DataFrame, edges_per_slice: int, seed: int) -> DataF
         if pending:
             yield roots_of(pd.concat(pending))
 
-    return edges.mapInPandas(contract, edges.toDF("node", "root").schema)
+    return edges.mapInPandas(collapse, edges.toDF("node", "root").schema)

@@ -5,8 +5,8 @@ solution of `mass = 1 + push(mass)`, where `push` sends a damped share along eve
 keeps an estimate and its `residual`. No node's relative error exceeds the largest residual.
 
 Plain iteration would need over a hundred passes on graphs with closed circles of nodes. Here each
-cycle pushes the residual a few times and takes the best linear mix of the results (restarted GMRES).
-Only a small matrix of inner products leaves the executors.
+cycle pushes the residual a few times and takes the best linear mix of the results (restarted GMRES),
+which about halves them. Only a small matrix of inner products leaves the executors.
 """
 
 from __future__ import annotations
@@ -29,22 +29,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     links = write_table(_weighted_links(numbered, edges, damping), new_folder(nodes.sparkSession, "links"))
     state = numbered.selectExpr("id", "0D AS mass", "1D AS r0")
-    steps = range(_PUSHES_PER_CYCLE + 1)
-    products = {f"{i},{j}": f"sum(r{i} * r{j})" for i, j in combinations_with_replacement(steps, 2)}
-    guaranteed, extrapolate = float("inf"), True
-    while True:
-        for step in steps[:-1]:
-            state = _push(state, links, step)
-        state, found = materialize_measuring(
-            state, start="sum(abs(r0))", residual=f"coalesce(max(abs(r{steps[-1]})), 0)", **products
+    pairs = combinations_with_replacement(range(_PUSHES_PER_CYCLE + 1), 2)
+    products = {f"{i},{j}": f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs}
+    largest = float("inf")
+    while largest > tolerance:
+        pushed, found = materialize_measuring(
+            _push_repeatedly(state, links), unmixed=f"coalesce(sum(abs(r{_PUSHES_PER_CYCLE})), 0)", **products
         )
-        converged = found["residual"] <= tolerance
-        # Mixing is given up if it ever does worse than plain iteration is certain to.
-        extrapolate = extrapolate and not converged and found["start"] <= guaranteed
-        state = _advance(state, _best_mix(found) if extrapolate else [1.0] * _PUSHES_PER_CYCLE)
-        if converged:
-            break
-        guaranteed = min(guaranteed, found["start"]) * damping**_PUSHES_PER_CYCLE
+        # The best mix is used unless it does worse than plain iteration, which is certain to converge.
+        for mix in (_best_mix(found), [1.0] * _PUSHES_PER_CYCLE):
+            state = _advance(pushed, mix)
+            remaining, largest = state.selectExpr("coalesce(sum(abs(r0)), 0)", "coalesce(max(abs(r0)), 0)").first()
+            if remaining <= found["unmixed"]:
+                break
     total = state.agg(F.sum("mass")).scalar()
     return numbered.join(state, "id").select(*nodes.columns, (F.col("mass") / total).alias("score"))
 
@@ -59,11 +56,20 @@ def _weighted_links(numbered: DataFrame, edges: DataFrame, damping: float) -> Da
     return weighted.union(numbered.selectExpr("id", "id", "double(NULL)"))
 
 
-def _push(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next residual. The loops carry each node's own columns through the same aggregation."""
-    own = [F.expr(f"sum(if(weight IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
-    pushed = F.expr(f"coalesce(sum(weight * r{step}), 0D) AS r{step + 1}")
-    return skew_join(links, state, ["id"]).groupBy(F.expr("receiver AS id")).agg(*own, pushed)
+def _push_repeatedly(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the residual after each push, as r1, r2 and so on. The loops carry a node's own columns along.
+
+    The joins repeat their key as a hash for the reason given in `skew_join`.
+    """
+    pushed = "{state}"
+    for step in range(_PUSHES_PER_CYCLE):
+        carried = ["mass", *(f"r{earlier}" for earlier in range(step + 1))]
+        own = ", ".join(f"sum(if(weight IS NULL, {name}, NULL)) AS {name}" for name in carried)
+        pushed = f"""(SELECT receiver AS id, {own}, coalesce(sum(weight * r{step}), 0D) AS r{step + 1}
+                      FROM {{links}} AS link JOIN {pushed} AS sender
+                        ON link.id = sender.id AND xxhash64(link.id) = xxhash64(sender.id)
+                      GROUP BY receiver)"""
+    return state.sparkSession.sql(pushed, state=state, links=links)
 
 
 def _best_mix(products: dict[str, float]) -> list[float]:

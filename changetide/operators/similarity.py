@@ -16,7 +16,7 @@ from changetide.workspace import materialize
 
 # Keeps bounds such as ceil(0.1 * 30) from being tightened by floating-point error.
 _SLACK = 1e-9
-# A set's items are ranked in blocks of about this many bits' worth of rows.
+# The items of a large set are ranked in blocks of about 2^16.
 _RANK_BLOCK_BITS = 16
 
 
@@ -66,12 +66,13 @@ def _rank_by_rarity(members: DataFrame, min_size: int) -> DataFrame:
     """
     sizes = members.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
     holders = members.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    shareable = skew_join(skew_join(members, holders, ["item"]), sizes, ["owner"]).selectExpr(
-        "*", "1 AS one", "shiftleft(bigint(63 - floor(log2(holders))), 56) + shiftrightunsigned(xxhash64(item), 8) AS place"
-    )
-    spread = f"int(log2(size)) - {_RANK_BLOCK_BITS}"
-    block = F.expr(f"if({spread} < 0, 0, shiftright(place, 56 - ({spread})))")
-    return with_running(shareable, ["owner"], ["place", "item"], block, remaining=(F.sum, "one")).drop("one", "place")
+    # From common to rare by powers of two, and within those by 56 bits of hash that blocks can divide evenly.
+    place = F.expr("shiftleft(bigint(63 - floor(log2(holders))), 56) + shiftrightunsigned(xxhash64(item), 8)")
+    shareable = skew_join(skew_join(members, holders, ["item"]), sizes, ["owner"])
+    placed = shareable.withColumns({"place": place, "remaining": F.lit(1)})
+    block_bits = f"(int(log2(size)) - {_RANK_BLOCK_BITS})"
+    block = F.expr(f"if({block_bits} < 0, 0, shiftright(place, 56 - {block_bits}))")
+    return with_running(placed, ["owner"], ["place", "item"], block, remaining=(F.sum, "remaining")).drop("place")
 
 
 def _signatures(ranked: DataFrame, fraction: float, common_above: int) -> DataFrame:

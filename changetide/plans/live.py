@@ -85,7 +85,8 @@ def rolling_distinct_editors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a wiki changed far faster than in the half hour before."""
-    return RateSpikes(spark, new_folder(spark, "rate_spikes")).catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    spikes = RateSpikes(spark, new_folder(spark, "rate_spikes"))
+    return spikes.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
 
 
 RATE_SPIKES_SQL = f"""

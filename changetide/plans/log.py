@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.monitoring.log import lag_by_consumer, throughput_by_minute
+from changetide.monitoring.log import lag_by_consumer, records_behind, throughput_by_minute
 from changetide.operators.messages import decode
 from changetide.operators.positions import positions_of
 from changetide.plans.shared_sql import as_text, floored, parsed, saved_position
@@ -90,3 +90,16 @@ FROM (SELECT *, {floored('"timestamp"', 60)} AS minute_start, coalesce(octet_len
              max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS latest
       FROM change_log)
 GROUP BY topic, "partition", minute_start"""
+
+
+def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records are out of order by more than each of several delays, for choosing a watermark."""
+    return records_behind(read_table(spark, data_dir, "change_log"))
+
+
+ARRIVAL_DISORDER_SQL = """
+SELECT topic, delay_seconds, count(*) FILTER ("timestamp" < latest - to_seconds(delay_seconds)) AS behind,
+       behind / count(*) AS share
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS latest FROM change_log),
+     unnest([0, 10, 60, 300, 900, 1800, 3600]) AS delays(delay_seconds)
+GROUP BY topic, delay_seconds"""

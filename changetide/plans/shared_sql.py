@@ -42,7 +42,8 @@ def windowed(table: str, time_col: str) -> str:
 def saved_position(consumer: str) -> str:
     """A subquery with a consumer's last saved position per partition."""
     return f"""(SELECT topic, "partition", next_offset FROM log_positions WHERE consumer = '{consumer}'
-                QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY saved_at DESC, next_offset DESC) = 1)"""
+                QUALIFY row_number() OVER (PARTITION BY topic, "partition"
+                                           ORDER BY saved_at DESC, next_offset DESC) = 1)"""
 
 
 DECLARED_KINDS = {
@@ -93,6 +94,7 @@ PAYLOADS = r"""
     payloads AS (
         SELECT capture_id, connection_id, received_at,
                array_to_string([regexp_replace(line, '^data: ?', '')
-                                FOR line IN string_split(frame, chr(10)) IF starts_with(line, 'data:')], chr(10)) AS data
+                                FOR line IN string_split(frame, chr(10)) IF starts_with(line, 'data:')],
+                               chr(10)) AS data
         FROM (SELECT *, unnest(pieces[:len(pieces) - 1]) AS frame FROM pieces)
         WHERE data <> '')"""

@@ -39,16 +39,18 @@ class FolderTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def append_table(spark: SparkSession, store: Store, name: str, columns: str) -> JdbcTable | FolderTable:
+AppendTable = JdbcTable | FolderTable
+KeyedTable = JdbcUpsertTable | UpsertTable
+
+
+def append_table(spark: SparkSession, store: Store, name: str, columns: str) -> AppendTable:
     """The table `name` in a store, for appending."""
     if isinstance(store, Database):
         return JdbcTable(spark, store, name, columns)
     return FolderTable(spark, f"{store}/{name}", columns)
 
 
-def keyed_table(
-    spark: SparkSession, store: Store, name: str, columns: str, keys: Sequence[str]
-) -> JdbcUpsertTable | UpsertTable:
+def keyed_table(spark: SparkSession, store: Store, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
     """The table `name` in a store, holding one row per key. In a folder it is not the appended table."""
     if isinstance(store, Database):
         return JdbcUpsertTable(spark, store, name, columns, keys)
@@ -56,13 +58,13 @@ def keyed_table(
 
 
 def session_store(spark: SparkSession) -> Store:
-    """The database named by `spark.changetide.jdbc.url`, or else a new store for a single run.
+    """A store for a single run: new tables in the database that `spark.changetide.jdbc.url` names.
 
-    That is an in-memory Derby database if the session is one process. Separate executors could not
-    reach it, so they get a folder under the shared checkpoint folder, with a warning.
+    Without that setting it is an in-memory Derby database, if the session is one process. Separate
+    executors could not reach that, so they get a new folder in the shared one, with a warning.
     """
     if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(url)
+        return Database(url, table_prefix=f"run_{uuid.uuid4().hex[:12]}_")
     if spark.sparkContext.master.partition("[")[0] == "local":
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

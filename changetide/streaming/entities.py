@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from changetide.analytics.followups import FOLLOWUP_SECONDS, page_followups
 from changetide.functions.times import instant
 from changetide.operators.changes import content_changes, read_fields
-from changetide.operators.counts import time_span
 from changetide.operators.joins import skew_join
 from changetide.schemas import CHANGE_EVENT, PAGE, POSITION
 from changetide.sinks.streams import Trigger
@@ -95,6 +94,7 @@ class NewPageFollowups(SummarizedTable):
         f"{_POSITION_COLUMNS}, wiki string, title string, user string, revision bigint, type string, "
         "arrival_ts timestamp"
     )
+    time_column = "arrival_ts"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = content_changes(read_fields(stream, *PAGE, "user", "revision.new", "type"))
@@ -103,11 +103,10 @@ class NewPageFollowups(SummarizedTable):
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries
 
-    def refresh(self, batch_id: int) -> None:
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
         changes = self.summary.changes(batch_id)
         creations = changes.where("type = 'new'")
         if batch_id > 0:
-            first, last = time_span(changes, "arrival_ts")
             nearby = F.col("arrival_ts").between(instant(first, -FOLLOWUP_SECONDS), instant(last, FOLLOWUP_SECONDS))
             pages = changes.select(*PAGE).distinct()
             changes = skew_join(self.summary.read(batch_id).where(nearby), pages, PAGE, "left_semi")

@@ -8,19 +8,23 @@ have changed. The result is therefore the same for any record order, batch size
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changetide.functions.times import instant
-from changetide.operators.counts import SlidingWindows, time_span
+from changetide.operators.counts import SlidingWindows, TimeSpan, time_span
 from changetide.sinks.streams import AVAILABLE_NOW, Trigger, wait_for, write_each_batch
 from changetide.sinks.upserts import Merge, UpsertTable
 
 
 class LiveTable:
-    """A table with one row per key, kept in `folder` together with its checkpoint."""
+    """A table with one row per key, kept in `folder` together with its checkpoint.
+
+    A job names its `columns` and `keys`, and defines `merge` if a key's rows add up instead of replacing each other.
+    """
 
     columns: str
     keys: tuple[str, ...]
@@ -28,7 +32,11 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.table = UpsertTable(spark, f"{folder}/result", self.columns, self.keys, self.merge)
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        """Where the result is stored."""
+        return UpsertTable(self.spark, f"{self.folder}/result", self.columns, self.keys, self.merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
@@ -66,10 +74,12 @@ class SummarizedTable(LiveTable, ABC):
     """A live table that is derived from a stored summary of the stream."""
 
     summary_columns: str
+    time_column: str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.summary = UpsertTable(spark, f"{folder}/summary", self.summary_columns, (), self.combine)
+        self._known_span: tuple[int, TimeSpan] = (-1, (None, None))
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -80,27 +90,36 @@ class SummarizedTable(LiveTable, ABC):
         return self.combine(batch)
 
     @abstractmethod
-    def refresh(self, batch_id: int) -> None:
-        """Rewrite the result rows that the summary of this batch affects."""
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
+        """Rewrite the result rows affected by a batch whose summary spans the times `first` to `last`."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.summary.upsert(self.summarize(batch), batch_id)
-        self.refresh(batch_id)
+        span = time_span(self.summary.changes(batch_id), self.time_column)
+        times = [moment for moment in (*self.span_through(batch_id - 1), *span) if moment is not None]
+        self.refresh(batch_id, *span)
+        self._known_span = batch_id, (min(times, default=None), max(times, default=None))
+
+    def span_through(self, batch_id: int) -> TimeSpan:
+        """The times that the summary spans after a batch. It is scanned for them only after a restart."""
+        if self._known_span[0] != batch_id:
+            self._known_span = batch_id, time_span(self.summary.read(batch_id), self.time_column)
+        return self._known_span[1]
 
 
 class WindowedTable(SummarizedTable):
     """A live table of sliding windows, derived from a summary per `pane`."""
 
     windows = SlidingWindows()
+    time_column = "pane"
 
     @abstractmethod
     def totals(self, panes: DataFrame) -> DataFrame:
         """The result rows of all windows that cover these panes."""
 
-    def refresh(self, batch_id: int) -> None:
-        first, last = time_span(self.summary.changes(batch_id), "pane")
-        touched = self.totals_between(self.summary.read(batch_id), instant(first), instant(last, self.windows.length))
-        self.table.upsert(touched, batch_id)
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
+        reach = instant(last, self.windows.length)
+        self.table.upsert(self.totals_between(self.summary.read(batch_id), instant(first), reach), batch_id)
 
     def totals_between(self, panes: DataFrame, after: Column, through: Column) -> DataFrame:
         """The result rows of the windows that end in a period, reading only the panes they cover."""

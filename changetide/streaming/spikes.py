@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changetide.functions.times import MINUTE, floor_time, instant
 from changetide.operators.changes import read_fields
-from changetide.operators.counts import time_span
 from changetide.operators.ordered import with_trailing_sum
 from changetide.streaming.live import SummarizedTable
 
@@ -22,26 +21,26 @@ class RateSpikes(SummarizedTable):
     columns = "wiki string, minute_start timestamp, changes bigint, previous bigint"
     keys = ("wiki", "minute_start")
     summary_columns = "wiki string, minute_start timestamp, changes bigint, earliest timestamp"
+    time_column = "earliest"
     baseline_minutes, factor, min_changes = 30, 4, 5
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        minute = floor_time("arrival_ts", MINUTE).alias("minute_start")
-        return read_fields(stream, "wiki").select("wiki", minute, F.expr("1L AS changes"), F.expr("arrival_ts AS earliest"))
+        changes = read_fields(stream, "wiki").withColumn("minute_start", floor_time("arrival_ts", MINUTE))
+        return changes.selectExpr(*self.keys, "1L AS changes", "arrival_ts AS earliest")
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*self.keys).agg(F.expr("sum(changes) AS changes"), F.expr("min(earliest) AS earliest"))
 
-    def refresh(self, batch_id: int) -> None:
-        baseline = self.baseline_minutes * MINUTE
-        minutes = self.summary.read(batch_id)
-        log_start, _ = time_span(minutes, "earliest")
-        first, _ = time_span(self.summary.changes(batch_id), "minute_start")
-        minute = F.col("minute_start")
-        recent = minutes.where("wiki IS NOT NULL").where(minute >= instant(first, -baseline))
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
+        baseline, minute = self.baseline_minutes * MINUTE, F.col("minute_start")
+        earliest_before, _ = self.span_through(batch_id - 1)
+        has_baseline = minute >= F.least(instant(earliest_before, baseline), instant(first, baseline))
+        affected = minute > instant(first, -MINUTE)
+        recent = self.summary.read(batch_id).where(minute > instant(first, -MINUTE - baseline)).dropna()
         spikes = (
             with_trailing_sum(recent, ["wiki"], "minute_start", "changes", baseline + MINUTE, "with_previous")
             .withColumn("previous", F.expr("with_previous - changes"))
-            .where((minute >= instant(first)) & (minute >= instant(log_start, baseline)))
+            .where(affected & has_baseline)
             .where(f"changes >= {self.min_changes} AND changes * {self.baseline_minutes} > previous * {self.factor}")
         )
-        self.table.upsert(spikes, batch_id, replacing=self.table.read(batch_id - 1).where(minute >= instant(first)))
+        self.table.upsert(spikes, batch_id, replacing=self.table.read(batch_id - 1).where(affected))

@@ -27,7 +27,11 @@ class EditorSessions(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("user IS NOT NULL").selectExpr(
-            "user", "arrival_ts AS first_ts", "arrival_ts AS last_ts", "1L AS changes", "bigint(type <=> 'edit') AS edits"
+            "user",
+            "arrival_ts AS first_ts",
+            "arrival_ts AS last_ts",
+            "1L AS changes",
+            "bigint(type <=> 'edit') AS edits",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,9 +47,8 @@ class EditorSessions(LiveTable):
     def _sessions(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user").orderBy("first_ts")
         reached = F.max(F.unix_micros("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = F.unix_micros("first_ts") - reached > self.gap_seconds * MICROS
-        numbered = spans.withColumn("after_pause", after_pause).withColumn("part", F.count_if("after_pause").over(in_order))
-        return self._united(numbered)
+        marked = spans.withColumn("after_pause", F.unix_micros("first_ts") - reached > self.gap_seconds * MICROS)
+        return self._united(marked.withColumn("part", F.count_if("after_pause").over(in_order)))
 
     @staticmethod
     def _united(spans: DataFrame) -> DataFrame:
@@ -71,6 +74,7 @@ class UserPeakRates(SummarizedTable):
     columns = "user string, window_start timestamp, window_end timestamp, peak bigint, changes bigint"
     keys = ("user",)
     summary_columns = "user string, pane timestamp, changes bigint"
+    time_column = "pane"
     windows = SlidingWindows()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,11 +83,11 @@ class UserPeakRates(SummarizedTable):
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("user", "pane").agg(F.expr("sum(changes) AS changes"))
 
-    def refresh(self, batch_id: int) -> None:
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
         length, slide = self.windows.length, self.windows.slide
         added = self.summary.changes(batch_id)
-        first, last = time_span(added, "pane")
-        nearby = self.summary.read(batch_id - 1).where(F.col("pane").between(instant(first, -length), instant(last, length)))
+        in_reach = F.col("pane").between(instant(first, -length), instant(last, length))
+        nearby = self.summary.read(batch_id - 1).where(in_reach)
         panes = added.selectExpr("*", "changes AS added").union(nearby.selectExpr("*", "0L"))
         offers = with_trailing_sum(panes, ["user"], "pane", "changes", length, "peak").selectExpr(
             "user",
@@ -110,17 +114,17 @@ class EditBurstAlerts(SummarizedTable):
     columns = "user string, alert_at timestamp, edits bigint"
     keys = ("user", "alert_at")
     summary_columns = "user string, at timestamp, arrived bigint"
+    time_column = "at"
     min_edits, burst_seconds, pause_seconds = 10, 60, 300
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = human_changes(read_fields(stream, "bot", "type", "user"))
-        return changes.where("type = 'edit' AND user IS NOT NULL").selectExpr("user", "arrival_ts AS at", "1L AS arrived")
+        edits = human_changes(read_fields(stream, "bot", "type", "user")).where("type = 'edit' AND user IS NOT NULL")
+        return edits.selectExpr("user", "arrival_ts AS at", "1L AS arrived")
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("user", "at").agg(F.expr("sum(arrived) AS arrived"))
 
-    def refresh(self, batch_id: int) -> None:
-        first, _ = time_span(self.summary.changes(batch_id), "at")
+    def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
         recent = self.summary.read(batch_id).where(F.col("at") > instant(first, -self.burst_seconds))
         undecided = F.col("alert_at") >= instant(first)
         bursts = (

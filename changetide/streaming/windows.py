@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from changetide.functions.sketches import distinct_sketch
 from changetide.operators.changes import content_changes, counted_changes, human_changes, read_fields
 from changetide.operators.counts import merge_counts
-from changetide.operators.ordered import top_rows
 from changetide.operators.sites import with_site
 from changetide.schemas import PAGE, POSITION
 from changetide.sinks.tables import append_batch, read_batches
@@ -82,10 +81,7 @@ class TrendingPages(WindowedTable):
         return summaries.groupBy("pane", *PAGE).agg(F.expr("sum(edits) AS edits"))
 
     def totals(self, panes: DataFrame) -> DataFrame:
-        # With a page's panes together, its windows are summed in place and only each task's best move on.
-        windows = self.windows.spread(panes.repartition(*PAGE))
-        edits = windows.groupBy(*_WINDOW, *PAGE).agg(F.expr("sum(edits) AS edits"))
-        return top_rows(edits, _WINDOW, [F.desc("edits"), *PAGE], self.pages)
+        return self.windows.top(panes, PAGE, "edits", self.pages)
 
 
 class SiteBotShare(WindowedTable):

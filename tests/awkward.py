@@ -94,7 +94,8 @@ def _log(random: Random) -> list[dict]:
         where = random.choice([("changes", 0)] * 4 + [("changes", 1), ("changes", 2), ("other", 0)])
         ends[where] = ends.get(where, 65_400) + random.choice([1] * 20 + [2, 5])
         burst = random.choice([-300, 0, 300, 1900, 3300, 3600]) + random.randrange(0, 70, 5)
-        seconds = random.choice([burst, burst, random.randrange(-300, 4000, 10)]) + random.choice([0, 0, 1e-6, -1e-6, 2.5])
+        seconds = random.choice([burst, burst, random.randrange(-300, 4000, 10)])
+        seconds += random.choice([0, 0, 1e-6, -1e-6, 2.5])
         records.append(record(_payload(random, seconds), seconds, ends[where], where[1], where[0]))
         records[-1]["key"] = random.choice([None] * 20 + [b"stray", b"\xff"])
     return records
@@ -110,8 +111,8 @@ def _captures(random: Random, log: list[dict]) -> list[dict]:
             lines += [random.choice(["data:", "data: ", "data: "]) + line for line in data] + [""]
         lines += random.choice([[""], [""], ["", ""], ["data: cut"], ["data: cut", ""], ["data: a\u2028b", "", ""]])
         body = random.choice(["\n", "\r\n", "\r"]).join(lines) if random.random() < 0.95 else None
-        received = at(random.randrange(-120, 600, 20))
-        captures.append({"capture_id": number << 33, "connection_id": number % 7, "received_at": received, "body": body})
+        ids = {"capture_id": number << 33, "connection_id": number % 7}
+        captures.append(ids | {"received_at": at(random.randrange(-120, 600, 20)), "body": body})
     return captures
 
 

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from changetide.sinks.results import session_store
 from tests import awkward
@@ -30,6 +32,20 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Runs `work(**parameters)` for all selected cases of a test at once; small jobs leave most cores idle."""
+    ensure_callback_server_started(spark.sparkContext._gateway)
+
+    def run(test, work):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            outcomes = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+        return lambda **case: outcomes[frozenset(case.items())].result()
+
+    return run
+
+
 @pytest.fixture
 def database(spark):
     """A new in-process database."""

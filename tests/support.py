@@ -133,9 +133,11 @@ def bag(result) -> Counter:
     return Counter(map(_frozen, rows_of(result) if isinstance(result, (DataFrame, pa.Table)) else result))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
-    """Compare a result with a DuckDB query in the columns that the query states; returns the row count."""
-    expected = run_sql(data_dir, sql)
-    assert [name for name in result.columns if name not in ("load_dttm", "files")] == expected.column_names
-    assert bag(result.select(*expected.column_names)) == bag(expected)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> int:
+    """Compare a result with a DuckDB query, apart from the columns that SQL cannot state; returns the row count."""
+    found, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(data_dir, sql)
+    unstated = [name for name in found.column_names if name in ("load_dttm", "files")]
+    assert all(found[name].null_count == 0 for name in unstated)
+    assert found.drop_columns(unstated).column_names == expected.column_names
+    assert bag(found.drop_columns(unstated)) == bag(expected)
     return expected.num_rows

@@ -65,7 +65,8 @@ def test_delivery_lag_quantiles(spark, data_dir):
         assert (changes, longest, quantiles) == (len(lags), lags[-1], sorted(quantiles))
         for share, lag in zip((0.5, 0.95, 0.99), quantiles):
             slack = 0.002 * changes + 1
-            assert lag in lags and bisect_left(lags, lag) + 1 - slack <= share * changes <= bisect_right(lags, lag) + slack
+            assert lag in lags
+            assert bisect_left(lags, lag) + 1 - slack <= share * changes <= bisect_right(lags, lag) + slack
     assert not lags_by_wiki
 
 

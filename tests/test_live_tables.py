@@ -19,7 +19,7 @@ from changetide.streaming.spikes import RateSpikes
 from changetide.streaming.users import EditBurstAlerts, EditorSessions, UserPeakRates
 from changetide.streaming.windows import DistinctEditors, EventTimeCounts, SiteBotShare, TrendingPages
 from tests import awkward
-from tests.support import START, assert_matches_sql, at, bag, deliver, record
+from tests.support import START, assert_matches_sql, at, bag, deliver, numbered, record
 
 JOBS = {
     "rolling_type_counts": [AppendedCounts, UpsertedCounts],
@@ -74,11 +74,21 @@ def run_with_mishaps(spark, tmp_path, new_job, table):
     return new_job().catch_up(delivered(parts[2]))
 
 
+@pytest.fixture(scope="module")
+def result_after_mishaps(spark, side_by_side, tmp_path_factory, awkward_dir):
+    base = tmp_path_factory.mktemp("mishaps")
+
+    def run(plan, job_class):
+        folder = base / plan / job_class.__name__
+        table = "change_history" if job_class in (EditorSessions, UserPeakRates) else "change_log"
+        return run_with_mishaps(spark, folder, build(job_class, spark, str(folder / "job"), awkward_dir), table)
+
+    return side_by_side(test_disorder_restarts_and_retries_do_not_change_the_result, run)
+
+
 @pytest.mark.parametrize("plan, job_class", [(plan, job) for plan, jobs in JOBS.items() for job in jobs])
-def test_disorder_restarts_and_retries_do_not_change_the_result(spark, tmp_path, awkward_dir, plan, job_class):
-    table = "change_history" if job_class in (EditorSessions, UserPeakRates) else "change_log"
-    result = run_with_mishaps(spark, tmp_path, build(job_class, spark, str(tmp_path / "job"), awkward_dir), table)
-    assert_matches_sql(result, awkward_dir, equivalent_sql(plan))
+def test_disorder_restarts_and_retries_do_not_change_the_result(result_after_mishaps, awkward_dir, plan, job_class):
+    assert_matches_sql(result_after_mishaps(plan=plan, job_class=job_class), awkward_dir, equivalent_sql(plan))
 
 
 def test_sketches_merge_across_batches(spark, tmp_path, awkward_dir):
@@ -98,7 +108,7 @@ def test_a_repeated_event_is_not_delivered_again_after_a_restart(spark, tmp_path
 def test_implausible_event_times_go_to_the_late_table(spark, tmp_path):
     now = int(START.timestamp())
     times = [now - 600, now + 60, now - 601, now + 61, None, str(now), 2**63 - 1]
-    records = [record({"bot": False, "type": "edit", "timestamp": time}, 0, offset) for offset, time in enumerate(times)]
+    records = numbered({"bot": False, "type": "edit", "timestamp": time} for time in times)
     job = EventTimeCounts(spark, str(tmp_path / "job"))
     assert job.catch_up(read_log(spark, deliver(tmp_path / "log", records))).count() == 60
     reasons = ["late", "early", "no_event_time", "no_event_time", "early"]

@@ -55,7 +55,8 @@ def test_bot_scores_depend_on_neither_users_nor_held_out_labels(spark):
     for row in altered:
         if row["arrival_ts"] >= at(13 * DAY) and row.get("bot") is not None:
             row["bot"] = not row["bot"]
-    before, after = (sorted(row.score for row in score_bots(history_of(spark, r)).rows.collect()) for r in (rows, altered))
+    scored = (score_bots(history_of(spark, version)).rows.collect() for version in (rows, altered))
+    before, after = (sorted(row.score for row in version) for version in scored)
     assert before and before == pytest.approx(after, abs=1e-6)
 
 
@@ -169,12 +170,13 @@ def test_recommendations_are_whole_lists_of_new_pages(spark, request, tables):
 def test_topics_recover_planted_themes(spark):
     random = Random(12)
     themes = {"birds": "wren finch heron swift crane robin", "камни": "гранит базальт мрамор сланец кварц яшма"}
+    edit = {"arrival_ts": at(0), "type": "edit"}
     rows = [
-        {"arrival_ts": at(0), "type": "edit", "wiki": wiki, "comment": " ".join(random.choices(words.split(), k=8)).upper()}
+        edit | {"wiki": wiki, "comment": " ".join(random.choices(words.split(), k=8)).upper()}
         for wiki, words in themes.items()
         for _ in range(150)
     ]
-    rows += [{"arrival_ts": at(0), "type": "edit", "wiki": "mute", "comment": comment} for comment in (None, "", "12 !")]
+    rows += [edit | {"wiki": "mute", "comment": comment} for comment in (None, "", "12 !")]
     learned = summary_topics(history_of(spark, rows), topics=2)
     leading = learned.rows.where("share > 0.8").collect()
     assert {row.wiki: (set(row.top_words.split()), row.summaries) for row in leading} == {

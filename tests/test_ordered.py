@@ -11,7 +11,10 @@ from changetide.analytics.followups import page_followups
 from changetide.operators.ordered import with_neighbours, with_row_number, with_running, with_trailing_sum
 from tests.support import at, bag, frame, settings
 
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 40}
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 40,
+}
 
 
 @pytest.fixture(scope="module")
@@ -102,4 +105,4 @@ def test_followups_are_the_same_by_join_and_by_sweep(spark, crowded_above):
         expected.append((wiki, title, creator, created, len(later), min(map(min, later.values()), default=None)))
     columns = "wiki string, title string, user string, revision bigint, arrival_ts timestamp"
     found = page_followups(frame(spark, columns, creations), frame(spark, columns, edits), crowded_above)
-    assert bag(found.select("wiki", "title", "creator", "created_at", "followups", "first_followup_at")) == bag(expected)
+    assert bag(found.drop("revision")) == bag(expected)

@@ -9,17 +9,27 @@ STATED_IN_SQL = [name for name in PLANS if equivalent_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def data_dirs(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def result_of(spark, side_by_side, data_dirs):
+    return side_by_side(test_plan_matches_its_sql, lambda name, tables: PLANS[name](spark, data_dirs[tables]).toArrow())
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_plan_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert assert_matches_sql(PLANS[name](spark, data_dir), data_dir, equivalent_sql(name)) > 0
+def test_plan_matches_its_sql(result_of, data_dirs, name, tables):
+    assert assert_matches_sql(result_of(name=name, tables=tables), data_dirs[tables], equivalent_sql(name)) > 0
+
+
+@pytest.fixture(scope="module")
+def result_without_input(spark, side_by_side, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return side_by_side(test_plan_gives_no_rows_for_empty_tables, lambda name: PLANS[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
+def test_plan_gives_no_rows_for_empty_tables(result_without_input, name):
+    assert result_without_input(name=name) == []

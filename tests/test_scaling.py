@@ -53,7 +53,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, plan_of
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, small_cluster):
-        shares = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
+        joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
+        shares = joined.groupBy("key").agg(F.max("value"), F.max("count"))
         assert len(shares.collect()) == 40_001
         assert "skew=true" in plan_of(shares)
 
