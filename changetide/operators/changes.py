@@ -68,8 +68,8 @@ def _checked_members(schema: T.StructType, typed: str, raw: str) -> tuple[list[s
             continue
         if isinstance(field.dataType, T.StructType):
             fits = f"startswith({text}, '{{')"
-            nested = f"from_json({text}, '{_untyped(field.dataType).json()}')"
-            inner, inner_faults = _checked_members(field.dataType, value, nested)
+            as_text = ", ".join(f"`{name}` string" for name in _untyped(field.dataType).names)
+            inner, inner_faults = _checked_members(field.dataType, value, f"from_json({text}, 'struct<{as_text}>')")
             value = f"if({value} IS NULL, NULL, struct({', '.join(inner)}))"
             faults += inner_faults
         elif isinstance(field.dataType, (T.BooleanType, T.IntegralType)):

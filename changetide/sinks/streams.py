@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changetide.schemas import ENVELOPE
@@ -18,12 +20,32 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 CONSOLE_ROWS = 20
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
+_changing_settings = threading.Lock()
+
 
 def every(seconds: int) -> Trigger:
     """A trigger that starts a batch at each multiple of `seconds`."""
     return {"processingTime": f"{seconds} seconds"}
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a query started inside this block only a few state stores.
+
+    Spark opens one per shuffle partition and commits each in every batch. Counts per time and type
+    do not grow with the traffic, and would spend all their time on that in a large cluster.
+    """
+    with _changing_settings:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: str = "append") -> DataStreamWriter:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger) if trigger else writer

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import batch_counts, running_messages, with_batch
 from changetide.operators.inference import loosely_counted_changes
+from changetide.sinks.streams import Trigger, small_state
 from changetide.streaming.live import LiveTable, StatefulTable
 
 
@@ -31,6 +33,10 @@ class BatchTypeCounts(StatefulTable):
             changes = changes.withWatermark("arrival_ts", self.lateness)
         return batch_counts(changes, "arrival_ts")
 
+    def start(self, stream: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        with small_state(stream.sparkSession):
+            return super().start(stream, trigger)
+
 
 class InferredBatchCounts(LiveTable):
     """The counts that a reader without a schema gets, beside those that the declared schema gets."""

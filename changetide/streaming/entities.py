@@ -41,8 +41,8 @@ class DeduplicatedFeed(StatefulTable):
             .select(F.col("meta.id").alias("event_id"), delivery.alias("delivery"))
             .where("event_id IS NOT NULL")
             .groupBy("event_id")
-            .agg(F.expr("min(delivery) AS first"), F.expr("max(delivery.read_at) AS last_read_at"))
-            .where("first.read_at = last_read_at")
+            .agg(F.expr("min(delivery) AS first"))
+            .where("first.read_at = current_timestamp()")
             .select("event_id", "first.*")
         )
 

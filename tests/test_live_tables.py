@@ -121,3 +121,5 @@ def test_a_lateness_bound_drops_records_for_forgotten_batches(spark, tmp_path):
         log = deliver(tmp_path / "log", [record({"bot": False, "type": "edit"}, moment) for moment in seconds])
         counts = BatchTypeCounts(spark, str(tmp_path / "job"), lateness="1 minute").catch_up(read_log(spark, log))
     assert bag(counts) == bag([(at(moment), "edit", 1) for moment in (0, 990, 1000)])
+    assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
