@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from changetide.operators.joins import skew_join
 from changetide.workspace import materialize_measuring
 
-_UNFINISHED = "count_if(NOT done)"
-
 
 def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ()) -> DataFrame:
     """For each `node`, the `last` node that following `link` reaches, and the number of `steps`.
@@ -20,25 +18,30 @@ def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ())
     mostly agree in them.
 
     Tasks first follow the links inside sorted slices of the nodes, which finishes all but the chains
-    that cross slices. Those are finished by pointer doubling on the crossing points alone.
+    that cross slices. The crossing points alone get the same treatment, and then pointer doubling.
     """
-    order = [*keys, *near, "node"]
-    slices = links.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(
-        *keys, "node", "coalesce(link, node) AS last", "bigint(link IS NOT NULL) AS steps", "link IS NULL AS done"
+    hops = links.selectExpr(
+        *keys, *near, "node", "coalesce(link, node) AS last", "nvl2(link, 1L, 0L) AS steps", "link IS NULL AS done"
     )
-    paths, totals = materialize_measuring(_follow_within_slices(slices, list(keys)), unfinished=_UNFINISHED)
-    if totals["unfinished"]:
+    paths, unfinished = _stored(_follow_within_slices(hops, list(keys), near))
+    if unfinished:
         entered = paths.where("NOT done").selectExpr(*keys, "last AS node").distinct()
         crossings = paths.join(entered, [*keys, "node"], "left_semi")
-        crossings, totals = materialize_measuring(crossings, unfinished=_UNFINISHED)
-        while before := totals["unfinished"]:
-            crossings, totals = materialize_measuring(_extend(crossings, crossings, keys), unfinished=_UNFINISHED)
-            if totals["unfinished"] == before:
+        crossings, unfinished = _stored(_follow_within_slices(crossings, list(keys)))
+        while before := unfinished:
+            crossings, unfinished = _stored(_extend(crossings, crossings, keys))
+            if unfinished == before:
                 raise ValueError("the links form a cycle")
         paths = _extend(paths, crossings, keys)
     return paths.drop("done")
 
 
+def _stored(paths: DataFrame) -> tuple[DataFrame, int]:
+    """The paths, checkpointed, and how many of them are unfinished."""
+    paths, totals = materialize_measuring(paths, unfinished="count_if(NOT done)")
+    return paths, totals["unfinished"]
+
+
 def _extend(paths: DataFrame, onward: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Continue each unfinished path with the `onward` path that starts where it stops."""
     onward = onward.selectExpr(*keys, "node AS via", "last", "steps AS more", "done")
@@ -47,7 +50,9 @@ def _extend(paths: DataFrame, onward: DataFrame, keys: Sequence[str]) -> DataFra
     return paths.where("done").union(extended.selectExpr(*keys, "node", "last", "steps + more", "done"))
 
 
-def _follow_within_slices(paths: DataFrame, keys: list[str]) -> DataFrame:
+def _follow_within_slices(paths: DataFrame, keys: list[str], near: Sequence[str] = ()) -> DataFrame:
+    """Continue each path as far as the paths in the same Arrow batch allow."""
+
     def follow(frames):
         import numpy as np
         import pandas as pd
@@ -63,4 +68,6 @@ def _follow_within_slices(paths: DataFrame, keys: list[str]) -> DataFrame:
                 last[rows], done[rows], onward[rows] = last[via], done[via], onward[via]
             yield frame.assign(last=last, steps=steps, done=done)
 
-    return paths.mapInPandas(follow, paths.schema)
+    order = [*keys, *near, "node"]
+    slices = paths.repartitionByRange(*order).sortWithinPartitions(*order).drop(*near)
+    return slices.mapInPandas(follow, slices.schema)

@@ -15,25 +15,44 @@ from changetide.operators.joins import skew_join
 from changetide.workspace import materialize, materialize_measuring
 
 _EDGES_PER_SLICE = 500_000
+# Extended paths per known path that one iteration may produce.
+_JOIN_BUDGET = 4
 
 
 def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The `distance` from each `source` to every other `target` that it reaches within `keys`.
 
-    Each iteration doubles the distance covered. Only the paths of exactly the greatest length so far
-    are extended, because every longer shortest path begins with one of them.
+    Every shortest path still missing begins with one of the longest found so far, so only those are
+    extended, by all known paths up to a stride. The stride doubles the reach along thin chains, and
+    falls back to single steps in dense parts, where long strides would find each pair many times over.
     """
     ends = [*keys, "source", "target"]
     paths, reach = edges.selectExpr(*ends, "1 AS distance"), 1
     while True:
-        shortest = paths.where("source <> target").groupBy(*ends).agg(F.expr("min(distance) AS distance"))
-        paths, found = materialize_measuring(shortest, longest="max(distance)")
-        if found["longest"] != reach:
+        paths = materialize(paths.where("source <> target").groupBy(*ends).agg(F.expr("min(distance) AS distance")))
+        stride = _affordable_stride(paths, keys, reach)
+        if stride is None:
             return paths
         longest = paths.where(f"distance = {reach}").selectExpr(*keys, "source", "target AS via")
-        longer = skew_join(longest, paths.withColumnRenamed("source", "via"), [*keys, "via"])
-        paths = paths.union(longer.selectExpr(*ends, f"distance + {reach}"))
-        reach *= 2
+        onward = paths.where(f"distance <= {stride}").withColumnRenamed("source", "via")
+        paths = paths.union(skew_join(longest, onward, [*keys, "via"]).selectExpr(*ends, f"distance + {reach}"))
+        reach += stride
+
+
+def _affordable_stride(paths: DataFrame, keys: Sequence[str], reach: int) -> int | None:
+    """The longest stride whose join stays in proportion to the paths known, or `None` if none can grow."""
+    strides = [2**power for power in range(reach.bit_length())]
+    extensions = [f"count_if(arriving = {reach}) * count_if(leaving <= {stride}) AS by_{stride}" for stride in strides]
+    known, *join_sizes = (
+        paths.selectExpr(*keys, "stack(2, target, distance, NULL, source, NULL, distance) AS (via, arriving, leaving)")
+        .groupBy(*keys, "via")
+        .agg(F.expr("count(leaving) AS known"), *map(F.expr, extensions))
+        .selectExpr("sum(known)", *[f"sum(by_{stride})" for stride in strides])
+        .first()
+    )
+    if not join_sizes[0]:
+        return None
+    return max((stride for stride, size in zip(strides, join_sizes) if size <= _JOIN_BUDGET * known), default=1)
 
 
 def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLICE) -> DataFrame:

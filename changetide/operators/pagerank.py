@@ -28,20 +28,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The `score` of each `node`, to a relative `tolerance`, for distinct edges from `source` to `target`."""
     numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     links = write_table(_weighted_links(numbered, edges, damping), new_folder(nodes.sparkSession, "links"))
-    state = numbered.selectExpr("id", "0D AS mass", "1D AS r0")
-    pairs = combinations_with_replacement(range(_PUSHES_PER_CYCLE + 1), 2)
-    products = {f"{i},{j}": f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs}
-    largest = float("inf")
+    state, largest = numbered.selectExpr("id", "0D AS mass", "1D AS residual"), 1.0
     while largest > tolerance:
-        pushed, found = materialize_measuring(
-            _push_repeatedly(state, links), unmixed=f"coalesce(sum(abs(r{_PUSHES_PER_CYCLE})), 0)", **products
-        )
-        # The best mix is used unless it does worse than plain iteration, which is certain to converge.
-        for mix in (_best_mix(found), [1.0] * _PUSHES_PER_CYCLE):
-            state = _advance(pushed, mix)
-            remaining, largest = state.selectExpr("coalesce(sum(abs(r0)), 0)", "coalesce(max(abs(r0)), 0)").first()
-            if remaining <= found["unmixed"]:
-                break
+        state, largest = _cycle(state, links, tolerance / 10)
     total = state.agg(F.sum("mass")).scalar()
     return numbered.join(state, "id").select(*nodes.columns, (F.col("mass") / total).alias("score"))
 
@@ -56,20 +45,41 @@ def _weighted_links(numbered: DataFrame, edges: DataFrame, damping: float) -> Da
     return weighted.union(numbered.selectExpr("id", "id", "double(NULL)"))
 
 
-def _push_repeatedly(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the residual after each push, as r1, r2 and so on. The loops carry a node's own columns along.
-
-    The joins repeat their key as a hash for the reason given in `skew_join`.
+def _cycle(state: DataFrame, links: DataFrame, negligible: float) -> tuple[DataFrame, float]:
+    """A better estimate and its largest residual."""
+    pairs = combinations_with_replacement(range(_PUSHES_PER_CYCLE + 1), 2)
+    pushed, found = materialize_measuring(
+        _push_repeatedly(state, links, negligible),
+        unmixed=f"coalesce(sum(abs(idle + r{_PUSHES_PER_CYCLE})), 0)",
+        **{f"{i},{j}": f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs},
+    )
+    # The best mix is used unless it does worse than plain iteration, which is certain to converge.
+    for mix in (_best_mix(found), [1.0] * _PUSHES_PER_CYCLE):
+        state = _advance(pushed, mix)
+        left = state.selectExpr("sum(abs(residual)) AS total", "max(abs(residual)) AS largest").fillna(0).first()
+        if left.total <= found["unmixed"]:
+            break
+    return state, left.largest
+
+
+def _push_repeatedly(state: DataFrame, links: DataFrame, negligible: float) -> DataFrame:
+    """Each node's mass, its residual split into `idle` and `r0`, and what each push makes of `r0`: r1, r2...
+
+    A negligible residual stays idle, so late cycles touch only the unsettled parts of the graph. The
+    loops carry a node's own columns along, and the joins repeat their key as a hash like `skew_join`.
     """
-    pushed = "{state}"
+    active = F.abs("residual") > negligible
+    pushed = "{active}"
     for step in range(_PUSHES_PER_CYCLE):
-        carried = ["mass", *(f"r{earlier}" for earlier in range(step + 1))]
-        own = ", ".join(f"sum(if(weight IS NULL, {name}, NULL)) AS {name}" for name in carried)
-        pushed = f"""(SELECT receiver AS id, {own}, coalesce(sum(weight * r{step}), 0D) AS r{step + 1}
+        own = ", ".join(f"sum(if(weight IS NULL, r{earlier}, NULL)) AS r{earlier}" for earlier in range(step + 1))
+        pushed = f"""(SELECT receiver AS id, {own}, sum(weight * r{step}) AS r{step + 1}
                       FROM {{links}} AS link JOIN {pushed} AS sender
                         ON link.id = sender.id AND xxhash64(link.id) = xxhash64(sender.id)
                       GROUP BY receiver)"""
-    return state.sparkSession.sql(pushed, state=state, links=links)
+    moving = state.sparkSession.sql(pushed, links=links, active=state.where(active).selectExpr("id", "residual AS r0"))
+    resting = state.select("id", "mass", F.when(~active, F.col("residual")).alias("idle"))
+    parts = resting.unionByName(moving, allowMissingColumns=True)
+    return parts.groupBy("id").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]])
 
 
 def _best_mix(products: dict[str, float]) -> list[float]:
@@ -86,4 +96,4 @@ def _best_mix(products: dict[str, float]) -> list[float]:
 def _advance(state: DataFrame, mix: list[float]) -> DataFrame:
     gained = " + ".join(f"{share!r}D * r{step}" for step, share in enumerate(mix))
     removed = " + ".join(f"{share!r}D * (r{step} - r{step + 1})" for step, share in enumerate(mix))
-    return state.selectExpr("id", f"mass + {gained} AS mass", f"r0 - ({removed}) AS r0")
+    return state.selectExpr("id", f"mass + {gained} AS mass", f"idle + r0 - ({removed}) AS residual")
