@@ -22,6 +22,8 @@ def spaced_out(events: DataFrame, keys: Sequence[str], time_col: str, pause_seco
     """
     pause = pause_seconds * MICROS
     nodes = materialize(events.withColumn("node", F.unix_micros(time_col)))
+    if nodes.isEmpty():
+        return nodes.drop("node")
     timeline = nodes.selectExpr(
         *keys, "node", f"stack(2, node, false, node, node - {pause}, true, NULL) AS (at, asks, seen)"
     )

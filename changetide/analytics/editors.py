@@ -13,13 +13,13 @@ from changetide.operators.ordered import top_rows, with_neighbours
 def most_active(changes: DataFrame, count: int = 10) -> DataFrame:
     """Each wiki's `count` human editors with the most distinct revisions, and their share of all."""
     edits = content_changes(human_changes(changes)).selectExpr("wiki", "user", "title", "revision.new AS revision")
-    per_user = (
+    distinct = (
         edits.dropna()
-        .groupBy("wiki", "user")
-        .agg(F.expr("count(DISTINCT revision) AS edits"), F.expr("count(DISTINCT title) AS pages"))
+        .selectExpr("wiki", "user", "stack(2, revision, NULL, NULL, title) AS (revision, title)")
+        .distinct()
     )
-    # The filter keeps `pages` in this branch too, which lets both branches share one aggregation.
-    per_wiki = per_user.where("pages > 0").groupBy("wiki").agg(F.expr("sum(edits) AS all_edits"))
+    per_user = distinct.groupBy("wiki", "user").agg(F.expr("count(revision) AS edits"), F.expr("count(title) AS pages"))
+    per_wiki = distinct.groupBy("wiki").agg(F.expr("count(revision) AS all_edits"))
     return (
         top_rows(per_user, ["wiki"], [F.desc("edits"), "user"], count)
         .join(per_wiki, "wiki")
@@ -30,20 +30,20 @@ def most_active(changes: DataFrame, count: int = 10) -> DataFrame:
 def cadence(changes: DataFrame) -> DataFrame:
     """The number, exact median and maximum of the pauses between each account's changes, in seconds.
 
-    The median is merged from per-task histograms. These stay small for any account: its pauses add up
-    to the period covered, so at most the square root of twice its microseconds can be distinct.
+    The median is read off a histogram, which is small however busy the account is: its pauses add up to
+    the period covered, so a month leaves room for only some two million distinct ones, in microseconds.
     """
     moments = changes.where("user IS NOT NULL").select("user", "arrival_ts").distinct()
+    user = Window.partitionBy("user")
+    lower, upper = (f"min(if(2 * so_far {beyond} gaps, gap, NULL))" for beyond in (">=", ">"))
     return (
         with_neighbours(moments, ["user"], ["arrival_ts"], bucket_number("arrival_ts", HOUR))
         .where("previous IS NOT NULL")
-        .selectExpr("user", "unix_micros(arrival_ts) - unix_micros(previous.arrival_ts) AS gap")
-        .groupBy("user")
-        .agg(
-            F.expr("count(*) AS gaps"),
-            F.expr(f"median(gap) / {MICROS} AS median_gap"),
-            F.expr(f"max(gap) / {MICROS} AS longest_gap"),
-        )
+        .groupBy("user", F.expr("unix_micros(arrival_ts) - unix_micros(previous.arrival_ts) AS gap"))
+        .count()
+        .withColumns({"so_far": F.sum("count").over(user.orderBy("gap")), "gaps": F.sum("count").over(user)})
+        .groupBy("user", "gaps")
+        .agg(F.expr(f"({lower} + {upper}) / {2 * MICROS} AS median_gap"), F.expr(f"max(gap) / {MICROS} AS longest_gap"))
     )
 
 

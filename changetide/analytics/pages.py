@@ -11,7 +11,7 @@ from changetide.functions.summaries import link_targets, renamed_from, renamed_t
 from changetide.operators.chains import chain_ends
 from changetide.operators.changes import content_changes
 from changetide.operators.joins import skew_join
-from changetide.operators.ordered import number_block, with_neighbours, with_running
+from changetide.operators.ordered import id_block, with_neighbours, with_running
 from changetide.schemas import PAGE
 from changetide.workspace import materialize
 
@@ -25,7 +25,7 @@ def _page_revisions(changes: DataFrame, *columns: str) -> DataFrame:
 
 def version_history(changes: DataFrame) -> DataFrame:
     """Each page's versions in order, with their validity periods and whether one was missed before."""
-    block = number_block("revision")
+    block = id_block("revision")
     parents = materialize(
         _page_revisions(changes, "revision.old AS parent", "timestamp")
         .groupBy(*PAGE, "revision", "parent")
@@ -130,7 +130,7 @@ def final_titles(changes: DataFrame) -> DataFrame:
     moves = renames.selectExpr(
         "wiki", "node", "~node AS age", "stack(2, new, false, NULL, old, true, node) AS (title, departs, departure)"
     )
-    links = with_running(moves, PAGE, ["age", "departs"], number_block("age"), link=(F.min, "departure"))
+    links = with_running(moves, PAGE, ["age", "departs"], id_block("age"), link=(F.min, "departure"))
     ends = chain_ends(links.where("NOT departs"), ["wiki"]).join(renames, ["wiki", "node"])
     titles = renames.selectExpr("wiki", "node AS last", "new AS final_title")
     return skew_join(ends, titles, ["wiki", "last"]).selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from changetide.maintenance import archive as archive_jobs
 from changetide.maintenance import history as history_jobs
 from changetide.operators.counts import SLIDE_SECONDS, WINDOW_SECONDS, SlidingWindows
 from changetide.plans.catalog import PLANS
-from changetide.schemas import TABLES
+from changetide.schemas import CHANGE_EVENT, TABLES
 from changetide.session import build_session
 from changetide.sinks.jdbc import Database
 from changetide.sinks.results import Store
@@ -40,7 +41,7 @@ _LOG_TABLES = {
     "event-time-counts": windows.EventTimeCounts,
     "trending-pages": windows.TrendingPages,
     "distinct-editors": windows.DistinctEditors,
-    "deduplicated-feed": entities.DeduplicatedFeed,
+    "deduplicated-feed": partial(entities.DeduplicatedFeed, fields=tuple(CHANGE_EVENT.names)),
     "page-followups": entities.NewPageFollowups,
     "burst-alerts": users.EditBurstAlerts,
     "rate-spikes": spikes.RateSpikes,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -41,11 +42,7 @@ def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000
     tasks = changes.sparkSession.sparkContext.defaultParallelism
     bags = materialize(counter.transform(texts.repartition(tasks, "wiki", "words")).drop("words"))
     model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(bags)
-    terms = counter.vocabulary
-    labels = [
-        " ".join(terms[index] for index in theme.termIndices)
-        for theme in sorted(model.describeTopics(_WORDS_SHOWN).collect())
-    ]
+    labels = _telling_words(model.topicsMatrix().toArray(), counter.vocabulary)
     themes = (
         model.transform(bags)
         .select("wiki", "uses", vector_to_array("topicDistribution").alias("mix"))
@@ -63,3 +60,10 @@ def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000
     themes, quality = materialize_measuring(themes, focus="sum(leading_weight) / sum(weight)")
     top_words = F.lit(labels)[F.col("topic")].alias("top_words")
     return Evaluated("summary topics", themes.select("wiki", "topic", top_words, "summaries", "share"), quality)
+
+
+def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words that are frequent in it without being as frequent in the others."""
+    chances = weights / weights.sum(axis=0)
+    scores = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    return [" ".join(vocabulary[word] for word in np.argsort(-theme)[:_WORDS_SHOWN]) for theme in scores.T]

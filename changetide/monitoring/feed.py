@@ -9,7 +9,7 @@ from changetide.functions import sse
 from changetide.functions.times import DAY, HOUR, MICROS, bucket_number, floor_time
 from changetide.operators.changes import read_fields
 from changetide.operators.messages import capture_payloads, to_records
-from changetide.operators.ordered import number_block, with_neighbours
+from changetide.operators.ordered import offset_block, with_neighbours
 
 # The longest the feed's client waits before it reconnects.
 RECONNECT_SECONDS = 10
@@ -81,7 +81,7 @@ def upstream_holes(log: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        with_neighbours(seen, upstream, ["offset"], number_block("offset"))
+        with_neighbours(seen, upstream, ["offset"], offset_block("offset"))
         .where("next.offset - 1 > offset")
         .selectExpr(
             *upstream,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.functions.times import MICROS, MINUTE, floor_time
-from changetide.operators.ordered import number_block, with_neighbours, with_running
+from changetide.operators.ordered import offset_block, with_neighbours, with_running
 from changetide.operators.positions import latest_positions
 from changetide.schemas import POSITION
 
@@ -21,13 +21,13 @@ def lag_by_consumer(saved_positions: DataFrame, log: DataFrame) -> DataFrame:
     The log is summed up in blocks of offsets, and records are looked at singly only in the block that
     holds a position. So the work does not multiply with the number of consumers.
     """
-    records = log.select(*POSITION, "timestamp", number_block("offset").alias("block"))
+    records = log.select(*POSITION, "timestamp", offset_block("offset").alias("block"))
     blocks = records.groupBy(*_PARTITION, "block").agg(
         F.expr("count(*) AS records"), F.expr("min(timestamp) AS oldest"), F.expr("min(offset) AS lowest")
     )
     positions = latest_positions(saved_positions)
     partly_read = (
-        records.join(positions.withColumn("block", number_block("next_offset")), [*_PARTITION, "block"])
+        records.join(positions.withColumn("block", offset_block("next_offset")), [*_PARTITION, "block"])
         .where("offset >= next_offset")
         .groupBy("consumer", *_PARTITION, "block")
         .agg(F.expr("count(*) AS records_left"), F.expr("min(timestamp) AS oldest_left"))
@@ -38,7 +38,7 @@ def lag_by_consumer(saved_positions: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("consumer", F.explode("consumers"))
         .join(positions, ["consumer", *_PARTITION], "left")
         .join(partly_read, ["consumer", *_PARTITION, "block"], "left")
-        .withColumn("untouched", F.coalesce(F.col("block") > number_block("next_offset"), F.lit(True)))
+        .withColumn("untouched", F.coalesce(F.col("block") > offset_block("next_offset"), F.lit(True)))
         .groupBy("consumer", *_PARTITION, "next_offset")
         .agg(
             F.expr("coalesce(sum(if(untouched, records, records_left)), 0) AS unread"),
@@ -51,7 +51,7 @@ def lag_by_consumer(saved_positions: DataFrame, log: DataFrame) -> DataFrame:
 def _with_latest_arrival(log: DataFrame) -> DataFrame:
     """Each record's position and time, and the `latest` arrival in its partition up to its offset."""
     times = log.select(*POSITION, "timestamp")
-    return with_running(times, _PARTITION, ["offset"], number_block("offset"), latest=(F.max, "timestamp"))
+    return with_running(times, _PARTITION, ["offset"], offset_block("offset"), latest=(F.max, "timestamp"))
 
 
 def throughput_by_minute(log: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def offset_runs(archive: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy(*POSITION)
         .agg(F.expr("CASE sum(copies) WHEN 0 THEN 'pending' WHEN 1 THEN 'archived' ELSE 'repeated' END AS status"))
     )
-    block = number_block("offset")
+    block = offset_block("offset")
     ends = (
         with_neighbours(known, _PARTITION, ["offset"], block, carry=["status"])
         .selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from changetide.functions.evaluation import once
 from changetide.functions.json_text import END_MARKER
-from changetide.operators.inference import SPARK_TYPES, Path, merged_type, parse_documents
+from changetide.operators.inference import SPARK_TYPES, FieldPath, merged_type, parse_documents
 
 
 @dataclass(frozen=True)
@@ -24,10 +24,10 @@ class ColumnSet:
     from an older or `reserved` one gets a numbered suffix. An object gets a column with its first member.
     """
 
-    kinds: Mapping[Path, int] = field(default_factory=dict)
+    kinds: Mapping[FieldPath, int] = field(default_factory=dict)
     reserved: tuple[str, ...] = ()
 
-    def widened(self, seen: Mapping[Path, int]) -> ColumnSet:
+    def widened(self, seen: Mapping[FieldPath, int]) -> ColumnSet:
         """The columns that hold both what these hold and the kinds of value in `seen`."""
         kinds = dict(self.kinds)
         for path in sorted(seen, key=lambda path: [(name.lower(), name.swapcase()) for name in path]):
@@ -60,7 +60,7 @@ class ColumnSet:
         stored = json.loads(text)
         return cls({tuple(path): kinds for path, kinds in stored["kinds"]}, tuple(stored["reserved"]))
 
-    def _structs(self, parent: Path) -> tuple[T.StructType, T.StructType]:
+    def _structs(self, parent: FieldPath) -> tuple[T.StructType, T.StructType]:
         """The members of the object at `parent`, named as in the payloads and as in the table."""
         in_payload, in_table = T.StructType(), T.StructType()
         taken = {""} if parent else {"", *map(str.lower, self.reserved)}

@@ -18,12 +18,15 @@ from changetide.workspace import materialize
 
 Aggregate = Callable[[str], Column]
 
-_BLOCK_BITS = 16
 
+def offset_block(column: str) -> Column:
+    """A block of at most 16,384 rows, for distinct numbers that are mostly consecutive within a key."""
+    return F.shiftright(column, 14)
 
-def number_block(column: str) -> Column:
-    """A block for rows ordered by a distinct whole number, which bounds it to 65,536 rows."""
-    return F.shiftright(column, _BLOCK_BITS)
+
+def id_block(column: str) -> Column:
+    """A block of at most 262,144 rows, for distinct numbers that many keys draw from one sequence."""
+    return F.shiftright(column, 18)
 
 
 def with_neighbours(

@@ -16,8 +16,8 @@ from changetide.workspace import materialize
 
 # Keeps bounds such as ceil(0.1 * 30) from being tightened by floating-point error.
 _SLACK = 1e-9
-# The items of a large set are ranked in blocks of about 2^16.
-_RANK_BLOCK_BITS = 16
+# The items of a large set are ranked in blocks of about 2^14.
+_RANK_BLOCK_BITS = 14
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int, common_above: int = 32) -> DataFrame:

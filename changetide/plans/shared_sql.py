@@ -14,8 +14,8 @@ _BROKEN = f"{_FOUR_BYTE_START}(?:{_TAIL})?|{_THREE_BYTE_START}|.."
 
 def as_text(column: str) -> str:
     """Bytes as UTF-8 text with U+FFFD for bad ones."""
-    pieces = f"regexp_extract_all(hex({column}), '{_CHARACTER}|{_BROKEN}')"
-    mended = f"[if(regexp_full_match(piece, '{_CHARACTER}'), piece, 'EFBFBD') FOR piece IN {pieces}]"
+    pieces = f"regexp_extract_all(hex({column}), '(?:{_CHARACTER})+|{_BROKEN}')"
+    mended = f"[if(regexp_full_match(piece, '(?:{_CHARACTER})+'), piece, 'EFBFBD') FOR piece IN {pieces}]"
     return f"coalesce(try(decode({column})), decode(unhex(array_to_string({mended}, ''))))"
 
 

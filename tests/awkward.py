@@ -117,8 +117,8 @@ def _captures(random: Random, log: list[dict]) -> list[dict]:
 
 
 @cache
-def tables() -> dict[str, list[dict]]:
-    random = Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
     everything = _log(random)
     log = [row for row in everything[100:] if random.random() < 0.9]
     moments = [

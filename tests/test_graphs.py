@@ -67,8 +67,10 @@ def test_a_cycle_of_links_is_an_error_rather_than_an_endless_job(spark):
         chain_ends(frame(spark, "key string, node bigint, link bigint", [("k", 1, 2), ("k", 2, 1)]), ["key"])
 
 
-def test_shortest_paths_on_a_long_ring_with_shortcuts(spark):
+def test_shortest_paths_on_a_long_ring_beside_a_dense_tangle(spark):
+    random = Random(13)
     edges = [(node, (node + 1) % 40) for node in range(40)] + [(3, 11), (20, 5), (7, 7), (50, 0), (3, 11)]
+    edges += [(random.randrange(100, 220), random.randrange(100, 220)) for _ in range(400)]
     expected = [(*ends, steps) for ends, steps in distances(edges).items()]
     assert bag(shortest_paths(frame(spark, "source int, target int", edges))) == bag(expected)
 
@@ -112,6 +114,12 @@ def test_the_similarity_join_finds_exactly_the_qualifying_pairs(spark, threshold
     assert expected and bag(similar_sets(members, threshold, 5, common_above)) == bag(expected)
 
 
+def test_huge_sets_are_matched_at_the_very_threshold(spark):
+    spans = {"a": (0, 45_000), "b": (15_000, 60_000), "c": (30_001, 75_001)}
+    rows = [(owner, str(item)) for owner, span in spans.items() for item in range(*span)]
+    assert bag(similar_sets(frame(spark, "owner string, item string", rows), 0.5, 5)) == bag([("a", "b", 30_000, 0.5)])
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

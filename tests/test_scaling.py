@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import sliding_counts
 from changetide.operators.joins import skew_join
-from changetide.operators.ordered import number_block, with_neighbours, with_running, with_trailing_sum
+from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
 from changetide.plans.catalog import PLANS
 from changetide.sources.tables import read_table
 from tests.support import settings
@@ -62,8 +62,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, plan_of
 @pytest.mark.parametrize(
     "step",
     [
-        lambda rows: with_neighbours(rows, ["key"], ["id"], number_block("id")),
-        lambda rows: with_running(rows, ["key"], ["id"], number_block("id"), total=(F.sum, "id")),
+        lambda rows: with_neighbours(rows, ["key"], ["id"], offset_block("id")),
+        lambda rows: with_running(rows, ["key"], ["id"], offset_block("id"), total=(F.sum, "id")),
         lambda rows: with_trailing_sum(rows, ["key"], "time", "id", 60, "recent"),
     ],
     ids=["neighbours", "running", "trailing"],
