@@ -13,53 +13,74 @@ from changetide.workspace import materialize_measuring
 _WEEK = 7 * 24
 # A wiki's own pattern outweighs the shared one once this many changes are expected for a factor.
 _PRIOR_CHANGES = 200
+# An hour with more than this multiple of a busy hour's changes is taken for a one-off.
+_FREAK_FACTOR = 3
 
 
 def forecast_traffic(changes: DataFrame) -> Evaluated:
     """Forecast the seven whole days before the history's last date from the hours before them.
 
     The quality is the squared error beside those of two baselines: repeating the week before, and each
-    wiki's mean. After one aggregation, everything runs on 168 rows per wiki.
+    wiki's mean. After one aggregation, everything runs on one row per wiki and hour.
     """
     first, last = (moment or 0 for moment in time_span(changes, "arrival_ts"))
     test_start = last // (DAY * MICROS) * 24 - _WEEK
     training_hours = test_start - first // (HOUR * MICROS)
 
-    hourly = (
-        changes.where("wiki IS NOT NULL")
-        .groupBy("wiki", (bucket_number("arrival_ts", HOUR) - test_start).alias("hour"))
-        .count()
-        .where(f"hour < {_WEEK}")
+    hours = changes.select("wiki", (bucket_number("arrival_ts", HOUR) - test_start).alias("hour"))
+    days, wiki = _days_observed(hours), Window.partitionBy("wiki")
+    forecasts = (
+        _hours_of_the_week(hours)
+        .withColumns({"all_seen": F.sum("seen").over(wiki), "all_usual": F.sum("usual").over(wiki)})
+        .where("all_seen > 0")
+        .withColumn("level", F.col("all_usual") / (24 * sum(days)))
+        .withColumn("expected", F.expr(f"level * array{days}[slot div 24]"))
+        .withColumn("forecast", F.col("level") * _factor("slot % 24") * _factor("slot div 24"))
     )
-    silence = hourly.select("wiki").distinct().selectExpr("wiki", f"explode(sequence(0L, {_WEEK - 1}))", "0L")
-    wiki = Window.partitionBy("wiki")
-    slots = (
-        hourly.union(silence)
-        .groupBy("wiki", F.expr(f"pmod(hour, {_WEEK}) AS slot"))
-        .agg(
-            F.expr("sum(if(hour >= 0, count, 0)) AS actual"),
-            F.expr("sum(if(hour < 0, count, 0)) AS seen"),
-            F.expr(f"sum(if(hour BETWEEN -{_WEEK} AND -1, count, 0)) AS week_before"),
-        )
-        .withColumn("level", F.sum("seen").over(wiki) / max(training_hours, 1))
-        .where("level > 0")
-        .withColumn("expected", F.expr(f"level * ((slot + {training_hours}) div {_WEEK})"))
-    )
-    forecasts = slots.withColumn("forecast", F.col("level") * _factor("slot % 24") * _factor("slot div 24"))
     forecasts, errors = materialize_measuring(
         forecasts,
         squared_error="sum(pow(forecast - actual, 2))",
         squared_error_of_week_before="sum(pow(week_before - actual, 2))",
-        squared_error_of_mean="sum(pow(level - actual, 2))",
+        squared_error_of_mean=f"sum(pow(all_seen / {training_hours} - actual, 2))",
     )
     hour_start = f"timestamp_seconds((slot + {test_start}) * {HOUR}) AS hour_start"
     return Evaluated("traffic forecast", forecasts.selectExpr("wiki", hour_start, "actual", "forecast"), errors)
 
 
+def _hours_of_the_week(hours: DataFrame) -> DataFrame:
+    """Each wiki's changes per `slot` of the week: in the test week, the week before, and all of training.
+
+    `usual` is `seen` with freak hours toned down, so that one replay does not shape the whole forecast.
+    """
+    hourly = hours.where(f"wiki IS NOT NULL AND hour < {_WEEK}").groupBy("wiki", "hour").count()
+    busy_hour = hourly.groupBy("wiki").agg(F.expr("percentile_approx(if(hour < 0, count, NULL), 0.95) AS busy"))
+    silence = busy_hour.selectExpr("wiki", f"explode(sequence(0L, {_WEEK - 1}))", "0L", "busy")
+    return (
+        hourly.join(busy_hour, "wiki")
+        .union(silence)
+        .groupBy("wiki", F.expr(f"pmod(hour, {_WEEK}) AS slot"))
+        .agg(
+            F.expr("sum(if(hour >= 0, count, 0)) AS actual"),
+            F.expr(f"sum(if(hour BETWEEN -{_WEEK} AND -1, count, 0)) AS week_before"),
+            F.expr("sum(if(hour < 0, count, 0)) AS seen"),
+            F.expr(f"sum(if(hour < 0, least(count, {_FREAK_FACTOR} * busy), 0)) AS usual"),
+        )
+    )
+
+
+def _days_observed(hours: DataFrame) -> tuple[int, ...]:
+    """For each day of the test week, on how many training days of that weekday the feed delivered anything.
+
+    Counting only those keeps outages and stray old rows from thinning out every wiki's level.
+    """
+    days = hours.where("hour < 0").selectExpr("floor(hour / 24) AS day").distinct()
+    return tuple(days.selectExpr(*[f"count_if(pmod(day, 7) = {weekday})" for weekday in range(7)]).first())
+
+
 def _factor(season: str) -> Column:
-    """Seen over expected changes in a season: the wiki's ratio, drawn towards that of all, drawn towards 1."""
+    """Usual over expected changes in a season: the wiki's ratio, drawn towards that of all, drawn towards 1."""
     factor = F.lit(1.0)
     for group in (Window.partitionBy(F.expr(season)), Window.partitionBy(F.expr(season), "wiki")):
-        seen, expected = F.sum("seen").over(group), F.sum("expected").over(group)
-        factor = (seen + factor * _PRIOR_CHANGES) / (expected + _PRIOR_CHANGES)
+        usual, expected = F.sum("usual").over(group), F.sum("expected").over(group)
+        factor = (usual + factor * _PRIOR_CHANGES) / (expected + _PRIOR_CHANGES)
     return factor

@@ -16,6 +16,8 @@ _START_UP_SETTINGS = {
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of times has no statistics, so live tables could not skip their old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Remembering every event id takes more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,9 +23,9 @@ START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session in a zone that is not a whole hour from UTC, so that reliance on the zone shows."""
+    """A local session that retries tasks, in a zone far from any UTC hour so that reliance on the zone shows."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -136,6 +136,13 @@ def test_the_forecast_ignores_the_test_week(spark):
     assert before and before == after
 
 
+@pytest.mark.parametrize("oddities", [[-(10**5)], [100] * 5000], ids=["stray old row", "replay"])
+def test_oddities_hardly_move_the_forecast(spark, oddities):
+    rows = [{"arrival_ts": at(1800 * half_hour), "wiki": "aa"} for half_hour in [*oddities, *range(29 * 48)]]
+    forecasts = [row.forecast for row in forecast_traffic(history_of(spark, rows)).rows.collect()]
+    assert forecasts == pytest.approx([2] * 168, rel=0.2)
+
+
 def article_editors(data_dir):
     """Each user's articles before and in the held-out week."""
     sql = f"""SELECT {HELD_OUT}, "user", wiki, title FROM change_history

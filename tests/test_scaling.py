@@ -2,16 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changetide.functions.times import instant
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import sliding_counts
 from changetide.operators.joins import skew_join
 from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
 from changetide.plans.catalog import PLANS
 from changetide.sources.tables import read_table
-from tests.support import settings
+from changetide.streaming.windows import TrendingPages
+from tests.support import record, settings, table_of
 
 
 @pytest.fixture
@@ -38,6 +41,16 @@ def test_filters_and_nested_columns_reach_the_scan_and_ranks_are_trimmed_early(s
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
+def test_a_live_table_can_skip_the_files_of_old_panes(spark, tmp_path, plan_of):
+    job, edit = TrendingPages(spark, str(tmp_path)), {"bot": False, "type": "edit", "wiki": "aa", "title": "A"}
+    for batch_id in range(2):
+        job.apply(job.prepare(table_of(spark, [record(edit, 1000 * batch_id)])), batch_id)
+    plan = plan_of(job.totals_between(job.summary.read(), instant(0), instant(0, 10)), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThan\(pane.*LessThan\(pane", plan)
+    files = list((tmp_path / "summary").rglob("*.parquet"))
+    assert files and all(pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max for file in files)
+
+
 @pytest.mark.parametrize("name", ["consumer_lag", "wiki_editor_overlap", "reverted_edits", "activity_rollup"])
 def test_pairings_are_equi_joins_and_nothing_is_broadcast_regardless_of_size(spark, sample_dir, plan_of, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
