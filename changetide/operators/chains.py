@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize_measuring
+from changetide.workspace import materialize, snapshot
 
 
 def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ()) -> DataFrame:
@@ -23,23 +23,21 @@ def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ())
     hops = links.selectExpr(
         *keys, *near, "node", "coalesce(link, node) AS last", "nvl2(link, 1L, 0L) AS steps", "link IS NULL AS done"
     )
-    paths, unfinished = _stored(_follow_within_slices(hops, list(keys), near))
-    if unfinished:
+    paths = materialize(_follow_within_slices(hops, list(keys), near))
+    if _unfinished(paths):
         entered = paths.where("NOT done").selectExpr(*keys, "last AS node").distinct()
-        crossings = paths.join(entered, [*keys, "node"], "left_semi")
-        crossings, unfinished = _stored(_follow_within_slices(crossings, list(keys)))
-        while before := unfinished:
-            crossings, unfinished = _stored(_extend(crossings, crossings, keys))
-            if unfinished == before:
+        crossings = snapshot(_follow_within_slices(paths.join(entered, [*keys, "node"], "left_semi"), list(keys)))
+        left = _unfinished(crossings)
+        while before := left:
+            crossings = snapshot(_extend(crossings, crossings, keys))
+            if (left := _unfinished(crossings)) == before:
                 raise ValueError("the links form a cycle")
         paths = _extend(paths, crossings, keys)
     return paths.drop("done")
 
 
-def _stored(paths: DataFrame) -> tuple[DataFrame, int]:
-    """The paths, checkpointed, and how many of them are unfinished."""
-    paths, totals = materialize_measuring(paths, unfinished="count_if(NOT done)")
-    return paths, totals["unfinished"]
+def _unfinished(paths: DataFrame) -> int:
+    return paths.where("NOT done").count()
 
 
 def _extend(paths: DataFrame, onward: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Graph algorithms on edge lists with the columns `source` and `target`.
 
-Each runs until its answer is complete, however long the paths are, and checkpoints every iteration.
+Each runs until its answer is complete, however long the paths are, and stores every iteration.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize, materialize_measuring
+from changetide.workspace import materialize, materialize_measuring, snapshot
 
 _EDGES_PER_SLICE = 500_000
 # Extended paths per known path that one iteration may produce.
@@ -29,7 +29,7 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ends = [*keys, "source", "target"]
     paths, reach = edges.selectExpr(*ends, "1 AS distance"), 1
     while True:
-        paths = materialize(paths.where("source <> target").groupBy(*ends).agg(F.expr("min(distance) AS distance")))
+        paths = snapshot(paths.where("source <> target").groupBy(*ends).agg(F.expr("min(distance) AS distance")))
         stride = _affordable_stride(paths, keys, reach)
         if stride is None:
             return paths
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLI
     for iteration in count():
         both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
         slices = both_ways.repartitionByRange("source", "target").sortWithinPartitions("source")
-        local_roots = materialize(_collapse_slices(slices, edges_per_slice, iteration))
+        local_roots = snapshot(_collapse_slices(slices, edges_per_slice, iteration))
         levels.append(local_roots.groupBy("node").agg(F.expr("min(root) AS root")))
         ties = skew_join(local_roots.toDF("node", "source"), levels[-1].toDF("node", "target"), ["node"])
         edges, left = materialize_measuring(ties.where("source <> target").drop("node").distinct(), edges="count(*)")

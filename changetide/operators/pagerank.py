@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import skew_join
-from changetide.sinks.tables import write_table
-from changetide.workspace import materialize, materialize_measuring, new_folder
+from changetide.workspace import materialize, materialize_measuring, snapshot
 
 _PUSHES_PER_CYCLE = 8
 
@@ -27,7 +26,7 @@ _PUSHES_PER_CYCLE = 8
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `score` of each `node`, to a relative `tolerance`, for distinct edges from `source` to `target`."""
     numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    links = write_table(_weighted_links(numbered, edges, damping), new_folder(nodes.sparkSession, "links"))
+    links = snapshot(_weighted_links(numbered, edges, damping))
     state, largest = numbered.selectExpr("id", "0D AS mass", "1D AS residual"), 1.0
     while largest > tolerance:
         state, largest = _cycle(state, links, tolerance / 10)

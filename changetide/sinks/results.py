@@ -7,8 +7,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changetide.functions.times import instant
+from changetide.operators.counts import time_span
 from changetide.sinks.jdbc import Database, JdbcTable, JdbcUpsertTable
 from changetide.sinks.tables import no_rows
 from changetide.sinks.upserts import UpsertTable
@@ -39,8 +42,29 @@ class FolderTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+class FolderUpsertTable:
+    """A Parquet table with one row per key that, like one in a database, several jobs may write in turn."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
+        self._writes = UpsertTable(spark, path, columns, keys)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert rows with distinct keys in place of those stored. Repeating it needs no `batch_id`."""
+        self._writes.upsert(rows, self._writes.last_batch() + 1)
+
+    def replace_span(self, rows: DataFrame, time_col: str) -> None:
+        """Make `rows` the only rows between their earliest and latest `time_col`."""
+        first, last = time_span(rows, time_col)
+        outdated = self.read().where(F.col(time_col).between(instant(first), instant(last)))
+        self._writes.upsert(rows, self._writes.last_batch() + 1, outdated)
+
+    def read(self) -> DataFrame:
+        """The table's rows; none if nothing was written yet."""
+        return self._writes.read()
+
+
 AppendTable = JdbcTable | FolderTable
-KeyedTable = JdbcUpsertTable | UpsertTable
+KeyedTable = JdbcUpsertTable | FolderUpsertTable
 
 
 def append_table(spark: SparkSession, store: Store, name: str, columns: str) -> AppendTable:
@@ -54,7 +78,7 @@ def keyed_table(spark: SparkSession, store: Store, name: str, columns: str, keys
     """The table `name` in a store, holding one row per key. In a folder it is not the appended table."""
     if isinstance(store, Database):
         return JdbcUpsertTable(spark, store, name, columns, keys)
-    return UpsertTable(spark, f"{store}/{name}_by_key", columns, keys)
+    return FolderUpsertTable(spark, f"{store}/{name}_by_key", columns, keys)
 
 
 def session_store(spark: SparkSession) -> Store:

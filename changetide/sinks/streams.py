@@ -38,12 +38,15 @@ def small_state(spark: SparkSession) -> Iterator[None]:
     do not grow with the traffic, and would spend all their time on that in a large cluster.
     """
     with _changing_settings:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS, None)
         spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            if usual is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: str = "append") -> DataStreamWriter:

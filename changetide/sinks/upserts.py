@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changetide.functions.times import instant
-from changetide.operators.counts import time_span
 from changetide.sinks.tables import no_rows, write_once
 from changetide.workspace import exists
 
@@ -63,12 +61,6 @@ class UpsertTable:
             write_once(self._merged(parts), self._folder(batch_id, span))
             span *= self._fold
 
-    def replace_span(self, rows: DataFrame, time_col: str) -> None:
-        """Make `rows` the only rows between their earliest and latest `time_col`, as a further batch."""
-        first, last = time_span(rows, time_col)
-        outdated = self.read().where(F.col(time_col).between(instant(first), instant(last)))
-        self.upsert(rows, self.last_batch() + 1, outdated)
-
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
         return self._visible([self._folder(batch_id, 1)])

@@ -74,6 +74,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table whose true size Spark knows. It is for loops of self-joins.
+
+    A checkpoint inherits its plan's size estimate. Such a loop squares that in every iteration, until
+    multiplying the estimates takes longer than the job.
+    """
+    path = new_folder(df.sparkSession, "snapshot")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the values of named SQL aggregates over the stored rows."""
     stored = materialize(df)

@@ -121,3 +121,11 @@ def test_a_rebuild_replaces_its_period_in_the_live_table_and_can_be_repeated(spa
     for _ in range(2):
         assert by_end(rebuild_counts(archive, log, database)) == expected
     assert by_end(job.read()) == expected
+
+
+def test_the_live_job_goes_on_after_a_rebuild(spark, tmp_path, store):
+    job = UpsertedCounts(spark, str(tmp_path / "job"), store)
+    job.catch_up(read_log(spark, deliver(tmp_path / "log", [record(EDIT, 0)])))
+    rebuild_counts(table_of(spark, [record(EDIT, 300)]), table_of(spark, []), store)
+    counts = job.catch_up(read_log(spark, deliver(tmp_path / "log", [record(EDIT, 600)])))
+    assert by_end(counts) == [(end, 1) for end in range(10, 901, 10)]

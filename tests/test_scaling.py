@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changetide.functions.times import instant
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import sliding_counts
+from changetide.operators.graphs import shortest_paths
 from changetide.operators.joins import skew_join
 from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
 from changetide.plans.catalog import PLANS
@@ -57,6 +58,11 @@ def test_pairings_are_equi_joins_and_nothing_is_broadcast_regardless_of_size(spa
         assert not re.search("Cartesian|Broadcast", plan_of(PLANS[name](spark, sample_dir)))
 
 
+def test_size_estimates_do_not_compound_over_iterations(spark, plan_of):
+    paths = shortest_paths(spark.range(8).selectExpr("id AS source", "id + 1 AS target"))
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(paths, "cost"))
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, plan_of):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     small_cluster = {
