@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS_SETTING = "spark.changetide.broadcastRows"
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, keys, how)` in a form whose hot partitions Spark can always split.
@@ -18,3 +20,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     digest = F.xxhash64(*keys)
     sides = left.withColumn("_digest", digest), right.withColumn("_digest", digest)
     return sides[0].join(sides[1], [*keys, "_digest"], how).drop("_digest")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of a few fixed-width columns is within `spark.changetide.broadcastRows` (a million)."""
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`skew_join` that spares `rows` the shuffle if counting shows that `table` `fits_broadcast`."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skew_join(rows, table, keys, how)

@@ -85,6 +85,41 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables for the length of a `with` block, in a new folder that is removed afterwards.
+
+    Unlike a checkpoint, which inherits its plan's size estimate, a table has its true size. That matters
+    in loops of self-joins, which would square the estimate in every iteration. A result that outlives
+    the block must go through `materialize` first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark, "scratch")
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._folder)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute `df` once into a table and cut its lineage; survives lost executors."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that `store` returned and that nothing reads any more."""
+        self._remove(self._paths.pop(table))
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = _locate(self._spark, own_path)
+        file_system.delete(location, True)
+
+
 def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the values of named SQL aggregates over the stored rows."""
     stored = materialize(df)
