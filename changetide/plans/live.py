@@ -16,7 +16,7 @@ from changetide.workspace import new_folder
 def page_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's latest revision, loaded from the history and kept current from the log."""
     pages = PageState(spark, new_folder(spark, "page_state"), read_table(spark, data_dir, "change_history"))
-    return pages.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return pages.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 PAGE_STATE_UPSERT_SQL = f"""
@@ -32,7 +32,7 @@ QUALIFY row_number() OVER (PARTITION BY wiki, title
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pages that people edited most in each rolling window."""
     pages = TrendingPages(spark, new_folder(spark, "trending_pages"))
-    return pages.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return pages.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 TRENDING_PAGES_SQL = f"""
@@ -48,7 +48,7 @@ GROUP BY window_start, window_end, wiki, title QUALIFY rank <= 10"""
 def new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page creation with other users' edits in the next hour, to find pages nobody looked at."""
     followups = NewPageFollowups(spark, new_folder(spark, "new_page_followups"))
-    return followups.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return followups.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 NEW_PAGE_FOLLOWUPS_SQL = f"""
@@ -67,7 +67,7 @@ WHERE c.type = 'new' GROUP BY ALL"""
 def site_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of bot changes per site family in each rolling window."""
     shares = SiteBotShare(spark, new_folder(spark, "site_bot_share"), read_table(spark, data_dir, "wiki_sites"))
-    return shares.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return shares.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 SITE_BOT_SHARE_SQL = f"""
@@ -80,13 +80,13 @@ FROM {windowed("changes", "arrival_ts")} LEFT JOIN wiki_sites USING (wiki) WHERE
 def rolling_distinct_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different people active in each rolling window."""
     editors = DistinctEditors(spark, new_folder(spark, "rolling_distinct_editors"))
-    return editors.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return editors.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a wiki changed far faster than in the half hour before."""
     spikes = RateSpikes(spark, new_folder(spark, "rate_spikes"))
-    return spikes.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return spikes.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 RATE_SPIKES_SQL = f"""
@@ -104,7 +104,7 @@ QUALIFY changes >= 5 AND changes * 30 > previous * 4
 def edit_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for unflagged accounts with ten edits in a minute, at most one in five minutes each."""
     alerts = EditBurstAlerts(spark, new_folder(spark, "edit_burst_alerts"))
-    return alerts.catch_up(stream_table(spark, data_dir, "change_log", spread=True))
+    return alerts.catch_up(stream_table(spark, data_dir, "change_log"))
 
 
 EDIT_BURST_ALERTS_SQL = f"""

@@ -1,8 +1,7 @@
-"""Result tables that live in a database when there is one, and in a Parquet folder otherwise."""
+"""Result tables that live in a database or in a Parquet folder, as the caller chooses."""
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Sequence
 
@@ -15,15 +14,14 @@ from changetide.operators.counts import time_span
 from changetide.sinks.jdbc import Database, JdbcTable, JdbcUpsertTable
 from changetide.sinks.tables import no_rows
 from changetide.sinks.upserts import UpsertTable
-from changetide.workspace import exists, new_folder
+from changetide.workspace import exists
 
 JDBC_URL_SETTING = "spark.changetide.jdbc.url"
+STORE_FOLDER_SETTING = "spark.changetide.store.folder"
 
 # Where result tables go: a database, or a folder that holds one Parquet table per name.
 Store = Database | str
 
-_log = logging.getLogger(__name__)
-
 
 class FolderTable:
     """A Parquet folder that rows are appended to."""
@@ -82,16 +80,17 @@ def keyed_table(spark: SparkSession, store: Store, name: str, columns: str, keys
 
 
 def session_store(spark: SparkSession) -> Store:
-    """A store for a single run: new tables in the database that `spark.changetide.jdbc.url` names.
+    """New tables for a single run, where `spark.changetide.jdbc.url` or `spark.changetide.store.folder` says.
 
-    Without that setting it is an in-memory Derby database, if the session is one process. Separate
-    executors could not reach that, so they get a new folder in the shared one, with a warning.
+    A session that is one process may set neither, and gets an in-memory Derby database.
     """
+    run = f"run_{uuid.uuid4().hex[:12]}"
     if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(url, table_prefix=f"run_{uuid.uuid4().hex[:12]}_")
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    _log.warning("%s is not set; result tables go to the shared folder as Parquet", JDBC_URL_SETTING)
-    return new_folder(spark, "results")
+        return Database(url, table_prefix=f"{run}_")
+    if folder := spark.conf.get(STORE_FOLDER_SETTING, None):
+        return f"{folder.rstrip('/')}/{run}"
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {JDBC_URL_SETTING} to a database, or {STORE_FOLDER_SETTING} to a shared folder")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(f"jdbc:derby:memory:{run};create=true")

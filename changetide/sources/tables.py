@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changetide.schemas import TABLES
-from changetide.workspace import is_file, stored_bytes
+from changetide.workspace import is_file
 
-_BYTES_WORTH_A_TASK = 512 * 1024
-_SPLITS_BY_ITSELF = 16 * 1024 * 1024
+# If set, the number of tasks that the message log is dealt out to. It is for logs of a few unsplittable files.
+LOG_TASKS_SETTING = "spark.changetide.log.tasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,26 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a batch, with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a batch, with its declared schema."""
+    return _as_configured(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)), name)
 
-    `spread` is for jobs that do much work per row: a table too small for Spark to split is dealt out
-    to all cores. A larger one is never shuffled for this.
-    """
-    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return _spread(table, table_path(data_dir, name)) if spread else table
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream from its start, with its declared schema."""
+    return _as_configured(stream_parquet(spark, table_path(data_dir, name), TABLES[name]), name)
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a stream from its start, with its declared schema; see `read_table` for `spread`."""
-    table = stream_parquet(spark, table_path(data_dir, name), TABLES[name])
-    return _spread(table, table_path(data_dir, name)) if spread else table
 
-
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    size, cores = stored_bytes(table.sparkSession, path), table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < _SPLITS_BY_ITSELF else table
+def _as_configured(table: DataFrame, name: str) -> DataFrame:
+    tasks = table.sparkSession.conf.get(LOG_TASKS_SETTING, None)
+    return table.repartition(int(tasks)) if tasks and name == "change_log" else table
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

@@ -55,12 +55,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it or none."""
     file_system, location = _locate(spark, path)

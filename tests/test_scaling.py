@@ -13,7 +13,7 @@ from changetide.operators.graphs import shortest_paths
 from changetide.operators.joins import skew_join
 from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
 from changetide.plans.catalog import PLANS
-from changetide.sources.tables import read_table
+from changetide.sources.tables import LOG_TASKS_SETTING, read_table
 from changetide.streaming.windows import TrendingPages
 from tests.support import record, settings, table_of
 
@@ -92,3 +92,10 @@ def test_one_key_is_spread_over_all_tasks(spark, step):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         tasks = step(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()
     assert max(size for _, size, _ in tasks) < 20_000 / 4
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_log_is_dealt_out_only_on_request(spark, test_data, plan_of, scale):
+    assert "Exchange" not in plan_of(read_table(spark, str(test_data / scale), "change_log"))
+    with settings(spark, {LOG_TASKS_SETTING: 5}):
+        assert "RoundRobinPartitioning(5)" in plan_of(read_table(spark, str(test_data / scale), "change_log"))

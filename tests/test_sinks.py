@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changetide.operators.counts import merge_counts
 from changetide.sinks import jdbc
-from changetide.sinks.results import JDBC_URL_SETTING, append_table, keyed_table, session_store
+from changetide.sinks.results import JDBC_URL_SETTING, STORE_FOLDER_SETTING, append_table, keyed_table, session_store
 from changetide.sinks.tables import append_batch, read_batches, replace_partitions
 from changetide.sinks.upserts import UpsertTable
 from changetide.workspace import CHECKPOINT_SETTING, materialize, new_folder, shared_folder
@@ -105,12 +105,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "run").startswith(configured)
 
 
-def test_a_cluster_never_falls_back_on_one_machine(spark, caplog):
+def test_a_cluster_never_falls_back_on_one_machine(spark):
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {}
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
     cluster.conf = {CHECKPOINT_SETTING: "hdfs:///shared"}
-    assert session_store(cluster).startswith("hdfs:///shared/") and JDBC_URL_SETTING in caplog.text
+    with pytest.raises(RuntimeError, match=JDBC_URL_SETTING):
+        session_store(cluster)
+    cluster.conf[STORE_FOLDER_SETTING] = "hdfs:///results"
+    assert session_store(cluster).startswith("hdfs:///results/")
     with settings(spark, {JDBC_URL_SETTING: "jdbc:postgresql://db.invalid/counts"}):
         assert session_store(spark).url == "jdbc:postgresql://db.invalid/counts"
