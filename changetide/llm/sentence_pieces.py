@@ -209,4 +209,5 @@ def _replace(
                 *others, values = batch[part].columns
                 yield pa.RecordBatch.from_arrays([*others, *compute(values)], schema.names)
 
-    return inputs.mapInArrow(by_slices, schema)
+    # Numbered, because `mapInArrow` would read a name such as "a.b" as a path.
+    return inputs.toDF(*[f"c{number}" for number in range(len(inputs.columns))]).mapInArrow(by_slices, schema)
