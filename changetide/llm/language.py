@@ -76,13 +76,18 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    @property
+    def blind_guess(self) -> float:
+        """The score of a text that resembles no language. A single language competes with "any other"."""
+        return 1 / max(len(self.languages), 2)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best language and its score."""
         if not self.languages:
             return structs_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         values = self.spectrum.products(texts, self.weights)
         # The targets of all languages add up to 1. What the predictions lack of that is shared equally.
-        scores = np.clip(values.max(axis=1) + (1 - values.sum(axis=1)) / len(self.languages), 0, 1).round(5)
+        scores = np.clip(values.max(axis=1) + (1 - values.sum(axis=1)) * self.blind_guess, 0, 1).round(5)
         lettered = pc.match_substring_regex(texts, _LETTER)
         best = pa.array(self.languages).take(values.argmax(axis=1))
         return structs_of(lang_pred=pc.if_else(lettered, best, UNDETERMINED), score=pc.if_else(lettered, scores, 0.0))
@@ -125,7 +130,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, from each row's whole text alone.
 
     A null text or one without a letter is `und` with score 0. A text that resembles no language scores
-    about one over their number, and a tie goes to the first in alphabetical order. Every row stays.
+    about the model's `blind_guess`, and a tie goes to the first in alphabetical order. Every row stays.
     """
     return with_fields(docs, from_texts(model.predict, "lang_pred string, score double"))
 
