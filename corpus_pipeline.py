@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     language is known and everything goes. Repeated rows stay or go together.
     """
     model = train_language_model(docs)
-    guess = 1 / max(len(model.languages), 2)
+    guess = model.blind_guess
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= guess + LANGUAGE_MARGIN * (1 - guess))
     return _keeping_columns(docs, ["lang_pred", "score"], lambda rows: with_language(rows, model).where(accepted))
 
