@@ -93,7 +93,8 @@ def _estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Half of the examples train a classifier of trusted against unlabelled. Above a high enough score there
     is only good text, so the other halves' shares above it have the prior as their ratio. The score is
-    chosen to minimise an upper confidence bound of that ratio.
+    chosen to minimise an upper confidence bound of that ratio. Two standard errors are taken off, because
+    too high a prior ends the training early, whereas too low a one only makes all scores a little lower.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 0.5
@@ -102,7 +103,8 @@ def _estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     good_above, mixed_above = (1 - np.searchsorted(scores, good) / len(scores) for scores in (good, mixed))
     uncertainty = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (good, mixed))
     best = np.argmin((mixed_above + uncertainty) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
+    prior = min(mixed_above[best] / good_above[best], 0.99)
+    return float(max(prior - 2 * np.sqrt(prior * (1 - prior) / len(mixed)), 0.01))
 
 
 def _descend(positive: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> np.ndarray:
