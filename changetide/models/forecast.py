@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.functions.times import DAY, HOUR, MICROS, bucket_number
 from changetide.models.holdout import Evaluated
 from changetide.operators.counts import time_span
-from changetide.workspace import materialize_measuring
+from changetide.workspace import materialize, materialize_measuring
 
 _WEEK = 7 * 24
 # A wiki's own pattern outweighs the shared one once this many changes are expected for a factor.
 _PRIOR_CHANGES = 200
-# An hour with more than this multiple of a busy hour's changes is taken for a one-off.
-_FREAK_FACTOR = 3
 
 
 def forecast_traffic(changes: DataFrame) -> Evaluated:
     """Forecast the seven whole days before the history's last date from the hours before them.
 
+    Level and factors rest on medians over the weeks, so that one replay or outage does not shape them.
     The quality is the squared error beside those of two baselines: repeating the week before, and each
     wiki's mean. After one aggregation, everything runs on one row per wiki and hour.
     """
@@ -28,14 +27,20 @@ def forecast_traffic(changes: DataFrame) -> Evaluated:
     training_hours = test_start - first // (HOUR * MICROS)
 
     hours = changes.select("wiki", (bucket_number("arrival_ts", HOUR) - test_start).alias("hour"))
-    days, wiki = _days_observed(hours), Window.partitionBy("wiki")
+    hourly = _with_silent_hours(materialize(hours.where(f"hour < {_WEEK}").groupBy("wiki", "hour").count()))
+    by_hour, by_weekday = (_pattern(hourly.where("trains"), season) for season in ("time_of_day", "weekday"))
+    wiki = Window.partitionBy("wiki")
     forecasts = (
-        _hours_of_the_week(hours)
-        .withColumns({"all_seen": F.sum("seen").over(wiki), "all_usual": F.sum("usual").over(wiki)})
-        .where("all_seen > 0")
-        .withColumn("level", F.col("all_usual") / (24 * sum(days)))
-        .withColumn("expected", F.expr(f"level * array{days}[slot div 24]"))
-        .withColumn("forecast", F.col("level") * _factor("slot % 24") * _factor("slot div 24"))
+        hourly.groupBy("wiki", "weekday", "time_of_day")
+        .agg(
+            F.expr("sum(if(hour >= 0, count, 0)) AS actual"),
+            F.expr(f"sum(if(hour BETWEEN -{_WEEK} AND -1, count, 0)) AS week_before"),
+            F.expr("sum(if(hour < 0, count, 0)) AS seen"),
+        )
+        .join(by_hour.selectExpr("wiki", "time_of_day", "factor AS hour_factor"), ["wiki", "time_of_day"])
+        .join(by_weekday, ["wiki", "weekday"], "left")
+        .withColumns({"all_seen": F.sum("seen").over(wiki), "level": F.max("level").over(wiki)})
+        .withColumn("forecast", F.expr("level * hour_factor * coalesce(factor, 1)"))
     )
     forecasts, errors = materialize_measuring(
         forecasts,
@@ -43,44 +48,40 @@ def forecast_traffic(changes: DataFrame) -> Evaluated:
         squared_error_of_week_before="sum(pow(week_before - actual, 2))",
         squared_error_of_mean=f"sum(pow(all_seen / {training_hours} - actual, 2))",
     )
-    hour_start = f"timestamp_seconds((slot + {test_start}) * {HOUR}) AS hour_start"
+    hour_start = f"timestamp_seconds((24 * weekday + time_of_day + {test_start}) * {HOUR}) AS hour_start"
     return Evaluated("traffic forecast", forecasts.selectExpr("wiki", hour_start, "actual", "forecast"), errors)
 
 
-def _hours_of_the_week(hours: DataFrame) -> DataFrame:
-    """Each wiki's changes per `slot` of the week: in the test week, the week before, and all of training.
+def _with_silent_hours(counts: DataFrame) -> DataFrame:
+    """For each wiki seen in training: its `count` in every hour of the test week and of the days that `trains`.
 
-    `usual` is `seen` with freak hours toned down, so that one replay does not shape the whole forecast.
+    Those are the earlier days on which the feed delivered anything, so outages do not thin out the levels.
     """
-    hourly = hours.where(f"wiki IS NOT NULL AND hour < {_WEEK}").groupBy("wiki", "hour").count()
-    busy_hour = hourly.groupBy("wiki").agg(F.expr("percentile_approx(if(hour < 0, count, NULL), 0.95) AS busy"))
-    silence = busy_hour.selectExpr("wiki", f"explode(sequence(0L, {_WEEK - 1}))", "0L", "busy")
+    observed = counts.where("hour < 0").agg(F.expr("collect_set(floor(hour / 24))")).first()[0]
+    days = F.lit(sorted([*observed, *range(7)]))
     return (
-        hourly.join(busy_hour, "wiki")
-        .union(silence)
-        .groupBy("wiki", F.expr(f"pmod(hour, {_WEEK}) AS slot"))
-        .agg(
-            F.expr("sum(if(hour >= 0, count, 0)) AS actual"),
-            F.expr(f"sum(if(hour BETWEEN -{_WEEK} AND -1, count, 0)) AS week_before"),
-            F.expr("sum(if(hour < 0, count, 0)) AS seen"),
-            F.expr(f"sum(if(hour < 0, least(count, {_FREAK_FACTOR} * busy), 0)) AS usual"),
-        )
+        counts.where("hour < 0 AND wiki IS NOT NULL")
+        .select("wiki")
+        .distinct()
+        .withColumn("day", F.explode(days))
+        .selectExpr("wiki", "explode(sequence(24L * day, 24L * day + 23)) AS hour", "day")
+        .join(counts, ["wiki", "hour"], "left")
+        .fillna(0, "count")
+        .selectExpr("*", "day < 0 AS trains", "pmod(day, 7) AS weekday", "pmod(hour, 24) AS time_of_day")
     )
 
 
-def _days_observed(hours: DataFrame) -> tuple[int, ...]:
-    """For each day of the test week, on how many training days of that weekday the feed delivered anything.
-
-    Counting only those keeps outages and stray old rows from thinning out every wiki's level.
-    """
-    days = hours.where("hour < 0").selectExpr("floor(hour / 24) AS day").distinct()
-    return tuple(days.selectExpr(*[f"count_if(pmod(day, 7) = {weekday})" for weekday in range(7)]).first())
-
-
-def _factor(season: str) -> Column:
-    """Usual over expected changes in a season: the wiki's ratio, drawn towards that of all, drawn towards 1."""
+def _pattern(training: DataFrame, season: str) -> DataFrame:
+    """Each wiki's hourly `level`, and a `factor` per season: its own, drawn towards that of all, drawn towards 1."""
     factor = F.lit(1.0)
-    for group in (Window.partitionBy(F.expr(season)), Window.partitionBy(F.expr(season), "wiki")):
-        usual, expected = F.sum("usual").over(group), F.sum("expected").over(group)
+    for group in (Window.partitionBy(season), Window.partitionBy(season, "wiki")):
+        usual, expected = (F.expr(f"sum({rate} * hours)").over(group) for rate in ("rate", "level"))
         factor = (usual + factor * _PRIOR_CHANGES) / (expected + _PRIOR_CHANGES)
-    return factor
+    return (
+        training.groupBy("wiki", season, F.expr("floor(day / 7)"))
+        .agg(F.expr("avg(count) AS rate"), F.expr("count(*) AS hours"))
+        .groupBy("wiki", season)
+        .agg(F.expr("percentile(rate, 0.5, hours) AS rate"), F.expr("sum(hours) AS hours"))
+        .withColumn("level", F.avg("rate").over(Window.partitionBy("wiki")))
+        .select("wiki", season, "level", factor.alias("factor"))
+    )

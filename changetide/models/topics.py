@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +18,16 @@ from changetide.workspace import materialize, materialize_measuring
 
 _COLUMNS = "wiki string, topic int, top_words string, summaries bigint, share double"
 _WORDS_SHOWN = 6
+_WORDS_PER_TASK = 1_000_000
 
 
-def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000, passes: int = 10) -> Evaluated:
+def summary_topics(changes: DataFrame, topics: int = 8, buckets: int = 2**16, passes: int = 10) -> Evaluated:
     """For each wiki and theme: its top words, the `summaries` that it leads, and its `share` of them all.
 
-    A summary that is repeated word for word is learned from once per wiki, so that a bot's template does
-    not drown out everything else; the report counts every use. The quality is the mean weight of a
-    summary's leading theme, which is 1 / `topics` if nothing was learned.
+    Every word is hashed to one of `buckets`, so the model has a fixed size and no word is left out. A
+    bucket is shown as its commonest word. A summary that is repeated word for word is learned from once
+    per wiki, so that a bot's template does not drown out everything else; the report counts every use.
+    The quality is the mean weight of a summary's leading theme, which is 1 / `topics` if nothing was learned.
     """
     texts = (
         content_changes(changes)
@@ -34,19 +36,20 @@ def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000
         .agg(F.expr("count(*) AS uses"))
         .where("size(words) > 0")
     )
-    texts, found = materialize_measuring(texts, rows="count(*)")
-    if not found["rows"]:
+    texts, found = materialize_measuring(texts, words="sum(size(words))")
+    if not found["words"]:
         return Evaluated("summary topics", no_rows(changes.sparkSession, StructType.fromDDL(_COLUMNS)), {"focus": None})
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(texts)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     # Inference is bound by arithmetic rather than by bytes, so it gets every core even for little data.
-    tasks = changes.sparkSession.sparkContext.defaultParallelism
-    bags = materialize(counter.transform(texts.repartition(tasks, "wiki", "words")).drop("words"))
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(bags)
-    labels = _telling_words(model.topicsMatrix().toArray(), counter.vocabulary)
+    tasks = max(changes.sparkSession.sparkContext.defaultParallelism, found["words"] // _WORDS_PER_TASK)
+    bags = materialize(hasher.transform(texts.repartition(tasks, "wiki", "words")).drop("words"))
+    # Most buckets may be empty, so the prior on each is kept too small to outweigh the words.
+    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, topicConcentration=0.01, seed=0)
+    model, names = lda.fit(bags), _commonest_words(texts, hasher)
+    labels = _telling_words(model.topicsMatrix().toArray()[list(names)], list(names.values()))
     themes = (
         model.transform(bags)
         .select("wiki", "uses", vector_to_array("topicDistribution").alias("mix"))
-        .where("array_max(mix) > 0")
         .withColumn("leading", F.expr("array_position(mix, array_max(mix)) - 1"))
         .selectExpr("wiki", "uses", "leading", "posexplode(mix) AS (topic, part)")
         .groupBy("wiki", "topic")
@@ -62,6 +65,14 @@ def summary_topics(changes: DataFrame, topics: int = 8, vocabulary: int = 20_000
     return Evaluated("summary topics", themes.select("wiki", "topic", top_words, "summaries", "share"), quality)
 
 
+def _commonest_words(texts: DataFrame, hasher: HashingTF) -> dict[int, str]:
+    """The commonest word of each bucket that has one."""
+    uses = texts.selectExpr("explode(words) AS word").groupBy("word").count()
+    hashed = hasher.transform(uses.withColumn("words", F.array("word")))
+    bucket = F.unwrap_udt("features")["indices"][0]
+    return dict(sorted(hashed.groupBy(bucket).agg(F.expr("min(struct(-count, word)).word")).collect()))
+
+
 def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
     """For each theme, the words that are frequent in it without being as frequent in the others."""
     chances = weights / weights.sum(axis=0)

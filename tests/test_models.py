@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import islice, product
 from random import Random
 
 import numpy as np
@@ -190,3 +191,12 @@ def test_topics_recover_planted_themes(spark):
         wiki: (set(words.split()), 150) for wiki, words in themes.items()
     }
     assert learned.rows.count() == 4 and learned.quality["focus"] > 0.8
+
+
+def test_topics_cover_every_summary_however_many_words_there_are(spark):
+    vocabulary = ("".join(letters) for letters in product("abcdefgh", repeat=5))
+    edit = {"arrival_ts": at(0), "type": "edit"}
+    rows = [edit | {"wiki": "large", "comment": " ".join([*islice(vocabulary, 60)] * 2)} for _ in range(400)]
+    rows += [edit | {"wiki": "small", "comment": next(vocabulary)} for _ in range(50)]
+    themes = summary_topics(history_of(spark, rows), topics=3, passes=2).rows
+    assert bag(themes.groupBy("wiki").sum("summaries")) == bag([("large", 400), ("small", 50)])
