@@ -1,22 +1,25 @@
 """Expressions for text that should be JSON but may be anything.
 
-`from_json` alone is too forgiving for payloads from a public feed, in two ways.
+`from_json` alone is too forgiving for payloads from a public feed, in three ways.
 
 * It stops after the first value, so trailing garbage goes unnoticed. `read_whole` puts the text
   in an array before an end marker, which the parser reaches only if the text is exactly one value.
 * Read as a string, `"12"` and `12` look the same. `tag_strings` prefixes every JSON string with
   `TAG`, after which the first character of any value read as text gives its kind.
+* Read as a string, `1.10` goes through a double and comes out as `1.1`. `quote_numbers` prevents that.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TAG = "~"
-END_MARKER = "__end_of_payload__"
-_FRAME = "__framed_payload__"
+# The names around a payload are drawn anew in each process and never stored, so no payload can contain them.
+END_MARKER, _FRAME = (f"_{secrets.token_hex(8)}" for _ in range(2))
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -31,6 +34,11 @@ _VALID_STRING = rf'("){_PLAIN}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN})*+
 _MODERATE_NUMBER = r"-?+(?:0|[1-9]\d{0,17}+)(?:(?=([.eE]))(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)?+(?=[\s,}])"
 # In valid JSON, a quote between a letter and a colon can only be the end of a name.
 _MEMBER_VALUE = rf'":(?<=\w":)\s*+(?:{_VALID_STRING}|{_MODERATE_NUMBER})'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,}\]])"
+# What the parser writes for a number that went through a double, or for minus zero, alone or in a container.
+_RESPELLED = r'(?:-?\d++\.\d++(?:E-?\d++)?+|"-?Infinity"|0)'
+_MAYBE_RESPELLED = rf'\A(?:{_RESPELLED}\z|[\[{{](?:.*?[\[:,])?{_RESPELLED}[,}}\]])'
+_ADDED_MARKS = rf'\A{TAG}((?s:.*+))|("){TAG}{_STRING_REST}|"([^"]*+)"'
 
 
 def payload_text() -> Column:
@@ -59,6 +67,21 @@ def untagged(value: Column) -> Column:
     )
 
 
+def quote_numbers(tagged: Column) -> Column:
+    """Tagged JSON in which each number is a string without a tag. Bad syntax stays bad."""
+    return F.regexp_replace(tagged, rf'\G((?:"{_STRING_REST}|[^"\d-]++)*+)({_NUMBER})', '$1"$3"')
+
+
+def as_written_sql(value: str) -> str:
+    """SQL for a value read after `quote_numbers` as plain text: a string's content, or else its JSON text."""
+    return f"regexp_replace({value}, r'{_ADDED_MARKS}', '$1$2$3$4')"
+
+
+def may_be_respelled_sql(value: str) -> str:
+    """SQL for whether a value read as text looks like JSON with a number that the payload may spell otherwise."""
+    return f"{value} RLIKE r'{_MAYBE_RESPELLED}'"
+
+
 def read_whole(text: Column, value_type: T.DataType) -> Column:
     """Parse text into a struct of the framed value, for `sole_object` to unwrap, and `rejected`.
 

@@ -5,12 +5,23 @@ Every step is stateless and works on batches and streams alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changetide.functions.evaluation import once
-from changetide.functions.json_text import TAG, payload_text, read_whole, sole_object, tag_strings
+from changetide.functions.json_text import (
+    TAG,
+    as_written_sql,
+    may_be_respelled_sql,
+    payload_text,
+    quote_numbers,
+    read_whole,
+    sole_object,
+    tag_strings,
+)
 from changetide.operators.messages import drop_tombstones, expand
 from changetide.schemas import CHANGE_EVENT, leaf_types, narrow
 
@@ -27,18 +38,21 @@ def read_fields(records: DataFrame, *paths: str, schema: T.StructType = CHANGE_E
     `arrival_ts`, so the result has the shape of the change history.
 
     A clean payload is parsed once, for the named fields only. One that the parser objects to is
-    parsed a second time, untyped, to tell bad syntax from a bad field.
+    parsed a second time, untyped, to tell bad syntax from a bad field. So is one that seems to have a
+    fraction in a text field, to keep the number as it was written.
     """
     schema = narrow(schema, paths) if paths else schema
     records = records.withColumnRenamed("timestamp", "arrival_ts")
     text = payload_text()
-    suspect = F.when(F.expr("_first.rejected IS NOT NULL"), tag_strings(text))
+    doubts = ["_first.rejected IS NOT NULL", *map(may_be_respelled_sql, _text_members(schema, "_object"))]
+    suspect = F.when(F.expr(" OR ".join(doubts)), quote_numbers(tag_strings(text)))
     objects = (
         records.withColumn("_first", once(read_whole(text, schema)))
+        .withColumn("_object", sole_object("_first"))
         .withColumn("_second", once(read_whole(suspect, _untyped(schema))))
         .withColumns(
             {
-                "_typed": F.when(F.expr("_second.rejected IS NULL"), sole_object("_first")),
+                "_typed": F.when(F.expr("_second.rejected IS NULL"), F.col("_object")),
                 "_raw": sole_object("_second"),
             }
         )
@@ -53,9 +67,17 @@ def read_fields(records: DataFrame, *paths: str, schema: T.StructType = CHANGE_E
 
 
 def _untyped(schema: T.StructType) -> T.StructType:
-    """The fields of `schema` that can be mistyped, to be read as text from tagged JSON."""
-    names = [field.name for field in schema if not isinstance(field.dataType, T.StringType)]
-    return T.StructType([T.StructField(TAG + name, T.StringType()) for name in names])
+    """The fields of `schema`, to be read as text from tagged JSON."""
+    return T.StructType([T.StructField(TAG + name, T.StringType()) for name in schema.names])
+
+
+def _text_members(schema: T.StructType, typed: str) -> Iterator[str]:
+    """SQL for each text field of a struct, at any depth."""
+    for field in schema:
+        if isinstance(field.dataType, T.StringType):
+            yield f"{typed}.`{field.name}`"
+        elif isinstance(field.dataType, T.StructType):
+            yield from _text_members(field.dataType, f"{typed}.`{field.name}`")
 
 
 def _checked_members(schema: T.StructType, typed: str, raw: str) -> tuple[list[str], list[str]]:
@@ -64,7 +86,7 @@ def _checked_members(schema: T.StructType, typed: str, raw: str) -> tuple[list[s
     for field in schema:
         value, text = f"{typed}.`{field.name}`", f"{raw}.`{TAG}{field.name}`"
         if isinstance(field.dataType, T.StringType):
-            members.append(f"{value} AS `{field.name}`")
+            members.append(f"if({typed} IS NULL, NULL, coalesce({as_written_sql(text)}, {value})) AS `{field.name}`")
             continue
         if isinstance(field.dataType, T.StructType):
             fits = f"startswith({text}, '{{')"
@@ -73,7 +95,7 @@ def _checked_members(schema: T.StructType, typed: str, raw: str) -> tuple[list[s
             value = f"if({value} IS NULL, NULL, struct({', '.join(inner)}))"
             faults += inner_faults
         elif isinstance(field.dataType, (T.BooleanType, T.IntegralType)):
-            fits = f"{text} <=> string({value})"
+            fits = f"replace({text}, '-0', '0') <=> string({value})"
         else:
             fits = f"{value} IS NOT NULL"
         faults.append(f"({text} IS NOT NULL AND NOT ({fits}))")
