@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from changetide.functions.evaluation import once
 from changetide.functions.json_text import END_MARKER
-from changetide.operators.inference import SPARK_TYPES, FieldPath, merged_type, parse_documents
+from changetide.operators.inference import KIND_BITS, SPARK_TYPES, FieldPath, merged_type, parse_documents
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,9 @@ class ColumnSet:
         """The columns that hold both what these hold and the kinds of value in `seen`."""
         kinds = dict(self.kinds)
         for path in sorted(seen, key=lambda path: [(name.lower(), name.swapcase()) for name in path]):
-            kinds[path] = kinds.get(path, 0) | seen[path]
+            mix = kinds.get(path, 0) | seen[path]
+            # All mixes that need text are alike, so a further kind of value in such a column is no change.
+            kinds[path] = KIND_BITS["string"] if mix and merged_type(mix) == "string" else mix
         return replace(self, kinds=kinds)
 
     def schema(self) -> T.StructType:

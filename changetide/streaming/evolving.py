@@ -42,7 +42,8 @@ class EvolvingTable:
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Infer a batch's fields, widen the table to hold them, and add its documents once."""
         versions = self.versions()
-        columns = (versions[-1] if versions else ColumnSet(reserved=_ORIGIN)).widened(infer_kinds(records))
+        current = versions[-1] if versions else ColumnSet(reserved=_ORIGIN)
+        columns = current.widened(infer_kinds(records, current.kinds))
         if [columns] != versions[-1:]:
             description = self.spark.range(1, numPartitions=1).select(F.lit(columns.to_json()).alias("columns"))
             write_once(description, f"{self.folder}/columns/{len(versions)}")

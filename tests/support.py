@@ -87,6 +87,18 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
 
 
+def counting_reads(df: DataFrame):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def relay(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(relay, df.schema), reads
+
+
 def deliver(folder: Path, rows: list[dict], table: str = "change_log") -> str:
     """Add one file of rows to a source folder."""
     folder.mkdir(parents=True, exist_ok=True)
