@@ -27,7 +27,7 @@ def article_edits(changes: DataFrame) -> DataFrame:
 
 
 def lookalike_accounts(changes: DataFrame, threshold: float = 0.5, min_pages: int = 5) -> DataFrame:
-    """All pairs of accounts whose sets of edited pages have a Jaccard index of at least `threshold`."""
+    """The pairs of accounts whose sets of edited pages have a Jaccard index of at least `threshold`."""
     members = page_edits(changes).selectExpr("user AS owner", "to_json(array(wiki, title)) AS item").distinct()
     return similar_sets(members, threshold, min_pages).toDF("user_a", "user_b", "shared", "jaccard")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize, snapshot
+from changetide.workspace import Scratch, materialize
 
 
 def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ()) -> DataFrame:
@@ -26,14 +26,21 @@ def chain_ends(links: DataFrame, keys: Sequence[str], near: Sequence[str] = ())
     paths = materialize(_follow_within_slices(hops, list(keys), near))
     if _unfinished(paths):
         entered = paths.where("NOT done").selectExpr(*keys, "last AS node").distinct()
-        crossings = snapshot(_follow_within_slices(paths.join(entered, [*keys, "node"], "left_semi"), list(keys)))
-        left = _unfinished(crossings)
+        crossings = _follow_within_slices(paths.join(entered, [*keys, "node"], "left_semi"), list(keys))
+        paths = _extend(paths, _doubled_until_done(crossings, keys), keys)
+    return paths.drop("done")
+
+
+def _doubled_until_done(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    with Scratch(paths.sparkSession) as scratch:
+        paths = scratch.store(paths)
+        left = _unfinished(paths)
         while before := left:
-            crossings = snapshot(_extend(crossings, crossings, keys))
-            if (left := _unfinished(crossings)) == before:
+            shorter, paths = paths, scratch.store(_extend(paths, paths, keys))
+            scratch.release(shorter)
+            if (left := _unfinished(paths)) == before:
                 raise ValueError("the links form a cycle")
-        paths = _extend(paths, crossings, keys)
-    return paths.drop("done")
+        return materialize(paths)
 
 
 def _unfinished(paths: DataFrame) -> int:

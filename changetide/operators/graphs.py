@@ -1,6 +1,6 @@
 """Graph algorithms on edge lists with the columns `source` and `target`.
 
-Each runs until its answer is complete, however long the paths are, and stores every iteration.
+Each runs until its answer is complete, however long the paths are, and stores every iteration until then.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize, materialize_measuring, snapshot
+from changetide.workspace import Scratch, materialize
 
 _EDGES_PER_SLICE = 500_000
 # Extended paths per known path that one iteration may produce.
@@ -25,28 +25,34 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Every shortest path still missing begins with one of the longest found so far, so only those are
     extended, by all known paths up to a stride. The stride doubles the reach along thin chains, and
     falls back to single steps in dense parts, where long strides would find each pair many times over.
+    Each iteration writes only the paths that it adds.
     """
-    ends = [*keys, "source", "target"]
-    paths, reach = edges.selectExpr(*ends, "1 AS distance"), 1
-    while True:
-        paths = snapshot(paths.where("source <> target").groupBy(*ends).agg(F.expr("min(distance) AS distance")))
-        stride = _affordable_stride(paths, keys, reach)
-        if stride is None:
-            return paths
-        longest = paths.where(f"distance = {reach}").selectExpr(*keys, "source", "target AS via")
-        onward = paths.where(f"distance <= {stride}").withColumnRenamed("source", "via")
-        paths = paths.union(skew_join(longest, onward, [*keys, "via"]).selectExpr(*ends, f"distance + {reach}"))
-        reach += stride
-
-
-def _affordable_stride(paths: DataFrame, keys: Sequence[str], reach: int) -> int | None:
+    ends, shortest = [*keys, "source", "target"], F.expr("min(distance) AS distance")
+    with Scratch(edges.sparkSession) as scratch:
+        found, reach = [scratch.store(edges.where("source <> target").selectExpr(*ends, "1 AS distance").distinct())], 1
+        while True:
+            known = scratch.together(found)
+            longest = found[-1].where(f"distance = {reach}").selectExpr(*keys, "source", "target AS via")
+            onward = known.withColumnRenamed("source", "via")
+            stride = _affordable_stride(longest, onward, keys, reach)
+            if stride is None:
+                return materialize(known)
+            extended = skew_join(longest, onward.where(f"distance <= {stride}"), [*keys, "via"])
+            reached = extended.where("source <> target").selectExpr(*ends, f"distance + {reach} AS distance")
+            growing = skew_join(known, longest.drop("via").distinct(), [*keys, "source"], "left_semi")
+            new = reached.unionByName(growing).groupBy(*ends).agg(shortest).where(f"distance > {reach}")
+            found.append(scratch.store(new))
+            reach += stride
+
+
+def _affordable_stride(longest: DataFrame, onward: DataFrame, keys: Sequence[str], reach: int) -> int | None:
     """The longest stride whose join stays in proportion to the paths known, or `None` if none can grow."""
     strides = [2**power for power in range(reach.bit_length())]
-    extensions = [f"count_if(arriving = {reach}) * count_if(leaving <= {stride}) AS by_{stride}" for stride in strides]
+    extensions = [f"count(source) * count_if(distance <= {stride}) AS by_{stride}" for stride in strides]
     known, *join_sizes = (
-        paths.selectExpr(*keys, "stack(2, target, distance, NULL, source, NULL, distance) AS (via, arriving, leaving)")
+        longest.unionByName(onward, allowMissingColumns=True)
         .groupBy(*keys, "via")
-        .agg(F.expr("count(leaving) AS known"), *map(F.expr, extensions))
+        .agg(F.expr("count(distance) AS known"), *map(F.expr, extensions))
         .selectExpr("sum(known)", *[f"sum(by_{stride})" for stride in strides])
         .first()
     )
@@ -62,22 +68,23 @@ def connected_components(edges: DataFrame, edges_per_slice: int = _EDGES_PER_SLI
     in several slices ties their roots together, and those ties are the edges of the next iteration.
     Roots are drawn by a fresh hash each time, so even a long path shrinks by a constant factor.
     """
-    levels = []
-    edges = materialize(edges.select("source", "target"))
-    for iteration in count():
-        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-        slices = both_ways.repartitionByRange("source", "target").sortWithinPartitions("source")
-        local_roots = snapshot(_collapse_slices(slices, edges_per_slice, iteration))
-        levels.append(local_roots.groupBy("node").agg(F.expr("min(root) AS root")))
-        ties = skew_join(local_roots.toDF("node", "source"), levels[-1].toDF("node", "target"), ["node"])
-        edges, left = materialize_measuring(ties.where("source <> target").drop("node").distinct(), edges="count(*)")
-        if not left["edges"]:
-            break
-    roots = levels.pop()
-    for level in reversed(levels):
-        merged = skew_join(level, roots.toDF("root", "final"), ["root"], "left")
-        roots = materialize(merged.selectExpr("node", "coalesce(final, root) AS root"))
-    return roots
+    with Scratch(edges.sparkSession) as scratch:
+        levels, edges = [], scratch.store(edges.select("source", "target"))
+        for iteration in count():
+            both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+            slices = both_ways.repartitionByRange("source", "target").sortWithinPartitions("source")
+            local_roots = scratch.store(_collapse_slices(slices, edges_per_slice, iteration))
+            scratch.release(edges)
+            levels.append(local_roots.groupBy("node").agg(F.expr("min(root) AS root")))
+            ties = skew_join(local_roots.toDF("node", "source"), levels[-1].toDF("node", "target"), ["node"])
+            edges = scratch.store(ties.where("source <> target").drop("node").distinct())
+            if edges.isEmpty():
+                break
+        roots = levels.pop()
+        for level in reversed(levels):
+            merged = skew_join(level, roots.toDF("root", "final"), ["root"], "left")
+            roots = scratch.store(merged.selectExpr("node", "coalesce(final, root) AS root"))
+        return materialize(roots)
 
 
 def _collapse_slices(edges: DataFrame, edges_per_slice: int, seed: int) -> DataFrame:

@@ -7,6 +7,9 @@ keeps an estimate and its `residual`. No node's relative error exceeds the large
 Plain iteration would need over a hundred passes on graphs with closed circles of nodes. Here each
 cycle pushes the residual a few times and takes the best linear mix of the results (restarted GMRES),
 which about halves them. Only a small matrix of inner products leaves the executors.
+
+The links are partitioned once and stay where they are; a push moves only scores. A hub's links are
+split into shards beforehand, and its score is copied to each of them.
 """
 
 from __future__ import annotations
@@ -18,30 +21,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize, materialize_measuring, snapshot
+from changetide.workspace import cached, materialize, materialize_measuring
 
 _PUSHES_PER_CYCLE = 8
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_shard: int = 100_000
+) -> DataFrame:
     """The `score` of each `node`, to a relative `tolerance`, for distinct edges from `source` to `target`."""
-    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    links = snapshot(_weighted_links(numbered, edges, damping))
-    state, largest = numbered.selectExpr("id", "0D AS mass", "1D AS residual"), 1.0
-    while largest > tolerance:
-        state, largest = _cycle(state, links, tolerance / 10)
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.expr("count(*) AS degree"))
+    own = {"id": F.monotonically_increasing_id(), "shards": F.expr(f"coalesce(degree, 0) div {links_per_shard} + 1")}
+    numbered = materialize(nodes.join(degrees, "node", "left").withColumns(own))
+    state, largest = numbered.selectExpr("id", "shards", "0D AS mass", "1D AS residual"), 1.0
+    with cached(materialize(_weighted_links(numbered, edges, damping)).repartition("id", "shard")) as links:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        links.count()
+        while largest > tolerance:
+            state, largest = _cycle(state, links, tolerance / 10)
     total = state.agg(F.sum("mass")).scalar()
     return numbered.join(state, "id").select(*nodes.columns, (F.col("mass") / total).alias("score"))
 
 
 def _weighted_links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Edges between node numbers with the share each carries, and a weightless loop on every node."""
-    degrees = edges.groupBy("source").count()
-    senders = numbered.selectExpr("node AS source", "id").join(degrees, "source")
-    links = skew_join(edges, senders, ["source"])
-    links = skew_join(links, numbered.selectExpr("node AS target", "id AS receiver"), ["target"])
-    weighted = links.select("id", "receiver", (F.lit(damping) / F.col("count")).alias("weight"))
-    return weighted.union(numbered.selectExpr("id", "id", "double(NULL)"))
+    senders = numbered.selectExpr("node AS source", "id", "degree", "shards AS own_shards")
+    receivers = numbered.selectExpr("node AS target", "id AS receiver", "shards")
+    links = skew_join(skew_join(edges, senders, ["source"]), receivers, ["target"]).selectExpr(
+        "id", "pmod(xxhash64(receiver), own_shards) AS shard", "receiver", "shards", f"{damping!r}D / degree AS weight"
+    )
+    return links.union(numbered.selectExpr("id", "0L", "id", "shards", "double(NULL)"))
 
 
 def _cycle(state: DataFrame, links: DataFrame, negligible: float) -> tuple[DataFrame, float]:
@@ -65,20 +74,20 @@ def _push_repeatedly(state: DataFrame, links: DataFrame, negligible: float) -> D
     """Each node's mass, its residual split into `idle` and `r0`, and what each push makes of `r0`: r1, r2...
 
     A negligible residual stays idle, so late cycles touch only the unsettled parts of the graph. The
-    loops carry a node's own columns along, and the joins repeat their key as a hash like `skew_join`.
+    loops carry a node's own columns along.
     """
     active = F.abs("residual") > negligible
-    pushed = "{active}"
+    moving = state.where(active).selectExpr("id", "shards", "residual AS r0")
     for step in range(_PUSHES_PER_CYCLE):
-        own = ", ".join(f"sum(if(weight IS NULL, r{earlier}, NULL)) AS r{earlier}" for earlier in range(step + 1))
-        pushed = f"""(SELECT receiver AS id, {own}, sum(weight * r{step}) AS r{step + 1}
-                      FROM {{links}} AS link JOIN {pushed} AS sender
-                        ON link.id = sender.id AND xxhash64(link.id) = xxhash64(sender.id)
-                      GROUP BY receiver)"""
-    moving = state.sparkSession.sql(pushed, links=links, active=state.where(active).selectExpr("id", "residual AS r0"))
-    resting = state.select("id", "mass", F.when(~active, F.col("residual")).alias("idle"))
+        own = [f"sum(if(weight IS NULL, r{earlier}, NULL)) AS r{earlier}" for earlier in range(step + 1)]
+        received = ["max(shards) AS shards", *own, f"sum(weight * r{step}) AS r{step + 1}"]
+        senders = moving.selectExpr("* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard")
+        sent = links.join(senders.hint("shuffle_hash"), ["id", "shard"])
+        moving = sent.groupBy(F.expr("receiver AS id")).agg(*map(F.expr, received))
+    resting = state.select("id", "shards", "mass", F.when(~active, F.col("residual")).alias("idle"))
     parts = resting.unionByName(moving, allowMissingColumns=True)
-    return parts.groupBy("id").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]])
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[2:]]
+    return parts.groupBy("id", "shards").agg(*sums)
 
 
 def _best_mix(products: dict[str, float]) -> list[float]:
@@ -95,4 +104,4 @@ def _best_mix(products: dict[str, float]) -> list[float]:
 def _advance(state: DataFrame, mix: list[float]) -> DataFrame:
     gained = " + ".join(f"{share!r}D * r{step}" for step, share in enumerate(mix))
     removed = " + ".join(f"{share!r}D * (r{step} - r{step + 1})" for step, share in enumerate(mix))
-    return state.selectExpr("id", f"mass + {gained} AS mass", f"idle + r0 - ({removed}) AS residual")
+    return state.selectExpr("id", "shards", f"mass + {gained} AS mass", f"idle + r0 - ({removed}) AS residual")

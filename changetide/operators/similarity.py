@@ -1,47 +1,42 @@
-"""An exact Jaccard similarity join that never pairs up all holders of a popular item.
+"""A Jaccard similarity join by MinHash bands, with exact figures for every pair that it reports.
 
-Items are ordered from rare to common. Two similar sets must meet among their first few items
-(prefix filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-Where even those items are common, sets must also agree in a second item to become candidates.
+Each set gets the same number of signatures, however large it is. Sets that share one are candidates,
+and their common items are then counted exactly. No bucket is skipped for its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import skew_join
-from changetide.operators.ordered import with_running
 from changetide.workspace import materialize
 
-# Keeps bounds such as ceil(0.1 * 30) from being tightened by floating-point error.
-_SLACK = 1e-9
-# The items of a large set are ranked in blocks of about 2^14.
-_RANK_BLOCK_BITS = 14
+_BAND_ROWS = 3
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int, common_above: int = 32) -> DataFrame:
-    """All pairs of sets of `min_size` or more items whose Jaccard index is at least `threshold`.
+def similar_sets(members: DataFrame, threshold: float, min_size: int, miss: float = 1e-4) -> DataFrame:
+    """The pairs of sets of `min_size` or more items whose Jaccard index is at least `threshold`.
 
     `members` has distinct, non-null rows of `owner` and a text `item`. The result has `owner_a` before
-    `owner_b`, `shared` and `jaccard`. An item with more than `common_above` holders is common.
+    `owner_b`, `shared` and `jaccard`. A pair right at the threshold is overlooked with probability
+    `miss`, and a more similar one far more seldom.
     """
-    if threshold * min_size <= 1:
-        raise ValueError("threshold and min_size must make similar sets share at least two items")
-    ranked = materialize(_rank_by_rarity(materialize(members), min_size))
-    # The smaller set of a pair has to share a larger part of itself, so it gets a shorter prefix.
-    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), common_above)
-    larger = _signatures(ranked, threshold, common_above).withColumnsRenamed({"owner": "other", "size": "other_size"})
+    members = materialize(members)
+    signatures = materialize(band_signatures(members, threshold, min_size, miss))
+    others = signatures.withColumnsRenamed({"owner": "other", "size": "other_size"})
     candidates = (
-        skew_join(smaller, larger, ["signature"])
+        skew_join(signatures, others, ["signature"])
         .where("size < other_size OR (size = other_size AND owner < other)")
-        .where(F.col("size") >= _at_least(threshold, "other_size"))
+        .where(F.col("size") / F.col("other_size") >= threshold)
         .select("owner", "size", "other", "other_size")
         .distinct()
     )
-    items = skew_join(candidates, ranked.select("owner", "item"), ["owner"])
+    items = skew_join(candidates, members, ["owner"])
     return (
-        skew_join(items, ranked.selectExpr("owner AS other", "item"), ["other", "item"], "left_semi")
+        skew_join(items, members.selectExpr("owner AS other", "item"), ["other", "item"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.expr("count(*) AS shared"))
         .selectExpr(
@@ -54,36 +49,24 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int, common_abo
     )
 
 
-def _at_least(fraction: float, size: str) -> Column:
-    return F.ceil(F.col(size) * (fraction - _SLACK))
-
+def band_signatures(members: DataFrame, threshold: float, min_size: int, miss: float = 1e-4) -> DataFrame:
+    """Each `owner` with its `size` and at most one `signature` per band: its first items in three random orders.
 
-def _rank_by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """The items that could be shared, with their set's `size`, their `holders` and `remaining`.
-
-    `remaining` counts the set's items from this one on, in an order that is the same for all sets.
-    Items with one holder come first in that order and cannot be shared, so they are left out.
+    A band in which all three are the same item is not used, since the holders of one very popular item
+    would all meet there. Similar sets share several items, and the number of bands makes up for it.
     """
-    sizes = members.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    holders = members.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    # From common to rare by powers of two, and within those by 56 bits of hash that blocks can divide evenly.
-    place = F.expr("shiftleft(bigint(63 - floor(log2(holders))), 56) + shiftrightunsigned(xxhash64(item), 8)")
-    shareable = skew_join(skew_join(members, holders, ["item"]), sizes, ["owner"])
-    placed = shareable.withColumns({"place": place, "remaining": F.lit(1)})
-    block_bits = f"(int(log2(size)) - {_RANK_BLOCK_BITS})"
-    block = F.expr(f"if({block_bits} < 0, 0, shiftright(place, 56 - {block_bits}))")
-    return with_running(placed, ["owner"], ["place", "item"], block, remaining=(F.sum, "remaining")).drop("place")
-
-
-def _signatures(ranked: DataFrame, fraction: float, common_above: int) -> DataFrame:
-    """What a set that shares `fraction` of its items with another must have in common with it.
-
-    Their first shared item has at least that many items remaining, and their second one fewer.
-    """
-    needed = _at_least(fraction, "size")
-    firsts = ranked.where(F.col("remaining") >= needed)
-    seconds = ranked.where(F.col("remaining") >= needed - 1).selectExpr("owner", "item AS second", "remaining AS rest")
-    common = F.col("holders") > common_above
-    pairs = skew_join(firsts.where(common), seconds, ["owner"]).where("rest < remaining")
-    singles = firsts.where(~common).selectExpr("owner", "size", "xxhash64(item) AS signature")
-    return singles.union(pairs.selectExpr("owner", "size", "xxhash64(item, second)"))
+    if threshold * min_size <= 1:
+        raise ValueError("threshold and min_size must make similar sets share at least two items")
+    meets = threshold**_BAND_ROWS * (1 - max(threshold * min_size, 2) ** (1 - _BAND_ROWS))
+    bands = math.ceil(math.log(miss) / math.log(1 - meets))
+    firsts = F.array(*[F.min_by("item", F.xxhash64("item", "band", F.lit(row))) for row in range(_BAND_ROWS)])
+    return (
+        members.selectExpr("owner", "xxhash64(item) AS item")
+        # With an owner's items together, each task's partial minima shrink to a row per owner and band.
+        .hint("rebalance", "owner")
+        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        .groupBy("owner", "band")
+        .agg(F.expr("count(*) AS size"), firsts.alias("firsts"))
+        .where(f"size >= {min_size} AND size(array_distinct(firsts)) > 1")
+        .selectExpr("owner", "size", "xxhash64(band, firsts) AS signature")
+    )

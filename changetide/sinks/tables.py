@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changetide.workspace import exists, publish_folder
+from changetide.workspace import exists, publish, remove_own
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,8 +36,12 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not exists(df.sparkSession, path):
         parent, slash, _ = path.rpartition("/")
         draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
-        df.write.parquet(draft)
-        publish_folder(df.sparkSession, draft, path)
+        try:
+            df.write.parquet(draft)
+            publish(df.sparkSession, draft, path)
+        except Exception:
+            remove_own(df.sparkSession, draft)
+            raise
     return read_back(df, path)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changetide.sinks.tables import no_rows, write_once
-from changetide.workspace import exists
+from changetide.workspace import names_in, remove_own
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +21,10 @@ class UpsertTable:
     retried batch sees what its first attempt saw. Every `fold` batches are also stored merged, as
     are every `fold` of those and so on, which keeps the number of folders to read small.
 
+    The table can be read as of its last `retain` batches, which gives running readers time to finish.
+    Folders that only older states need are then removed, if this object wrote them; a restart leaves
+    those that were not yet due.
+
     By default the newest row of a key wins. A `merge` function combines a key's rows instead, for
     example by adding counts; its result must not depend on the order or grouping of the rows.
     """
@@ -34,10 +37,12 @@ class UpsertTable:
         keys: Sequence[str],
         merge: Merge | None = None,
         fold: int = 8,
+        retain: int = 64,
     ) -> None:
         self.spark, self.path, self.keys = spark, path, tuple(keys)
         self.schema = StructType.fromDDL(columns)
-        self._merge, self._fold = merge, fold
+        self._merge, self._fold, self._retain = merge, fold, retain
+        self._own_folders: set[tuple[int, int]] = set()
         self._stored_columns = columns if merge else f"{columns}, _batch bigint, _live boolean"
 
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
@@ -46,20 +51,24 @@ class UpsertTable:
         Batches are numbered from 0 without holes. Rows of `replacing` whose key is not among `rows`
         are withdrawn, which is possible only where the newest row wins.
         """
-        if self.has_batch(batch_id + 1) or (batch_id > 0 and not self.has_batch(batch_id - 1)):
+        stored = self._stored()
+        if batch_id - _last_of(stored) not in (0, 1):
             raise ValueError(f"batch {batch_id} does not continue {self.path}; was the checkpoint replaced?")
         if self._merge and replacing is not None:
             raise ValueError("rows cannot be withdrawn from a table with a merge function")
         changes = rows.select(*self.schema.names) if self._merge else self._marked(rows, batch_id, True)
         if replacing is not None and batch_id > 0:
             changes = self._newest(changes.union(self._marked(replacing, batch_id, False)))
-        write_once(changes, self._folder(batch_id, 1))
-        span = self._fold
+        span = 1
         while (batch_id + 1) % span == 0:
-            part = span // self._fold
-            parts = [self._folder(last, part) for last in range(batch_id, batch_id - span, -part)]
-            write_once(self._merged(parts), self._folder(batch_id, span))
+            if span > 1:
+                part = span // self._fold
+                changes = self._merged([self._folder(last, part) for last in range(batch_id, batch_id - span, -part)])
+            if (batch_id, span) not in stored:
+                write_once(changes, self._folder(batch_id, span))
+                self._own_folders.add((batch_id, span))
             span *= self._fold
+        self._release(stored, batch_id - self._retain)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -67,26 +76,36 @@ class UpsertTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it stood after batch `through`, by default the last one."""
-        last = self.last_batch() if through is None else through
-        folders = []
+        stored, folders = self._stored(), []
+        last = _last_of(stored) if through is None else through
         while last >= 0:
-            span = 1
-            while (last + 1) % (span * self._fold) == 0 and exists(self.spark, self._folder(last, span * self._fold)):
-                span *= self._fold
+            span = max((span for end, span in stored if end == last), default=None)
+            if span is None:
+                raise ValueError(f"{self.path} does not hold its state after batch {through}")
             folders.append(self._folder(last, span))
             last -= span
         return self._visible(folders)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch is stored."""
-        return exists(self.spark, self._folder(batch_id, 1))
+        """Whether a batch has been applied."""
+        return batch_id <= self.last_batch()
 
     def last_batch(self) -> int:
-        """The number of the last stored batch, or -1; found by search, as listing them all is slow."""
-        beyond = 1
-        while self.has_batch(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, key=lambda batch_id: not self.has_batch(batch_id)) - 1
+        """The number of the last batch applied, or -1."""
+        return _last_of(self._stored())
+
+    def _stored(self) -> set[tuple[int, int]]:
+        """The last batch and the number of batches of each folder."""
+        ranges = (map(int, name.split("-")[1:]) for name in names_in(self.spark, self.path))
+        return {(last, last - first + 1) for first, last in ranges}
+
+    def _release(self, stored: set[tuple[int, int]], oldest_state: int) -> None:
+        for last, span in list(self._own_folders):
+            wider = span * self._fold
+            folded_at = last // wider * wider + wider - 1
+            if folded_at <= oldest_state and (folded_at, wider) in stored:
+                remove_own(self.spark, self._folder(last, span))
+                self._own_folders.remove((last, span))
 
     def _folder(self, last: int, span: int) -> str:
         return f"{self.path}/batches-{last - span + 1}-{last}"
@@ -108,3 +127,7 @@ class UpsertTable:
             return no_rows(self.spark, self.schema)
         rows = self._merged(folders)
         return (rows if self._merge else rows.where("_live")).select(*self.schema.names)
+
+
+def _last_of(stored: set[tuple[int, int]]) -> int:
+    return max((last for last, _ in stored), default=-1)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
@@ -17,7 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then gets a temporary folder
+    that lasts as long as the process.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     if current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="changetide-"))
+        temporary = tempfile.TemporaryDirectory(prefix="changetide-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -55,8 +59,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished folder its final name, so that readers see all of it or none."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, apart from hidden ones; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has named and written in this run. It is for no other path."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, so that readers see all of it or none."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not publish {path}; is another job writing to it?")
@@ -68,17 +93,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a table whose true size Spark knows. It is for loops of self-joins.
-
-    A checkpoint inherits its plan's size estimate. Such a loop squares that in every iteration, until
-    multiplying the estimates takes longer than the job.
-    """
-    path = new_folder(df.sparkSession, "snapshot")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class Scratch:
     """Intermediate tables for the length of a `with` block, in a new folder that is removed afterwards.
 
@@ -95,7 +109,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._remove(self._folder)
+        remove_own(self._spark, self._folder)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute `df` once into a table and cut its lineage; survives lost executors."""
@@ -105,13 +119,13 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def together(self, tables: Sequence[DataFrame]) -> DataFrame:
+        """The rows of several stored tables with the same columns, as one scan."""
+        return self._spark.read.schema(tables[0].schema).parquet(*[self._paths[table] for table in tables])
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that `store` returned and that nothing reads any more."""
-        self._remove(self._paths.pop(table))
-
-    def _remove(self, own_path: str) -> None:
-        file_system, location = _locate(self._spark, own_path)
-        file_system.delete(location, True)
+        remove_own(self._spark, self._paths.pop(table))
 
 
 def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

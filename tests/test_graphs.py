@@ -10,7 +10,7 @@ import pytest
 from changetide.operators.chains import chain_ends
 from changetide.operators.graphs import connected_components, shortest_paths
 from changetide.operators.pagerank import page_rank
-from changetide.operators.similarity import similar_sets
+from changetide.operators.similarity import band_signatures, similar_sets
 from changetide.plans.activity import coediting_components, editor_influence
 from changetide.plans.pages import CATEGORY_MEMBERSHIP_SQL, category_ancestors
 from tests.support import bag, frame, run_sql, settings
@@ -94,12 +94,12 @@ def test_page_rank_reaches_the_fixed_point_despite_closed_circles_and_dead_ends(
     edges = {(random.randrange(60), random.randrange(80)) for _ in range(150)} | {(node, 0) for node in range(1, 40)}
     edges |= {(70, 71), (71, 70), (72, 73), (73, 74), (74, 72)}
     nodes = frame(spark, "node int", [(node,) for node in range(85)])
-    scores = page_rank(nodes, frame(spark, "source int, target int", edges))
+    scores = page_rank(nodes, frame(spark, "source int, target int", edges), links_per_shard=2)
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(range(85), edges), rel=1e-8)
 
 
-@pytest.mark.parametrize("threshold, common_above", [(0.5, 1), (0.5, 10), (0.3, 10), (0.8, 1000)])
-def test_the_similarity_join_finds_exactly_the_qualifying_pairs(spark, threshold, common_above):
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_the_similarity_join_finds_exactly_the_qualifying_pairs(spark, threshold):
     random, sets = Random(11), {}
     for owner in range(250):
         base = random.choice(list(sets.values())) if sets and random.random() < 0.4 else set()
@@ -111,7 +111,16 @@ def test_the_similarity_join_finds_exactly_the_qualifying_pairs(spark, threshold
     ]
     expected = [pair for pair in expected if pair[-1] >= threshold]
     members = frame(spark, "owner string, item string", [(owner, item) for owner in sets for item in sets[owner]])
-    assert expected and bag(similar_sets(members, threshold, 5, common_above)) == bag(expected)
+    assert expected and bag(similar_sets(members, threshold, 5)) == bag(expected)
+
+
+def test_signatures_do_not_multiply_with_the_pages_that_many_users_share(spark):
+    def signatures(pages):
+        members = spark.range(34 * pages).selectExpr("string(id % 34) AS owner", "string(id div 34) AS item")
+        assert similar_sets(members, 0.5, 5).where(f"shared = {pages} AND jaccard = 1").count() == 34 * 33 // 2
+        return band_signatures(members, 0.5, 5).count()
+
+    assert signatures(500) == signatures(1000) < 34 * 100
 
 
 def test_huge_sets_are_matched_at_the_very_threshold(spark):

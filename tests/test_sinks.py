@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from changetide.sinks import jdbc
 from changetide.sinks.results import JDBC_URL_SETTING, STORE_FOLDER_SETTING, append_table, keyed_table, session_store
 from changetide.sinks.tables import append_batch, read_batches, replace_partitions
 from changetide.sinks.upserts import UpsertTable
-from changetide.workspace import CHECKPOINT_SETTING, materialize, new_folder, shared_folder
+from changetide.workspace import CHECKPOINT_SETTING, Scratch, materialize, new_folder, shared_folder
 from tests.support import at, bag, frame, settings
 
 COLUMNS = "time timestamp, name string, count bigint"
@@ -82,11 +83,46 @@ def test_folded_batches_read_like_single_ones(spark, tmp_path):
         summed.upsert(rows, 0)
 
 
+def test_folded_batches_are_released_and_a_retry_still_works(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "count bigint", [], lambda df: merge_counts(df, []), fold=2, retain=1)
+    for batch_id in range(10):
+        for _ in range(2):
+            table.upsert(frame(spark, "count bigint", [(1,)]), batch_id)
+    assert [bag(table.read(through)) for through in (8, 9)] == [bag([(9,)]), bag([(10,)])]
+    assert {folder.name.removeprefix("batches-") for folder in tmp_path.iterdir()} == {"0-7", "8-8", "9-9", "8-9"}
+    with pytest.raises(ValueError, match="after batch 2"):
+        table.read(2)
+
+
+def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    for batch_id in range(4):
+        table = UpsertTable(spark, str(tmp_path), "count bigint", ["count"], fold=2, retain=1)
+        table.upsert(frame(spark, "count bigint", [(1,)]), batch_id)
+    assert len(list(tmp_path.iterdir())) == 7
+
+
+def test_scratch_tables_go_when_released_or_at_the_end(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.store(spark.range(3)) for _ in range(2)]
+        assert scratch.together(tables).count() == 6
+        folders = [Path(urlparse(table.inputFiles()[0]).path).parent for table in tables]
+        scratch.release(tables[0])
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].parent.exists()
+
+
+def test_upserting_into_a_table_made_by_appending_is_refused(spark, database):
+    rows = frame(spark, COLUMNS, [(at(0), "a", 1)])
+    append_table(spark, database, "things", COLUMNS).append(rows)
+    with pytest.raises(ValueError, match="made by appending"):
+        keyed_table(spark, database, "things", COLUMNS, KEYS).upsert(rows)
+
+
 def test_a_failed_batch_is_invisible_and_can_be_retried(spark, tmp_path):
     rows = spark.range(8, numPartitions=4)
     with pytest.raises(Exception, match="made up"):
         append_batch(rows.where("id < 7 OR raise_error('failure made up for the test') IS NULL"), str(tmp_path), 0)
-    assert read_batches(spark, str(tmp_path), rows.schema).count() == 0
+    assert read_batches(spark, str(tmp_path), rows.schema).count() == 0 and not list(tmp_path.iterdir())
     for _ in range(2):
         append_batch(rows, str(tmp_path), 0)
     assert bag(read_batches(spark, str(tmp_path), rows.schema)) == bag(rows)
