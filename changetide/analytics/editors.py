@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from changetide.functions.times import HOUR, MICROS, bucket_number, utc_date
 from changetide.operators.changes import content_changes, human_changes
-from changetide.operators.ordered import top_rows, with_neighbours
+from changetide.operators.joins import skew_join
+from changetide.operators.ordered import top_rows, with_neighbours, with_running
+from changetide.workspace import materialize
 
 
 def most_active(changes: DataFrame, count: int = 10) -> DataFrame:
@@ -30,18 +32,20 @@ def most_active(changes: DataFrame, count: int = 10) -> DataFrame:
 def cadence(changes: DataFrame) -> DataFrame:
     """The number, exact median and maximum of the pauses between each account's changes, in seconds.
 
-    The median is read off a histogram, which is small however busy the account is: its pauses add up to
-    the period covered, so a month leaves room for only some two million distinct ones, in microseconds.
+    The median is read off a histogram of the pauses, which is added up in bands of similar length so that
+    the busiest account's is spread over many tasks.
     """
     moments = changes.where("user IS NOT NULL").select("user", "arrival_ts").distinct()
-    user = Window.partitionBy("user")
-    lower, upper = (f"min(if(2 * so_far {beyond} gaps, gap, NULL))" for beyond in (">=", ">"))
-    return (
+    histogram = materialize(
         with_neighbours(moments, ["user"], ["arrival_ts"], bucket_number("arrival_ts", HOUR))
         .where("previous IS NOT NULL")
         .groupBy("user", F.expr("unix_micros(arrival_ts) - unix_micros(previous.arrival_ts) AS gap"))
         .count()
-        .withColumns({"so_far": F.sum("count").over(user.orderBy("gap")), "gaps": F.sum("count").over(user)})
+    )
+    running = with_running(histogram, ["user"], ["gap"], F.expr("floor(16 * log2(gap))"), so_far=(F.sum, "count"))
+    lower, upper = (f"min(if(2 * so_far {beyond} gaps, gap, NULL))" for beyond in (">=", ">"))
+    return (
+        skew_join(running, histogram.groupBy("user").agg(F.expr("sum(count) AS gaps")), ["user"])
         .groupBy("user", "gaps")
         .agg(F.expr(f"({lower} + {upper}) / {2 * MICROS} AS median_gap"), F.expr(f"max(gap) / {MICROS} AS longest_gap"))
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.functions.summaries import link_targets, renamed_from, renamed_to
 from changetide.operators.chains import chain_ends
 from changetide.operators.changes import content_changes
 from changetide.operators.joins import skew_join
-from changetide.operators.ordered import id_block, with_neighbours, with_running
+from changetide.operators.ordered import id_block, with_running
 from changetide.schemas import PAGE
 from changetide.workspace import materialize
 
@@ -24,19 +24,38 @@ def _page_revisions(changes: DataFrame, *columns: str) -> DataFrame:
 
 
 def version_history(changes: DataFrame) -> DataFrame:
-    """Each page's versions in order, with their validity periods and whether one was missed before."""
-    block = id_block("revision")
-    parents = materialize(
+    """Each page's versions in order, with their validity periods and whether one was missed before.
+
+    Versions are numbered and matched with their neighbours inside blocks of revisions. Only one row per
+    block goes through a window over the whole page, to tell the block what lies before and after it.
+    """
+    block = [*PAGE, "block"]
+    versions = (
         _page_revisions(changes, "revision.old AS parent", "timestamp")
-        .groupBy(*PAGE, "revision", "parent")
-        .agg(F.expr("min(timestamp) AS valid_from"))
+        .groupBy(*PAGE, "revision")
+        .agg(F.expr("min(timestamp) AS valid_from"), F.expr("collect_set(parent) AS parents"))
+        .withColumn("block", id_block("revision"))
+    )
+    in_page, in_block = Window.partitionBy(*PAGE).orderBy("block"), Window.partitionBy(*block).orderBy("revision")
+    summaries = ["count(*) AS versions", "max(revision) AS last", "min_by(valid_from, revision) AS opened"]
+    surroundings = (
+        versions.groupBy(*block)
+        .agg(*map(F.expr, summaries))
+        .select(
+            *block,
+            (F.sum("versions").over(in_page) - F.col("versions")).alias("earlier"),
+            F.lag("last").over(in_page).alias("before_block"),
+            F.lead(F.struct(F.col("opened").alias("valid_from"))).over(in_page).alias("after_block"),
+        )
     )
-    versions = parents.groupBy(*PAGE, "revision").agg(F.expr("min(valid_from) AS valid_from"), F.expr("1 AS one"))
-    numbered = with_running(versions, PAGE, ["revision"], block, version_no=(F.sum, "one"))
-    ordered = with_neighbours(numbered, PAGE, ["revision"], block, carry=["valid_from"])
+    in_order = {
+        "version_no": F.col("earlier") + F.row_number().over(in_block),
+        "previous": F.coalesce(F.lag("revision").over(in_block), "before_block"),
+        "next": F.coalesce(F.lead(F.struct("valid_from")).over(in_block), "after_block"),
+    }
     return (
-        ordered.withColumn("parent", F.col("previous.revision"))
-        .join(parents.selectExpr(*PAGE, "revision", "parent", "true AS named"), [*PAGE, "revision", "parent"], "left")
+        versions.join(surroundings, block)
+        .withColumns(in_order)
         .selectExpr(
             *PAGE,
             "revision",
@@ -44,7 +63,7 @@ def version_history(changes: DataFrame) -> DataFrame:
             "valid_from",
             "next.valid_from AS valid_to",
             "next IS NULL AS is_current",
-            "previous IS NOT NULL AND named IS NULL AS missed_before",
+            "previous IS NOT NULL AND NOT array_contains(parents, previous) AS missed_before",
         )
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.changes import read_fields
+from changetide.operators.joins import skew_join
 from changetide.schemas import TABLES
 from changetide.sinks.tables import insert_missing
+from changetide.workspace import Scratch
 
 _COLUMNS = TABLES["change_history"].names
 _CHANGE = f"struct({', '.join(_COLUMNS)})"
@@ -21,11 +23,15 @@ def merge_history(history: DataFrame, log: DataFrame, path: str, side_path: str)
     an event id go to `side_path` with their number of copies. Both tables only gain what they lack, so
     the job can be stopped at any point and run again, also with a newer log.
     """
-    _set_aside(history.where("meta.id IS NULL"), "history", side_path)
-    _add_events(history, "history", path)
-    unidentified = read_fields(log, "meta.id").where("readable AND meta.id IS NULL").select("arrival_ts", "value")
-    _set_aside(read_fields(unidentified), "log", side_path)
-    return _add_events(read_fields(log), "log", path)
+    with Scratch(history.sparkSession) as scratch:
+        logged = scratch.store(read_fields(log).where("readable").select(*_COLUMNS))
+        for source, changes in (("history", history), ("log", logged)):
+            _set_aside(changes.where("meta.id IS NULL"), source, side_path)
+            events = changes.where("meta.id IS NOT NULL").selectExpr("meta.id AS event_id", f"{_CHANGE} AS change")
+            repeated = scratch.store(events.groupBy("event_id").count().where("count > 1").drop("count"))
+            kept = _once_each(events, repeated).select("event_id", F.lit(source).alias("source"), "change.*")
+            merged = insert_missing(kept, path, ["event_id"])
+    return merged
 
 
 def _set_aside(changes: DataFrame, source: str, path: str) -> None:
@@ -35,11 +41,8 @@ def _set_aside(changes: DataFrame, source: str, path: str) -> None:
     insert_missing(keyed, path, ["digest", "source", "arrival_ts"])
 
 
-def _add_events(changes: DataFrame, source: str, path: str) -> DataFrame:
-    events = (
-        changes.where("meta.id IS NOT NULL")
-        .groupBy(F.expr("meta.id AS event_id"))
-        .agg(F.expr(f"min(struct({_PREFERENCE}, {_CHANGE} AS change)).change AS change"))
-        .select("event_id", F.lit(source).alias("source"), "change.*")
-    )
-    return insert_missing(events, path, ["event_id"])
+def _once_each(events: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each event's preferred `change`. Only the rows of `repeated` ids are compared."""
+    contested = skew_join(events, repeated, ["event_id"], "left_semi").select("event_id", "change.*")
+    preferred = contested.groupBy("event_id").agg(F.expr(f"min(struct({_PREFERENCE}, {_CHANGE} AS change)).change"))
+    return skew_join(events, repeated, ["event_id"], "left_anti").union(preferred)

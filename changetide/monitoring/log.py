@@ -25,25 +25,35 @@ def lag_by_consumer(saved_positions: DataFrame, log: DataFrame) -> DataFrame:
     blocks = records.groupBy(*_PARTITION, "block").agg(
         F.expr("count(*) AS records"), F.expr("min(timestamp) AS oldest"), F.expr("min(offset) AS lowest")
     )
-    positions = latest_positions(saved_positions)
-    partly_read = (
-        records.join(positions.withColumn("block", offset_block("next_offset")), [*_PARTITION, "block"])
+    positions = latest_positions(saved_positions).withColumn("block", offset_block("next_offset"))
+    reader = ["consumer", *_PARTITION]
+    own_block = (
+        records.join(positions, [*_PARTITION, "block"])
         .where("offset >= next_offset")
-        .groupBy("consumer", *_PARTITION, "block")
+        .groupBy(*reader)
         .agg(F.expr("count(*) AS records_left"), F.expr("min(timestamp) AS oldest_left"))
     )
-    consumers = saved_positions.agg(F.collect_set("consumer")).scalar()
+    # From the end of the log backwards, a position stands just before its own block.
+    beyond = Window.partitionBy(*_PARTITION).orderBy(F.desc("block"), F.col("consumer").isNull())
+    later_blocks = (
+        blocks.unionByName(positions, allowMissingColumns=True)
+        .withColumns({"records_later": F.sum("records").over(beyond), "oldest_later": F.min("oldest").over(beyond)})
+        .where("consumer IS NOT NULL")
+        .select(*reader, "next_offset", "records_later", "oldest_later")
+    )
     return (
-        blocks.withColumn("consumers", consumers)
+        blocks.groupBy(*_PARTITION)
+        .agg(F.expr("sum(records) AS records"), F.expr("min(oldest) AS oldest"), F.expr("min(lowest) AS lowest"))
+        .withColumn("consumers", saved_positions.agg(F.collect_set("consumer")).scalar())
         .withColumn("consumer", F.explode("consumers"))
-        .join(positions, ["consumer", *_PARTITION], "left")
-        .join(partly_read, ["consumer", *_PARTITION, "block"], "left")
-        .withColumn("untouched", F.coalesce(F.col("block") > offset_block("next_offset"), F.lit(True)))
-        .groupBy("consumer", *_PARTITION, "next_offset")
-        .agg(
-            F.expr("coalesce(sum(if(untouched, records, records_left)), 0) AS unread"),
-            F.expr("min(if(untouched, oldest, oldest_left)) AS oldest_unread"),
-            F.expr("greatest(min(lowest) - next_offset, 0) AS expired"),
+        .join(later_blocks, reader, "left")
+        .join(own_block, reader, "left")
+        .selectExpr(
+            *reader,
+            "next_offset",
+            "nvl2(next_offset, zeroifnull(records_left) + zeroifnull(records_later), records) AS unread",
+            "nvl2(next_offset, least(oldest_left, oldest_later), oldest) AS oldest_unread",
+            "greatest(lowest - next_offset, 0) AS expired",
         )
     )
 

@@ -1,21 +1,28 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changetide.analytics.pages import version_history
 from changetide.functions.times import instant
+from changetide.maintenance.history import merge_history
+from changetide.models import topics
+from changetide.operators import pagerank
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import sliding_counts
 from changetide.operators.graphs import shortest_paths
 from changetide.operators.joins import skew_join
 from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
+from changetide.operators.positions import unread_records
 from changetide.plans.catalog import PLANS
 from changetide.sources.tables import LOG_TASKS_SETTING, read_table
 from changetide.streaming.windows import TrendingPages
-from tests.support import record, settings, table_of
+from changetide.workspace import Scratch
+from tests.support import at, counting_reads, frame, record, settings, table_of
 
 
 @pytest.fixture
@@ -32,7 +39,7 @@ def test_counting_reads_two_columns_and_parses_a_clean_payload_once(spark, sampl
     plan = plan_of(sliding_counts(counted_changes(read_table(spark, sample_dir, "change_log")), "arrival_ts"))
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan
     second_parse, first_parse = re.findall(r"from_json\(.*", plan)
-    assert plan.count("from_json(") == 2 and "CASE WHEN isnotnull" in second_parse and "comment" not in first_parse
+    assert plan.count("from_json(") == 2 and "CASE WHEN (isnotnull" in second_parse and "comment" not in first_parse
     assert plan.index("Expand") < plan.index("partial_count")
 
 
@@ -99,3 +106,57 @@ def test_the_log_is_dealt_out_only_on_request(spark, test_data, plan_of, scale):
     assert "Exchange" not in plan_of(read_table(spark, str(test_data / scale), "change_log"))
     with settings(spark, {LOG_TASKS_SETTING: 5}):
         assert "RoundRobinPartitioning(5)" in plan_of(read_table(spark, str(test_data / scale), "change_log"))
+
+
+def test_a_tail_scan_can_skip_the_backlog(spark, sample_dir, plan_of):
+    positions = frame(spark, "topic string, partition int, next_offset bigint", [("t", 0, 700), ("t", 1, 900)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(unread_records(read_table(spark, sample_dir, "change_log"), positions))
+    assert "GreaterThanOrEqual(offset,700)" in plan
+
+
+def test_page_versions_take_few_exchanges_and_windows(spark, sample_dir, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(version_history(read_table(spark, sample_dir, "change_history")))
+    assert plan.count("Exchange ") <= 6 and plan.count("Window [") == 2 and "comment" not in plan
+
+
+def test_merging_history_reads_the_log_once(spark, tmp_path):
+    log, reads = counting_reads(table_of(spark, [record({"meta": {"id": event}}) for event in ("a", "a", None)]))
+    merged = merge_history(table_of(spark, [], "change_history"), log, f"{tmp_path}/merged", f"{tmp_path}/aside")
+    assert (merged.count(), reads.value) == (1, 3)
+
+
+def test_a_closure_writes_each_path_once(spark):
+    written, store = [], Scratch.store
+
+    def counting_store(scratch, df):
+        written.append((table := store(scratch, df)).count())
+        return table
+
+    with mock.patch.object(Scratch, "store", counting_store):
+        paths = shortest_paths(spark.range(8).selectExpr("id AS source", "(id + 1) % 8 AS target"))
+    assert sum(written) == paths.count() == 56
+
+
+def test_page_rank_moves_scores_and_leaves_the_links_in_place(spark):
+    plans, measure = [], pagerank.materialize_measuring
+
+    def noting_plan(df, **aggregates):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return measure(df, **aggregates)
+
+    nodes, edges = spark.range(3).toDF("node"), frame(spark, "source bigint, target bigint", [(0, 1), (0, 2)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with mock.patch.object(pagerank, "materialize_measuring", noting_plan):
+            pagerank.page_rank(nodes, edges)
+    assert len(re.findall(r"ShuffledHashJoin.*\n(?:.*Filter.*\n)?.*InMemoryTableScan", plans[0])) == 8
+
+
+def test_topic_tasks_grow_with_the_words(spark):
+    rows = [{"arrival_ts": at(0), "type": "edit", "wiki": str(wiki), "comment": "two words"} for wiki in range(99)]
+    with mock.patch.object(topics, "_WORDS_PER_TASK", 2), mock.patch.object(topics, "LDA") as lda:
+        lda().fit.side_effect = StopIteration
+        with pytest.raises(StopIteration):
+            topics.summary_topics(table_of(spark, rows, "change_history"))
+    assert lda().fit.call_args.args[0].rdd.getNumPartitions() >= 99
