@@ -28,12 +28,11 @@ from changetide.streaming import batches, consumers, entities, spikes, users, wi
 from changetide.streaming.evolving import EvolvingTable
 from changetide.streaming.feeder import run_feeder
 from changetide.streaming.live import LiveTable
-from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts, WallClockCounts
+from changetide.streaming.rolling_counts import COUNT_JOBS
 from changetide.streaming.system import JOBS, System
 
 Command = Callable[[SparkSession, Namespace], None]
 
-_COUNT_JOBS = {"append": AppendedCounts, "upsert": UpsertedCounts, "wall-clock": WallClockCounts}
 _LOG_TABLES = {
     "batch-counts": batches.BatchTypeCounts,
     "inferred-counts": batches.InferredBatchCounts,
@@ -80,7 +79,7 @@ _OPTIONS = {
     "--format": {"default": "parquet", "help": "table format; delta needs its connector"},
     "--store": {"help": "JDBC URL of the database for the result table, or a folder"},
     "--jdbc-properties": {"type": _settings_file, "default": {}, "help": "file of NAME=VALUE lines, for credentials"},
-    "--mode": {"choices": _COUNT_JOBS, "default": "append"},
+    "--mode": {"choices": COUNT_JOBS, "default": "append"},
     "--length": {"type": int, "default": WINDOW_SECONDS, "help": "window length in seconds"},
     "--slide": {"type": int, "default": SLIDE_SECONDS, "help": "seconds between windows"},
     "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS},
@@ -142,7 +141,7 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
 @_command("counts", "--log --store --checkpoint", f"--jdbc-properties --mode --length --slide {_FOLLOWING}")
 def _counts(spark: SparkSession, args: Namespace) -> None:
     """Write rolling counts of non-bot changes per type to the table types_count."""
-    job = _COUNT_JOBS[args.mode](spark, args.checkpoint, _store(args), SlidingWindows(args.length, args.slide))
+    job = COUNT_JOBS[args.mode](spark, args.checkpoint, _store(args), SlidingWindows(args.length, args.slide))
     log = _log(spark, args, args.checkpoint)
     if args.once:
         job.catch_up(log)
@@ -164,13 +163,14 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "system", "--captures --log --folder --store", "--jobs --jdbc-properties --capture-format --log-option --once"
+    "system",
+    "--captures --log --folder --store",
+    f"--jobs --jdbc-properties --capture-format --mode {_FOLLOWING}",
 )
 def _system(spark: SparkSession, args: Namespace) -> None:
-    """Run any or all of the feeder, the archive, the parsed feed and the rolling counts."""
-    options = dict(args.log_option)
-    system = System(spark, args.captures, args.log, args.folder, _store(args), args.capture_format, options)
-    system.run(args.jobs, args.once)
+    """Run any or all of the feeder, the archive, the parsed feed and the counts, which take --start and --mode."""
+    places = args.captures, args.log, args.folder, _store(args)
+    System(spark, *places, args.capture_format, dict(args.log_option), args.start, args.mode).run(args.jobs, args.once)
 
 
 @_command("curate", "--log --output --checkpoint", _FOLLOWING)

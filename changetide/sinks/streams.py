@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,9 +20,7 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 CONSOLE_ROWS = 20
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
-_changing_settings = threading.Lock()
 
 
 def every(seconds: int) -> Trigger:
@@ -30,23 +28,19 @@ def every(seconds: int) -> Trigger:
     return {"processingTime": f"{seconds} seconds"}
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a query started inside this block only a few state stores.
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` whose streams get only a few state stores. `spark` itself is not changed.
 
     Spark opens one per shuffle partition and commits each in every batch. Counts per time and type
     do not grow with the traffic, and would spend all their time on that in a large cluster.
     """
-    with _changing_settings:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-        spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
-        try:
-            yield
-        finally:
-            if usual is None:
-                spark.conf.unset(_SHUFFLE_PARTITIONS)
-            else:
-                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
+    return session
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: str = "append") -> DataStreamWriter:

@@ -4,38 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from changetide.operators.changes import counted_changes
-from changetide.operators.counts import batch_counts, running_messages, with_batch
+from changetide.operators.counts import batch_counts, merge_counts, running_messages, with_batch
 from changetide.operators.inference import loosely_counted_changes
-from changetide.sinks.streams import Trigger, small_state
 from changetide.streaming.live import LiveTable, StatefulTable
 
 
-class BatchTypeCounts(StatefulTable):
-    """Non-bot changes per batch and type, aggregated in Spark's state store.
-
-    By default no record is too late, and the state gains one row per batch and type. A `lateness`
-    such as "1 hour" lets Spark forget older batches and drop the records that still come for them.
-    """
+class BatchTypeCounts(LiveTable):
+    """Non-bot changes per batch and type. Partial counts add up, so no record is too late and no state is kept."""
 
     columns = "batch_start timestamp, type string, count bigint"
     keys = ("batch_start", "type")
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_batch(counted_changes(stream), "arrival_ts").selectExpr(*self.keys, "1L AS count")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return merge_counts(rows, self.keys)
+
+
+class TimelyBatchCounts(StatefulTable):
+    """The same counts without the records that come more than `lateness`, such as "1 hour", behind the newest.
+
+    Spark's state store holds the batches of that period. Open the stream in a `small_state_session`.
+    """
+
+    columns, keys = BatchTypeCounts.columns, BatchTypeCounts.keys
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: str) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = counted_changes(stream)
-        if self.lateness:
-            changes = changes.withWatermark("arrival_ts", self.lateness)
-        return batch_counts(changes, "arrival_ts")
-
-    def start(self, stream: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        with small_state(stream.sparkSession):
-            return super().start(stream, trigger)
+        return batch_counts(counted_changes(stream).withWatermark("arrival_ts", self.lateness), "arrival_ts")
 
 
 class InferredBatchCounts(LiveTable):

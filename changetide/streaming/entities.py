@@ -20,9 +20,9 @@ _POSITION_COLUMNS = "topic string, partition int, offset bigint"
 class DeduplicatedFeed(StatefulTable):
     """The first delivery of each event, however far apart its deliveries lie.
 
-    Spark's state store remembers every event id across restarts, with its delivery and the declared
-    `fields`. `dropDuplicates` would keep whichever delivery is read first; a minimum keeps the
-    earliest. A batch writes only new events, and corrections when an earlier delivery turns up late.
+    Spark's state store remembers every event id across restarts, with only the arrival and position of
+    its first delivery. `dropDuplicates` would keep whichever is read first; a minimum keeps the earliest.
+    A batch writes new events with the declared `fields`, and corrections when an earlier delivery turns up.
     """
 
     keys = ("event_id",)
@@ -34,17 +34,19 @@ class DeduplicatedFeed(StatefulTable):
         super().__init__(spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream, current_timestamp is the start of the micro-batch, and the same when it is retried.
-        delivery = F.struct("arrival_ts", *POSITION, F.current_timestamp().alias("read_at"), *self.fields)
-        return (
-            read_fields(stream, "meta.id", *self.fields)
-            .select(F.col("meta.id").alias("event_id"), delivery.alias("delivery"))
-            .where("event_id IS NOT NULL")
-            .groupBy("event_id")
-            .agg(F.expr("min(delivery) AS first"))
-            .where("first.read_at = current_timestamp()")
-            .select("event_id", "first.*")
-        )
+        deliveries = read_fields(stream, "meta.id").where("meta.id IS NOT NULL")
+        first = F.min(F.struct("arrival_ts", *POSITION)).alias("first")
+        remembered = deliveries.groupBy(F.expr("meta.id AS event_id")).agg(first).selectExpr("event_id", "first.*")
+        # The payloads go past the state store, to meet its verdicts in the same micro-batch.
+        records = read_fields(stream, "meta.id", *self.fields).where("meta.id IS NOT NULL")
+        records = records.selectExpr("meta.id AS event_id", "arrival_ts", *POSITION, "false AS recalled", *self.fields)
+        return records.unionByName(remembered.withColumn("recalled", F.lit(True)), allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A record wins only if it is itself the first delivery that the state store recalls.
+        first = F.min(F.struct("arrival_ts", *POSITION, "recalled", *self.fields)).alias("first")
+        firsts = batch.groupBy("event_id").agg(first).select("event_id", "first.*")
+        super().apply(firsts.where("NOT recalled"), batch_id)
 
 
 class PageState(LiveTable):

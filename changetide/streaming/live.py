@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changetide.functions.times import instant
+from changetide.functions.times import bucket_number, instant
 from changetide.operators.counts import SlidingWindows, TimeSpan, time_span
+from changetide.operators.joins import skew_join
 from changetide.sinks.streams import AVAILABLE_NOW, Trigger, wait_for, write_each_batch
 from changetide.sinks.upserts import Merge, UpsertTable
 
@@ -118,11 +119,23 @@ class WindowedTable(SummarizedTable):
         """The result rows of all windows that cover these panes."""
 
     def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
-        reach = instant(last, self.windows.length)
-        self.table.upsert(self.totals_between(self.summary.read(batch_id), instant(first), reach), batch_id)
+        panes, period = self.summary.read(batch_id), (instant(first), instant(last, self.windows.length))
+        if batch_id == 0:
+            self.table.upsert(self.totals_between(panes, *period), batch_id)
+            return
+        changed = self.summary.changes(batch_id).select("pane").distinct()
+        totals = self.totals_between(near(panes, changed, [], "pane", self.windows.length), *period)
+        self.table.upsert(totals.join(self.windows.spread(changed), "window_end", "left_semi"), batch_id)
 
     def totals_between(self, panes: DataFrame, after: Column, through: Column) -> DataFrame:
         """The result rows of the windows that end in a period, reading only the panes they cover."""
         earliest = after - F.expr(f"INTERVAL {self.windows.length} SECONDS")
         covered = panes.where((F.col("pane") > earliest) & (F.col("pane") < through))
         return self.totals(covered).where((F.col("window_end") > after) & (F.col("window_end") <= through))
+
+
+def near(rows: DataFrame, changes: DataFrame, keys: list[str], time_col: str, seconds: int) -> DataFrame:
+    """The `rows` within `seconds` of one of the `changes` with the same `keys`, and some up to twice as far."""
+    period = bucket_number(time_col, seconds)
+    touched = changes.select(*keys, F.explode(F.sequence(period - 1, period + 1)).alias("_period")).distinct()
+    return skew_join(rows.withColumn("_period", period), touched, [*keys, "_period"], "left_semi").select(*rows.columns)

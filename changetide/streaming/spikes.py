@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changetide.functions.times import MINUTE, floor_time, instant
 from changetide.operators.changes import read_fields
 from changetide.operators.ordered import with_trailing_sum
-from changetide.streaming.live import SummarizedTable
+from changetide.streaming.live import SummarizedTable, near
 
 
 class RateSpikes(SummarizedTable):
@@ -35,12 +35,23 @@ class RateSpikes(SummarizedTable):
         baseline, minute = self.baseline_minutes * MINUTE, F.col("minute_start")
         earliest_before, _ = self.span_through(batch_id - 1)
         has_baseline = minute >= F.least(instant(earliest_before, baseline), instant(first, baseline))
-        affected = minute > instant(first, -MINUTE)
         recent = self.summary.read(batch_id).where(minute > instant(first, -MINUTE - baseline)).dropna()
+        # A change affects its wiki's minute and those whose baseline holds it. One that is earlier than all
+        # before it also gives further minutes, of any wiki, a whole baseline.
+        following = f"sequence(minute_start, minute_start + INTERVAL {baseline} SECONDS, INTERVAL 1 MINUTE)"
+        affected = (
+            recent.where(has_baseline & (minute < instant(earliest_before, baseline)))
+            .select(*self.keys)
+            .union(self.summary.changes(batch_id).selectExpr("wiki", f"explode({following})"))
+            .distinct()
+        )
+        needed = near(recent, affected, ["wiki"], "minute_start", baseline)
         spikes = (
-            with_trailing_sum(recent, ["wiki"], "minute_start", "changes", baseline + MINUTE, "with_previous")
+            with_trailing_sum(needed, ["wiki"], "minute_start", "changes", baseline + MINUTE, "with_previous")
             .withColumn("previous", F.expr("with_previous - changes"))
-            .where(affected & has_baseline)
+            .where(has_baseline)
             .where(f"changes >= {self.min_changes} AND changes * {self.baseline_minutes} > previous * {self.factor}")
         )
-        self.table.upsert(spikes, batch_id, replacing=self.table.read(batch_id - 1).where(affected))
+        flagged = self.table.read(batch_id - 1).where(minute > instant(first, -MINUTE))
+        spikes, flagged = (rows.join(affected, list(self.keys), "left_semi") for rows in (spikes, flagged))
+        self.table.upsert(spikes, batch_id, replacing=flagged)

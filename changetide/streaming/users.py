@@ -9,8 +9,9 @@ from changetide.analytics.bursts import spaced_out
 from changetide.functions.times import MICROS, MINUTE, bucket_number, instant
 from changetide.operators.changes import human_changes, read_fields
 from changetide.operators.counts import SlidingWindows, time_span
+from changetide.operators.joins import skew_join
 from changetide.operators.ordered import with_trailing_sum
-from changetide.streaming.live import LiveTable, SummarizedTable
+from changetide.streaming.live import LiveTable, SummarizedTable, near
 from changetide.workspace import cached
 
 
@@ -87,7 +88,7 @@ class UserPeakRates(SummarizedTable):
         length, slide = self.windows.length, self.windows.slide
         added = self.summary.changes(batch_id)
         in_reach = F.col("pane").between(instant(first, -length), instant(last, length))
-        nearby = self.summary.read(batch_id - 1).where(in_reach)
+        nearby = near(self.summary.read(batch_id - 1).where(in_reach), added, ["user"], "pane", length)
         panes = added.selectExpr("*", "changes AS added").union(nearby.selectExpr("*", "0L"))
         offers = with_trailing_sum(panes, ["user"], "pane", "changes", length, "peak").selectExpr(
             "user",
@@ -107,8 +108,8 @@ class UserPeakRates(SummarizedTable):
 class EditBurstAlerts(SummarizedTable):
     """Alerts for accounts without the bot flag that edit at machine speed, with a pause between alerts.
 
-    A batch is judged from its earliest edit on, given each user's stored edits of the minute before
-    and their last alert. A late edit can move an alert forward; the alerts after it then move too.
+    Each user in a batch is judged from their earliest edit in it on, given their stored edits of the
+    minute before and their last alert. A late edit can move an alert forward; later alerts then move too.
     """
 
     columns = "user string, alert_at timestamp, edits bigint"
@@ -125,13 +126,19 @@ class EditBurstAlerts(SummarizedTable):
         return summaries.groupBy("user", "at").agg(F.expr("sum(arrived) AS arrived"))
 
     def refresh(self, batch_id: int, first: int | None, last: int | None) -> None:
-        recent = self.summary.read(batch_id).where(F.col("at") > instant(first, -self.burst_seconds))
-        undecided = F.col("alert_at") >= instant(first)
+        touched = self.summary.changes(batch_id).groupBy("user").agg(F.expr("min(at) AS since"))
+
+        def of_touched_users(rows: DataFrame, time_col: str, seconds_before: int) -> DataFrame:
+            rows = skew_join(rows.where(F.col(time_col) > instant(first, -seconds_before)), touched, ["user"])
+            return rows.where(f"{time_col} > since - INTERVAL {seconds_before} SECONDS")
+
+        recent = of_touched_users(self.summary.read(batch_id), "at", self.burst_seconds)
+        undecided = F.expr("alert_at >= since")
         bursts = (
             with_trailing_sum(recent, ["user"], "at", "arrived", self.burst_seconds, "edits")
-            .selectExpr("user", "at AS alert_at", "edits")
+            .selectExpr("user", "at AS alert_at", "edits", "since")
             .where(undecided & (F.col("edits") >= self.min_edits))
         )
-        alerts = self.table.read(batch_id - 1).where(F.col("alert_at") > instant(first, -self.pause_seconds))
+        alerts = of_touched_users(self.table.read(batch_id - 1), "alert_at", self.pause_seconds)
         fired = spaced_out(bursts.union(alerts.where(~undecided)), ["user"], "alert_at", self.pause_seconds)
         self.table.upsert(fired.where(undecided), batch_id, replacing=alerts.where(undecided))

@@ -9,17 +9,17 @@ from changetide.plans.catalog import equivalent_sql
 from changetide.plans.live import rolling_distinct_editors
 from changetide.schemas import TABLES
 from changetide.sinks.results import session_store
-from changetide.sinks.streams import AVAILABLE_NOW, wait_for
+from changetide.sinks.streams import AVAILABLE_NOW, small_state_session, wait_for
 from changetide.sources.log import read_log
 from changetide.sources.tables import read_table, stream_parquet
-from changetide.streaming.batches import BatchTypeCounts, InferredBatchCounts, IngestProgress
+from changetide.streaming.batches import BatchTypeCounts, InferredBatchCounts, IngestProgress, TimelyBatchCounts
 from changetide.streaming.entities import DeduplicatedFeed, NewPageFollowups, PageState
 from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts
 from changetide.streaming.spikes import RateSpikes
 from changetide.streaming.users import EditBurstAlerts, EditorSessions, UserPeakRates
 from changetide.streaming.windows import DistinctEditors, EventTimeCounts, SiteBotShare, TrendingPages
 from tests import awkward
-from tests.support import START, assert_matches_sql, at, bag, deliver, numbered, record
+from tests.support import START, assert_matches_sql, at, bag, deliver, numbered, record, table_of
 
 JOBS = {
     "rolling_type_counts": [AppendedCounts, UpsertedCounts],
@@ -103,6 +103,8 @@ def test_a_repeated_event_is_not_delivered_again_after_a_restart(spark, tmp_path
         feed.catch_up(read_log(spark, deliver(tmp_path / "log", records)))
     delivered = feed.table.changes(1).select("event_id", "arrival_ts", "user")
     assert bag(delivered) == bag([("b", at(5), "Ana"), ("c", at(20), "Ana")])
+    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint")).collect()
+    assert len(state) == 3 and "Ana" not in str(state)
 
 
 def test_implausible_event_times_go_to_the_late_table(spark, tmp_path):
@@ -119,7 +121,45 @@ def test_implausible_event_times_go_to_the_late_table(spark, tmp_path):
 def test_a_lateness_bound_drops_records_for_forgotten_batches(spark, tmp_path):
     for seconds in ([0, 1000], [1, 990]):
         log = deliver(tmp_path / "log", [record({"bot": False, "type": "edit"}, moment) for moment in seconds])
-        counts = BatchTypeCounts(spark, str(tmp_path / "job"), lateness="1 minute").catch_up(read_log(spark, log))
+        session = small_state_session(spark)
+        counts = TimelyBatchCounts(session, str(tmp_path / "job"), "1 minute").catch_up(read_log(session, log))
     assert bag(counts) == bag([(at(moment), "edit", 1) for moment in (0, 990, 1000)])
     assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def edits(seconds, user="Ana", wiki="aa"):
+    change = {"bot": False, "type": "edit", "wiki": wiki, "title": "A", "user": user}
+    return [record(change | {"timestamp": int(at(moment).timestamp())}, moment) for moment in seconds]
+
+
+def rewritten(job, *batches, table="change_log"):
+    """The result rows that the last of `batches` writes."""
+    for batch_id, rows in enumerate(batches):
+        job.apply(job.prepare(table_of(job.spark, rows, table)), batch_id)
+    return job.table.changes(len(batches) - 1)
+
+
+@pytest.mark.parametrize("job_class", [TrendingPages, EventTimeCounts, DistinctEditors])
+def test_two_records_five_hours_apart_rewrite_only_their_own_windows(spark, tmp_path, job_class):
+    rows = rewritten(job_class(spark, str(tmp_path)), edits(range(0, 20_000, 100)), edits([1000, 19_000]))
+    assert rows.select("window_end").distinct().count() == 60
+
+
+def test_a_late_edit_rewrites_only_its_users_alerts(spark, tmp_path):
+    earlier = edits(range(100, 112)) + edits(range(100, 112), "Bo")
+    rows = rewritten(EditBurstAlerts(spark, str(tmp_path)), earlier, edits([99]))
+    assert bag(rows) == bag([("Ana", at(108), 10)])
+
+
+def test_a_late_change_rewrites_only_its_users_peak(spark, tmp_path):
+    earlier = [{"arrival_ts": at(moment), "user": user} for moment in range(0, 9000, 100) for user in ("Ana", "Bo")]
+    later = [{"arrival_ts": at(moment), "user": "Ana"} for moment in (50, 8000)]
+    rows = rewritten(UserPeakRates(spark, str(tmp_path)), earlier, later, table="change_history")
+    assert bag(rows.select("user", "peak")) == bag([("Ana", 4)])
+
+
+def test_a_late_change_rewrites_only_the_spikes_that_rest_on_it(spark, tmp_path):
+    bursts = [0, *[4000] * 9, *[9000] * 9]
+    rows = rewritten(RateSpikes(spark, str(tmp_path)), edits(bursts) + edits(bursts, wiki="bb"), edits([3000, 20_000]))
+    assert bag(rows) == bag([("aa", at(3960), 9, 1)])

@@ -19,7 +19,7 @@ from changetide.operators.counts import (
 from changetide.plans.counts import BATCH_TYPE_COUNTS_SQL, rolling_counts_wall_clock
 from changetide.sinks.streams import AVAILABLE_NOW, wait_for, write_archive
 from changetide.sources.log import read_log
-from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts, WallClockCounts
+from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts, WallClockCounts, WatermarkedCounts
 from tests.support import START, at, bag, deliver, frame, record, rows_of, run_sql, table_of
 
 EDIT = {"bot": False, "type": "edit"}
@@ -91,12 +91,46 @@ def test_a_window_is_appended_when_it_closes_and_again_only_if_corrected(spark,
     assert job.table.read().select("load_dttm").distinct().count() == 4
 
 
+def test_a_further_run_appends_only_the_totals_that_changed(spark, tmp_path, store):
+    def stored_after(*seconds):
+        if seconds:
+            deliver(tmp_path / "log", [record(EDIT, moment) for moment in seconds])
+        job = AppendedCounts(spark, str(tmp_path / "job"), store, HALF_MINUTE)
+        job.catch_up(read_log(spark, str(tmp_path / "log")))
+        return by_end(job.table.read())
+
+    first = [(end, 1) for end in (10, 20, 30, 110, 120, 130)]
+    assert stored_after(0, 100) == stored_after() == first
+    corrected = sorted([*first, (90, 1), (100, 1), (110, 2)])
+    assert stored_after(85) == corrected
+    assert stored_after(125) == sorted([*corrected, (130, 2), (140, 1), (150, 1)])
+
+
+def test_a_batch_without_the_bot_flag_is_reported_and_the_job_goes_on(spark, tmp_path, caplog):
+    job, warnings = AppendedCounts(spark, str(tmp_path / "job"), str(tmp_path / "store"), HALF_MINUTE), []
+    for seconds, payload in ((0, {"Bot": False, "type": "edit"}), (100, EDIT)):
+        caplog.clear()
+        counts = job.catch_up(read_log(spark, deliver(tmp_path / "log", [record(payload, seconds)] * 2)))
+        warnings.append(caplog.text)
+    assert "2 records; their fields: Bot, type" in warnings[0] and not warnings[1]
+    assert by_end(counts) == [(110, 2), (120, 2), (130, 2)]
+
+
+def test_a_watermarked_run_writes_its_last_windows_and_reports_what_it_dropped(spark, tmp_path, caplog):
+    job = WatermarkedCounts(spark, str(tmp_path / "job"), delay="10 seconds")
+    for seconds in ([0, 1000], [5, 6, 1010]):
+        log = deliver(tmp_path / "log", [record(EDIT, moment) for moment in seconds])
+        job.run(read_log(spark, log), AVAILABLE_NOW)
+    assert sum(count for _, count in by_end(job.finish(read_log(spark, log)))) == 30 * 3
+    assert job.dropped_records(spark.read.parquet(log)) == 2 and "behind the watermark" in caplog.text
+
+
 def test_the_wall_clock_keeps_reporting_through_silence_until_records_age_out(spark, tmp_path, database):
     ticks = iter(START.timestamp() + seconds for seconds in (3, 10.2, 45, 50))
     job = WallClockCounts(spark, str(tmp_path), database, HALF_MINUTE, clock=lambda: next(ticks))
     written = []
     for batch_id, fetched in enumerate([[("edit", 1)] * 2, [("edit", 1), (None, 1)], [], []]):
-        job.apply(frame(spark, "type string, count bigint", fetched), batch_id)
+        job.apply(frame(spark, "type string, count bigint, fields string", fetched), batch_id)
         written.append(by_end(job.table.read()))
     everything = [(0, 2), (10, 3), (20, 3), (30, 1)]
     assert written == [everything[:1], everything[:2], everything, everything]
@@ -106,7 +140,7 @@ def test_a_live_wall_clock_run_repeats_the_totals_in_the_silence(spark, sample_d
     totals = run_sql(sample_dir, f"SELECT type, sum(count)::BIGINT FROM ({BATCH_TYPE_COUNTS_SQL}) GROUP BY type")
     counts = rolling_counts_wall_clock(spark, sample_dir)
     windows = counts.select("window_end").distinct().count()
-    assert windows >= 2
+    assert windows == 30
     assert bag(counts.select("type", "count")) == dict.fromkeys(bag(totals), windows)
 
 
