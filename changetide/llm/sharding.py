@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import unused_name
-from changetide.workspace import materialize
+from changetide.workspace import Scratch, materialize
 
 
 def stored_size(text: Column | str = "text") -> Column:
@@ -36,7 +36,9 @@ def assign_shards(
     # The last sort column lets Spark cut through a long run of ties.
     key = F.struct(*order, "size", F.monotonically_increasing_id().alias(unused_name()))
     rows = sized.select(key.alias("key"), "size", F.struct(*_other_columns(sized, "shard", "slot")).alias("row"))
-    ranges = materialize(rows.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
+    with Scratch(docs.sparkSession) as scratch:
+        # Stored first, so that a task which is run again gives tied rows the same keys as before.
+        ranges = materialize(scratch.store(rows).repartitionByRange("key").withColumn("range", F.spark_partition_id()))
     in_range = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         ranges.withColumns({"through": F.sum("size").over(in_range), "number": F.count("*").over(in_range)})
