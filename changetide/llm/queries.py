@@ -62,7 +62,8 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", in_fold(7, 2).alias("held_out"), "text")
     model = train_class_model(docs.where("NOT held_out"))
     scored = score_documents(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts, scores = ["n_tokens", "n_known", "train_tokens"], ["base_score", "score", "perplexity"]
+    return scored.select("doc_id", "held_out", *counts, *scores)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
