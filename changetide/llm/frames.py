@@ -17,8 +17,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def word_hashes(text: Column | str) -> Column:
-    """A 64-bit hash for each run of letters and digits, in lower case."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """A 64-bit hash for each run of letters, accents, digits and underscores, in lower case."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{javaUnicodeIdentifierPart}+"), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
 
 

@@ -10,7 +10,7 @@ with their distance. Candidates are confirmed by their edit similarity in words.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +22,24 @@ from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
 from changetide.workspace import Scratch, materialize
 
 _BLOCKS = 4
+# The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
+_FENCES = (-(2**62), 0, 2**62)
 
 
-def simhash_blocks(hashes: Column, block_bits: int = 16) -> Column:
-    """The four SimHash blocks of an array of word hashes. A word's two top bits choose its block."""
+def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
+    """Add the four SimHash `blocks` of each row's `words`, an array of hashes. A hash's size chooses its block."""
     if block_bits not in range(8, 49, 8):
         raise ValueError("block_bits must be a multiple of 8, up to 48")
 
-    def voters(distinct: Column, block: int) -> Column:
-        return F.filter(distinct, lambda word: F.shiftrightunsigned(word, 62) == block)
-
     def decide(votes: Column) -> Column:
         few, many = (_majorities(votes, block_bits // 8, lane) for lane in (8, 32))
         return F.when(F.size(votes) < 128, few).otherwise(many)
 
-    by_block = let(F.array_distinct(hashes), lambda distinct: F.array(*[voters(distinct, b) for b in range(_BLOCKS)]))
-    return F.transform(by_block, decide)
+    # Sorting runs as generated code, which makes it several times cheaper than a filter for each block.
+    fenced = lines.withColumn("fenced", F.sort_array(F.array_union("words", F.lit(list(_FENCES)))))
+    cuts = [F.lit(0), *[F.array_position("fenced", fence).cast("int") for fence in _FENCES], F.size("fenced") + 1]
+    voters = [F.slice("fenced", cut + 1, following - cut - 1) for cut, following in pairwise(cuts)]
+    return fenced.withColumn("blocks", F.transform(F.array(*voters), decide)).drop("fenced")
 
 
 def _majorities(votes: Column, bits_per_byte: int, lane: int) -> Column:
@@ -94,12 +96,8 @@ def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: in
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc", "number").alias("place"), "line")
-    hashed = lines.select("place", word_hashes("line").alias("words")).select(
-        "place",
-        F.xxhash64("words").alias("id"),
-        F.size("words").alias("size"),
-        simhash_blocks(F.col("words"), block_bits).alias("blocks"),
-    )
+    hashed = with_simhash(lines.select("place", word_hashes("line").alias("words")), block_bits)
+    hashed = hashed.selectExpr("place", "xxhash64(words) AS id", "size(words) AS size", "blocks")
     with Scratch(docs.sparkSession) as scratch:
         occurrences = scratch.store(hashed).where("size > 0")
         summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size", "first(blocks) AS blocks"]
@@ -116,5 +114,5 @@ def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: in
         grouped = lookup_join(distinct, similar_groups(members, load, likeness, scratch), ["id"], "left")
         repeated = grouped.where("uses > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))
         firsts = skew_join(repeated, repeated.groupBy("group").agg(F.min("place").alias("first")), ["group"])
-        later = lookup_join(occurrences, scratch.store(firsts.select("id", "first")), ["id"]).where("place <> first")
-        return materialize(later.select("place.*"))
+        firsts = scratch.store(firsts.where("uses > 1 OR place <> first").select("id", "first"))
+        return materialize(lookup_join(occurrences, firsts, ["id"]).where("place <> first").select("place.*"))

@@ -7,11 +7,13 @@ hold several groups.
 1. Each item meets one leader, the lowest id of all its buckets. That settles most groups of copies.
 2. Each item meets the leaders of its other buckets.
 3. What is left meets across groups. Crowded buckets are first split by an exact prefix filter, so that
-   many items which only share a passage do not meet at all.
+   many items which only share a passage do not meet at all. If that leaves many pairs, the items meet
+   newly drawn leaders of their own size for as long as this halves the number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,18 +51,25 @@ def similar_groups(
         return groups
     items = scratch.store(load(ids).withColumn("size", F.size("tokens")))
     members = members.withColumn("group", F.col("id"))
+
+    def merged_by(pairs: DataFrame) -> DataFrame:
+        return merge_groups(groups, _links(pairs, groups, items, likeness, screen), scratch)
+
     for propose in (_first_leaders, _all_leaders):
-        groups = merge_groups(groups, _links(propose(members), groups, items, likeness, screen), scratch)
+        groups = merged_by(propose(members))
         members = scratch.store(_unsettled(members, groups))
         if members.isEmpty():
             return groups
-    crowded = members.where(f"members > {CROWDED}").select("id", "group").distinct()
+    crowded = members.where(f"members > {CROWDED}").select("id", "group")
     pairs = _across_groups(members.where(f"members <= {CROWDED} AND id <> leader").select("bucket", "id", "group"))
     if not crowded.isEmpty():
-        prefixes = scratch.store(_rare_prefixes(items.join(crowded, "id"), likeness))
+        prefixes, before = scratch.store(_rare_prefixes(items.join(crowded.distinct(), "id"), likeness)), math.inf
+        while 0 < (excess := _excess_pairs(prefixes)) <= before / 2:
+            groups, before = merged_by(_drawn_leaders(prefixes, seed=excess)), excess
+            prefixes = scratch.store(_unsettled(prefixes, groups))
         enough = likeness.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
         pairs = pairs.union(_across_groups(prefixes, enough))
-    return merge_groups(groups, _links(pairs.distinct(), groups, items, likeness, screen), scratch)
+    return merged_by(pairs.distinct())
 
 
 def _first_leaders(members: DataFrame) -> DataFrame:
@@ -71,6 +80,21 @@ def _all_leaders(members: DataFrame) -> DataFrame:
     return members.where("id <> leader").selectExpr("id", "leader AS other_id").distinct()
 
 
+def _drawn_leaders(members: DataFrame, seed: float) -> DataFrame:
+    """Pairs with a random leader in each of two overlapping bands of size, so that chains of growing items join."""
+    step = "floor(log(1.1, size))"
+    banded = members.selectExpr("id", "bucket", f"explode(array({step}, {step} + 1)) AS band")
+    leaders = banded.groupBy("bucket", "band").agg(F.min_by("id", F.xxhash64("id", F.lit(seed))).alias("leader"))
+    return _all_leaders(skew_join(banded, leaders, ["bucket", "band"]))
+
+
+def _excess_pairs(members: DataFrame) -> float:
+    """By how many the pairs across groups exceed those that buckets without a crowd could have."""
+    sizes = members.groupBy("bucket", "group").agg(F.expr("double(count(*)) AS n"))
+    excess = sizes.groupBy("bucket").agg(F.expr(f"(sum(n) * sum(n) - sum(n * n)) / 2 - {CROWDED} * sum(n) AS pairs"))
+    return excess.agg(F.sum("pairs")).first()[0] or 0
+
+
 def _across_groups(members: DataFrame, condition: Column | str = "true") -> DataFrame:
     others = _other(members).withColumnRenamed("other_bucket", "bucket")
     return skew_join(members, others, ["bucket"]).where("group < other_group").where(condition).select("id", "other_id")
@@ -89,13 +113,11 @@ def _rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
     Tokens that only one group has come first, then the others from rare to frequent. If a token is the
     first that two items share, their overlap is at most its `reach`: the item's tokens from there on.
     """
-    tokens = items.selectExpr(
-        "id", "group", "size", "size - size(array_distinct(tokens)) AS repeats", "array_distinct(tokens) AS tokens"
-    ).selectExpr("id", "group", "size", "repeats", "explode(tokens) AS bucket")
+    tokens = items.selectExpr("id", "group", "size", "explode(tokens) AS bucket")
     uses = tokens.groupBy("bucket").agg(F.expr("count(*) AS uses"), F.expr("min(group) <> max(group) AS shared"))
-    from_the_end = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket"))
-    ranked = skew_join(tokens, uses.where("shared"), ["bucket"]).withColumn("reach", from_the_end + F.col("repeats"))
-    return ranked.where(likeness.reaches(F.col("reach"), F.col("size"))).select("bucket", "id", "group", "size", "reach")
+    reach = F.count("*").over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket")).alias("reach")
+    ranked = skew_join(tokens, uses.where("shared"), ["bucket"]).select("bucket", "id", "group", "size", reach)
+    return ranked.where(likeness.reaches(F.col("reach"), F.col("size"))).distinct()
 
 
 def _links(

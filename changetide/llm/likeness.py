@@ -21,6 +21,10 @@ class Threshold:
         """Whether `part` is at least the threshold's share of `total`."""
         return part.cast("long") * self.whole >= total.cast("long") * self.parts
 
+    def slack(self, total: Column) -> Column:
+        """The most that may be missing of `total`."""
+        return F.call_function("div", total.cast("long") * (self.whole - self.parts), F.lit(self.whole)).cast("int")
+
 
 class Likeness(Threshold, ABC):
     """A similarity with its threshold."""
@@ -52,8 +56,9 @@ class EditSimilarity(Likeness):
         return self.reaches(overlap, F.greatest(size, other_size))
 
     def confirms(self, tokens: Column, other: Column) -> Column:
-        longer = F.greatest(F.size(tokens), F.size(other))
-        return self.reaches(longer - F.levenshtein(_spelled(tokens), _spelled(other)), longer)
+        edits = self.slack(F.greatest(F.size(tokens), F.size(other)))
+        within = F.call_function("levenshtein", _spelled(tokens), _spelled(other), edits) >= 0
+        return F.when(F.size(F.array_except(tokens, other)) <= edits, within).otherwise(False)
 
 
 def _spelled(tokens: Column) -> Column:
