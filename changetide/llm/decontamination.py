@@ -85,10 +85,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: Thresho
 
 def _sketch_items(benchmark: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """Each item's `wanted` shingles, its size partition's `sketch` of them, and the hits `needed` in that."""
-
-    def may_miss(size: str) -> str:
-        return f"({size} * {threshold.whole - threshold.parts} DIV {threshold.whole})"
-
     shingles = from_texts(lambda texts: lists_of(*_shingles(texts, width)), "array<long>")
     items = benchmark.select("item_id", "text").distinct()
     return (
@@ -96,8 +92,8 @@ def _sketch_items(benchmark: DataFrame, width: int, threshold: Threshold) -> Dat
         .selectExpr("*", "bigint(size(wanted)) AS size")
         .where("size > 0")
         .selectExpr("*", "shiftleft(1L, length(bin(size - 1))) AS partition_bound")
-        .selectExpr("*", f"slice(wanted, 1, int({may_miss('partition_bound')}) + {_SURE_HITS}) AS sketch")
-        .selectExpr("*", f"size(sketch) - {may_miss('size')} AS needed")
+        .withColumn("sketch", F.slice("wanted", 1, threshold.slack(F.col("partition_bound")) + _SURE_HITS))
+        .withColumn("needed", F.size("sketch") - threshold.slack(F.col("size")))
     )
 
 

@@ -115,8 +115,8 @@ def matching_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = S
     signed = docs.select("doc_id", spots.signatures("text").alias("tokens"))
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.store(signed.selectExpr("*", "xxhash64(tokens) AS id", "bigint(size(tokens)) AS size"))
-        prefix = f"slice(tokens, 1, int(size * {likeness.whole - likeness.parts} DIV {likeness.whole}) + 1) AS prefix"
-        indexed = signed.select("id", length_partition(F.col("tokens"), threshold).alias("own"), F.expr(prefix))
+        prefix = F.slice("tokens", 1, likeness.slack(F.col("size")) + 1).alias("prefix")
+        indexed = signed.select("id", length_partition(F.col("tokens"), threshold).alias("own"), prefix)
         members = (
             indexed.dropDuplicates(["id"])
             .selectExpr("id", "own", "explode(prefix) AS signature")
@@ -129,4 +129,5 @@ def matching_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = S
         grouped = skew_join(signed, similar_groups(members, load, likeness, scratch), ["id"], "left")
         grouped = grouped.selectExpr("doc_id", "size", "coalesce(group, id) AS group")
         named = skew_join(grouped, grouped.groupBy("group").agg(F.min("doc_id").alias("lowest")), ["group"])
-        return materialize(named.selectExpr("doc_id", "size AS n_signatures", "if(size > 0, lowest, doc_id) AS group_id"))
+        named = named.selectExpr("doc_id", "size AS n_signatures", "if(size > 0, lowest, doc_id) AS group_id")
+        return materialize(named)
