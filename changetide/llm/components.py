@@ -12,22 +12,23 @@ from changetide.workspace import Scratch
 def merge_groups(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give all rows whose `group` values are connected by `links`, pairs of such values, one value in common.
 
-    In each pass every node takes the name of its lowest neighbour, itself included, and links within
-    one name vanish. A star ends in one pass. Later passes rank the nodes by a fresh hash, so that even
-    a long path shrinks by a constant factor each time.
+    In each pass every node takes the name of a neighbour or keeps its own, and links within one name
+    vanish. The first pass names nodes after their links' second ends, which finishes a star. The next
+    ones choose the lowest neighbour, and later ones rank the nodes by a hash that changes now and then,
+    so that even a long path shrinks by a constant factor.
     """
     links = scratch.store(links.toDF("left", "right"))
-    passes = 0
-    while not links.isEmpty():
-        neighbours = links.selectExpr("stack(4, left, right, right, left, left, left, right, right) AS (node, other)")
+    passes, finished = 0, links.isEmpty()
+    while not finished:
+        choices = "4, left, right, right, right, right, left, left, left" if passes else "2, left, right, right, right"
+        neighbours = links.selectExpr(f"stack({choices}) AS (node, other)")
         rank = F.xxhash64("other", F.lit(passes // 4)) if passes >= 4 else F.col("other")
         names = scratch.store(neighbours.groupBy("node").agg(F.min_by("other", rank).alias("name")))
-        groups = _rename(groups, "group", names)
         contracted = _rename(_rename(links, "left", names), "right", names).where("left <> right")
-        finished, links = links, scratch.store(contracted.distinct())
-        scratch.release(finished)
-        passes += 1
-        if passes % 4 == 0 or links.isEmpty():
+        earlier, links = links, scratch.store(contracted.distinct())
+        scratch.release(earlier)
+        groups, passes, finished = _rename(groups, "group", names), passes + 1, links.isEmpty()
+        if finished or passes % 4 == 0:
             groups = scratch.store(groups)
     return groups
 

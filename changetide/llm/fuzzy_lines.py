@@ -1,10 +1,12 @@
 """Removal of lines that repeat across a corpus with small changes, in DataFrame operations alone.
 
 A line is normalised to its words in lower case. Its SimHash has four blocks, and each distinct word
-votes on the bits of one block. Lines become candidates if two whole blocks agree. By the pigeonhole
-principle that holds whenever they differ in at most two bits, or in at most two words of their
-vocabularies, as when one word is replaced. Lines further apart meet with a probability that falls
-with their distance. Candidates are confirmed by their edit similarity in words.
+votes on the bits of one block. Lines become candidates if two whole blocks agree. Two blocks with few
+voters say little, so they count only if the lines also start or end with the same two words.
+
+Inserting, deleting or replacing a word touches at most two blocks and one end, so by the pigeonhole
+principle such lines always meet. Lines further apart meet with a probability that falls with their
+distance. Candidates are confirmed by their edit similarity in words.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from changetide.workspace import Scratch, materialize
 _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
 _FENCES = (-(2**62), 0, 2**62)
+_ENOUGH_VOTERS = 8
 
 
 def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
-    """Add the four SimHash `blocks` of each row's `words`, an array of hashes. A hash's size chooses its block."""
+    """Add the four SimHash `blocks` of each row's `words`, an array of hashes, and their numbers of `voters`."""
     if block_bits not in range(8, 49, 8):
         raise ValueError("block_bits must be a multiple of 8, up to 48")
 
@@ -38,8 +41,9 @@ def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     # Sorting runs as generated code, which makes it several times cheaper than a filter for each block.
     fenced = lines.withColumn("fenced", F.sort_array(F.array_union("words", F.lit(list(_FENCES)))))
     cuts = [F.lit(0), *[F.array_position("fenced", fence).cast("int") for fence in _FENCES], F.size("fenced") + 1]
-    voters = [F.slice("fenced", cut + 1, following - cut - 1) for cut, following in pairwise(cuts)]
-    return fenced.withColumn("blocks", F.transform(F.array(*voters), decide)).drop("fenced")
+    sizes = [following - cut - 1 for cut, following in pairwise(cuts)]
+    votes = F.array(*[F.slice("fenced", cut + 1, size) for cut, size in zip(cuts, sizes)])
+    return fenced.withColumns({"blocks": F.transform(votes, decide), "voters": F.array(*sizes)}).drop("fenced")
 
 
 def _majorities(votes: Column, bits_per_byte: int, lane: int) -> Column:
@@ -70,7 +74,7 @@ def drop_repeated_lines(
     With `drop_emptied`, the documents that the removal leaves blank go. Rows with the same id and text
     are one document and get the same result.
 
-    Beyond about a billion distinct lines, raise `block_bits` so that unrelated lines seldom meet.
+    Beyond some hundred million distinct lines, raise `block_bits` so that unrelated lines seldom meet.
     """
     removed = _later_occurrences(docs, EditSimilarity(threshold), block_bits)
     noted, name = with_note(docs, removed.groupBy("doc").agg(F.collect_set("number")), fits_broadcast(removed))
@@ -91,16 +95,27 @@ def drop_repeated_lines(
     return shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")) if drop_emptied else shortened
 
 
+def _bucket_keys() -> Column:
+    """For each two blocks: their key and a null or, if they have few voters, a key with each end of the line."""
+    keys = []
+    for a, b in combinations(range(_BLOCKS), 2):
+        key, weak = f"{a}, {b}, blocks[{a}], blocks[{b}]", f"voters[{a}] + voters[{b}] < {_ENOUGH_VOTERS}"
+        keys += [f"xxhash64({key}, if({weak}, head, 0))", f"if({weak}, xxhash64(tail, {key}), NULL)"]
+    return F.array(*map(F.expr, keys))
+
+
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:
     """The `doc` key and line `number` of every line that is not the first of its group."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc", "number").alias("place"), "line")
     hashed = with_simhash(lines.select("place", word_hashes("line").alias("words")), block_bits)
-    hashed = hashed.selectExpr("place", "xxhash64(words) AS id", "size(words) AS size", "blocks")
+    ends = "hash(slice(words, 1, 2)) AS head, hash(slice(words, -2, 2)) AS tail"
+    outline = f"struct(size(words) AS size, blocks, voters, {ends}) AS outline"
+    outlined = hashed.selectExpr("place", "xxhash64(words) AS id", outline)
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(hashed).where("size > 0")
-        summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size", "first(blocks) AS blocks"]
+        occurrences = scratch.store(outlined).where("outline.size > 0")
+        summaries = ["min(place) AS place", "count(*) AS uses", "first(outline) AS outline"]
         distinct = scratch.store(occurrences.groupBy("id").agg(*map(F.expr, summaries)))
 
         def load(ids: DataFrame) -> DataFrame:
@@ -108,9 +123,8 @@ def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: in
             found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
             return found.select("id", word_hashes("line").alias("tokens"))
 
-        keys = [f"xxhash64({a}, {b}, blocks[{a}], blocks[{b}])" for a, b in combinations(range(_BLOCKS), 2)]
-        editable = distinct.where(likeness.reaches(F.col("size"), F.col("size") + 1))
-        members = editable.selectExpr("id", f"explode(array({', '.join(keys)})) AS bucket")
+        editable = distinct.select("id", "outline.*").where(likeness.reaches(F.col("size"), F.col("size") + 1))
+        members = editable.select("id", F.explode(_bucket_keys()).alias("bucket")).where("bucket IS NOT NULL")
         grouped = lookup_join(distinct, similar_groups(members, load, likeness, scratch), ["id"], "left")
         repeated = grouped.where("uses > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))
         firsts = skew_join(repeated, repeated.groupBy("group").agg(F.min("place").alias("first")), ["group"])

@@ -50,6 +50,16 @@ def test_the_first_of_each_connected_group_stays(spark):
         assert bag(result.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
 
 
+def test_one_edit_at_any_place_is_always_found(spark):
+    rows = []
+    for size in (5, 6, 9, 16, 40):
+        for place in range(size):
+            for taken, put in ((1, ["new"]), (0, ["new"]), (1, [])):
+                words = [f"w{len(rows)}x{number}" for number in range(size)]
+                rows.append((len(rows), " ".join([*words, "\n", *words[:place], *put, *words[place + taken :]])))
+    assert bag(drop_repeated_lines(documents(spark, rows)).select("n_lines", "n_removed")) == {(2, 1): len(rows)}
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),
