@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from changetide.functions.evaluation import once
 from changetide.functions.summaries import category_member, leaves_category
+from changetide.functions.times import utc_date
+from changetide.operators.changes import content_changes
 from changetide.operators.graphs import shortest_paths
+from changetide.operators.joins import range_join
+from changetide.operators.ordered import id_block, with_neighbours
+from changetide.schemas import PAGE
+from changetide.workspace import materialize
 
 
-def current_members(changes: DataFrame) -> DataFrame:
-    """Each category's members, with the change that added them. The last change decides; leaving wins a tie."""
+def _membership_changes(changes: DataFrame) -> DataFrame:
     return (
         changes.where("type = 'categorize'")
         .select(
@@ -23,6 +28,13 @@ def current_members(changes: DataFrame) -> DataFrame:
         )
         .dropna(subset=["wiki", "category", "id"])
         .where("member <> ''")
+    )
+
+
+def current_members(changes: DataFrame) -> DataFrame:
+    """Each category's members, with the change that added them. The last change decides; leaving wins a tie."""
+    return (
+        _membership_changes(changes)
         .groupBy("wiki", "category", "member")
         .agg(F.expr("max(id) AS change_id"), F.expr("max(if(leaves, id, NULL)) AS left_with"))
         .where("left_with IS DISTINCT FROM change_id")
@@ -35,3 +47,30 @@ def ancestors(changes: DataFrame) -> DataFrame:
     nested = current_members(changes.where("startswith(comment, '[[:Category:')"))
     paths = shortest_paths(nested.selectExpr("wiki", "member AS source", "category AS target"), ["wiki"])
     return paths.selectExpr("wiki", "source AS category", "target AS ancestor", "distance")
+
+
+def daily_edits(changes: DataFrame) -> DataFrame:
+    """Per category and day, the edits of pages that were in it at that moment, with their pages and users.
+
+    Moments are told by change ids. An edit is dated by its first arrival, however often it was delivered.
+    """
+    membership = ["wiki", "category", "member"]
+    moves = _membership_changes(changes).groupBy(*membership, "id").agg(F.expr("bool_or(leaves) AS leaves"))
+    stays = with_neighbours(moves, membership, ["id"], id_block("id")).where("NOT leaves")
+    stays = materialize(stays.selectExpr("wiki", "member AS title", "category", "id AS after", "next.id AS through"))
+    edits = (
+        content_changes(changes)
+        .dropna(subset=[*PAGE, "id"])
+        .groupBy(*PAGE, "id")
+        .agg(F.expr("min(arrival_ts) AS arrival_ts"), F.expr("collect_set(user) AS users"))
+    )
+    return (
+        range_join(edits, stays, PAGE, "id")
+        .select(*PAGE, "category", utc_date("arrival_ts").alias("day"), F.posexplode_outer("users").alias("n", "user"))
+        .groupBy("wiki", "category", "day")
+        .agg(
+            F.expr("count_if(zeroifnull(n) = 0) AS edits"),
+            F.expr("count(DISTINCT title) AS pages"),
+            F.expr("count(DISTINCT user) AS users"),
+        )
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changetide.analytics.activity import daily_activity
 from changetide.maintenance import archive as archive_jobs
 from changetide.maintenance import history as history_jobs
+from changetide.maintenance.warehouse import Warehouse
 from changetide.operators.counts import SLIDE_SECONDS, WINDOW_SECONDS, SlidingWindows
 from changetide.plans.catalog import PLANS
 from changetide.schemas import CHANGE_EVENT, TABLES
@@ -24,7 +25,7 @@ from changetide.sinks.tables import replace_partitions, write_table
 from changetide.sources.files import stream_captures
 from changetide.sources.log import log_location, read_log, read_retained
 from changetide.sources.tables import stream_parquet
-from changetide.streaming import batches, consumers, entities, spikes, users, windows
+from changetide.streaming import batches, consumers, entities, incidents, spikes, users, windows
 from changetide.streaming.evolving import EvolvingTable
 from changetide.streaming.feeder import run_feeder
 from changetide.streaming.live import LiveTable
@@ -44,6 +45,7 @@ _LOG_TABLES = {
     "page-followups": entities.NewPageFollowups,
     "burst-alerts": users.EditBurstAlerts,
     "rate-spikes": spikes.RateSpikes,
+    "structure-incidents": incidents.StructureIncidents,
 }
 _HISTORY_TABLES = {"sessions": users.EditorSessions, "peak-rates": users.UserPeakRates}
 
@@ -87,6 +89,7 @@ _OPTIONS = {
     "--history": {"help": "Parquet table of typed changes"},
     "--sites": {"help": "Parquet table of wiki sites"},
     "--side-table": {"help": "Parquet folder for changes without an event id"},
+    "--run": {"type": int, "help": "number of this load; repeating it changes nothing"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--conf": _SETTINGS | {"help": "Spark setting"},
 }
@@ -237,6 +240,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     archive_jobs.backfill(_table(spark, args.archive, "log_archive"), _retained(spark, args), args.output)
 
 
+@_command("replay", "--archive --output")
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish an archive to a new log folder, once and in its original order."""
+    archive_jobs.replay(_table(spark, args.archive, "log_archive"), args.output)
+
+
+@_command("load-warehouse", "--history --sites --folder --run")
+def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add a table of typed changes to the reporting warehouse."""
+    changes, sites = _table(spark, args.history, "change_history"), _table(spark, args.sites, "wiki_sites")
+    Warehouse(spark, args.folder).load(changes, sites, args.run)
+
+
 @_command("compact", "--archive --output")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite an archive by date and hour, replacing those hours in the output."""

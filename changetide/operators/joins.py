@@ -32,3 +32,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return skew_join(rows, table, keys, how)
+
+
+def range_join(points: DataFrame, ranges: DataFrame, keys: Sequence[str], point: str) -> DataFrame:
+    """Join each row to the `ranges` of its `keys` with `after` < `point` <= `through`; a null end is open.
+
+    Each range is filed under at most two cells of a grid about as coarse as it is long, and a point looks
+    into one cell of each grid that its key has. So a hot key's points meet only the ranges near them.
+    """
+    bits = "coalesce(least(4 * length(hex(try_subtract(through, after))), 63), 63)"
+    last = f"coalesce(through, {2**63 - 1})"
+    graded = ranges.withColumn("_bits", F.expr(bits))
+    filed = graded.selectExpr("*", f"explode(sequence(shiftright(after, _bits), shiftright({last}, _bits))) AS _cell")
+    probes = skew_join(points, graded.select(*keys, "_bits").distinct(), keys)
+    probes = probes.withColumn("_cell", F.expr(f"shiftright({point}, _bits)"))
+    joined = skew_join(probes, filed, [*keys, "_bits", "_cell"])
+    return joined.where(f"after < {point} AND {point} <= {last}").drop("_bits", "_cell")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.maintenance.archive import backfill, compact
+from changetide.functions.times import instant
+from changetide.maintenance.archive import backfill, compact, replay
 from changetide.maintenance.history import merge_history
+from changetide.maintenance.warehouse import Warehouse
+from changetide.models.holdout import last_midnight
 from changetide.monitoring.log import offset_runs
 from changetide.plans.shared_sql import parsed
 from changetide.schemas import CHANGE_EVENT, leaf_types
@@ -105,3 +108,25 @@ SELECT * FROM (SELECT meta.id AS event_id, 'history' AS source, arrival_ts, wiki
 WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id
                            ORDER BY source, arrival_ts, wiki NULLS LAST, title NULLS LAST, type NULLS LAST) = 1"""
+
+
+def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive onto a new log in its original order, and read that log back."""
+    log = replay(read_table(spark, data_dir, "log_archive"), new_folder(spark, "archive_replay"))
+    return log.select("topic", "partition", "offset", "source_offset", "timestamp", "key", "value")
+
+
+ARCHIVE_REPLAY_SQL = """
+SELECT topic, "partition", row_number() OVER (PARTITION BY topic, "partition" ORDER BY source_offset) - 1 AS "offset",
+       source_offset, "timestamp", key, value
+FROM (SELECT DISTINCT * EXCLUDE ("offset"), "offset" AS source_offset FROM log_archive)"""
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history into a warehouse, first its whole days and then its last, and join facts to dimensions."""
+    history, sites = read_table(spark, data_dir, "change_history"), read_table(spark, data_dir, "wiki_sites")
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    earlier = history.arrival_ts < instant(last_midnight(history))
+    warehouse.load(history.where(earlier), sites, run=1)
+    warehouse.load(history.where(~earlier), sites, run=2)
+    return warehouse.read()

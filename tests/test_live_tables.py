@@ -14,6 +14,7 @@ from changetide.sources.log import read_log
 from changetide.sources.tables import read_table, stream_parquet
 from changetide.streaming.batches import BatchTypeCounts, InferredBatchCounts, IngestProgress, TimelyBatchCounts
 from changetide.streaming.entities import DeduplicatedFeed, NewPageFollowups, PageState
+from changetide.streaming.incidents import StructureIncidents
 from changetide.streaming.rolling_counts import AppendedCounts, UpsertedCounts
 from changetide.streaming.spikes import RateSpikes
 from changetide.streaming.users import EditBurstAlerts, EditorSessions, UserPeakRates
@@ -26,6 +27,7 @@ JOBS = {
     "batch_type_counts": [BatchTypeCounts],
     "inferred_batch_counts": [InferredBatchCounts],
     "ingest_progress": [IngestProgress],
+    "structure_incidents": [StructureIncidents],
     "event_time_counts": [EventTimeCounts],
     "trending_pages": [TrendingPages],
     "site_bot_share": [SiteBotShare],
@@ -163,3 +165,17 @@ def test_a_late_change_rewrites_only_the_spikes_that_rest_on_it(spark, tmp_path)
     bursts = [0, *[4000] * 9, *[9000] * 9]
     rows = rewritten(RateSpikes(spark, str(tmp_path)), edits(bursts) + edits(bursts, wiki="bb"), edits([3000, 20_000]))
     assert bag(rows) == bag([("aa", at(3960), 9, 1)])
+
+
+def test_an_incident_stays_open_across_restarts_and_a_late_record_can_split_it(spark, tmp_path, caplog):
+    def incidents_after(*records):
+        counts = AppendedCounts(spark, f"{tmp_path}/counts", f"{tmp_path}/store")
+        job = StructureIncidents(spark, f"{tmp_path}/job", counts)
+        return bag(job.catch_up(read_log(spark, deliver(tmp_path / "log", list(records)))))
+
+    assert incidents_after(*edits([0]), record({"Bot": False}, 10)) == bag([(at(10), at(10), None, 1, "Bot")])
+    assert "lack 'bot' and have Bot: boolean" in caplog.text
+    assert incidents_after(record(None, 900), *edits([1000])) == bag([(at(10), at(900), at(1000), 2, "Bot")])
+    split = [(at(10), at(10), at(50), 1, "Bot"), (at(900), at(900), at(1000), 1, "")]
+    assert incidents_after(record({"bot": None}, 50)) == bag(split)
+    assert spark.read.parquet(f"{tmp_path}/store/types_count").count() == 60

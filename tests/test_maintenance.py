@@ -7,8 +7,10 @@ import pytest
 from changetide.maintenance import archive as jobs
 from changetide.maintenance.history import merge_history
 from changetide.maintenance.totals import publish_totals
-from changetide.plans.archive import ARCHIVE_BACKFILL_SQL, ARCHIVE_COMPACTION_SQL
+from changetide.maintenance.warehouse import Warehouse
+from changetide.plans.archive import ARCHIVE_BACKFILL_SQL, ARCHIVE_COMPACTION_SQL, ARCHIVE_REPLAY_SQL, warehouse_load
 from changetide.schemas import TABLES
+from changetide.sinks import log_folder
 from changetide.sources.tables import read_table
 from tests.support import assert_matches_sql, at, bag, frame, record, table_of
 
@@ -57,3 +59,37 @@ def test_each_publication_of_totals_is_its_own_load(spark, store):
     loads = [publish_totals(partial, store) for _ in range(2)]
     assert bag(loads[1].drop("load_dttm")) == bag([(at(0), "a", 2, 1, 2), (at(3600), "a", 3, 1, 5)])
     assert len(bag(loads[0].union(loads[1]).select("load_dttm"))) == 2
+
+
+def test_a_replay_completes_after_a_stop_and_then_changes_nothing(spark, tmp_path, awkward_dir):
+    archive = read_table(spark, awkward_dir, "log_archive")
+    with mock.patch.object(log_folder, "publish", side_effect=OSError("failure made up for the test")):
+        with pytest.raises(OSError, match="made up"):
+            jobs.replay(archive.where("partition = 1"), str(tmp_path))
+    columns = ["topic", "partition", "offset", "source_offset", "timestamp", "key", "value"]
+    for _ in range(2):
+        assert_matches_sql(jobs.replay(archive, str(tmp_path)).select(columns), awkward_dir, ARCHIVE_REPLAY_SQL)
+
+
+def test_the_warehouse_holds_every_change_under_keys_that_match_its_members(spark, awkward_dir):
+    sql = """SELECT arrival_ts, meta.id AS event_id, type,
+                    if(arrival_ts::DATE < (SELECT max(arrival_ts)::DATE FROM change_history), 1, 2) AS run,
+                    "user", wiki, title, coalesce(family, 'unknown') AS family
+             FROM change_history LEFT JOIN wiki_sites USING (wiki) WHERE wiki IS NOT NULL AND title IS NOT NULL"""
+    facts = warehouse_load(spark, awkward_dir).toArrow()
+    assert_matches_sql(facts.drop_columns(["user_key", "page_key", "site_key"]), awkward_dir, sql)
+    for key, *member in (["user_key", "user"], ["page_key", "wiki", "title"], ["site_key", "wiki"]):
+        assert len({len(bag(facts.select(columns))) for columns in ([key], member, [key, *member])}) == 1
+
+
+def test_an_interrupted_warehouse_run_is_completed_once(spark, tmp_path):
+    rows = [{"arrival_ts": at(0), "wiki": "aa", "title": title} for title in ("A", "A", None)]
+    changes, sites = table_of(spark, rows, "change_history"), table_of(spark, [], "wiki_sites")
+    warehouse = Warehouse(spark, str(tmp_path))
+    with mock.patch("changetide.maintenance.warehouse.with_site", side_effect=OSError("failure made up for the test")):
+        with pytest.raises(OSError, match="made up"):
+            warehouse.load(changes, sites, run=1)
+    for _ in range(2):
+        warehouse.load(changes, sites, run=1)
+    assert [warehouse.table(name).count() for name in ("user", "page", "site", "fact")] == [1, 1, 1, 2]
+    assert warehouse.set_aside().count() == 1

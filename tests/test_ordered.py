@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changetide.analytics.bursts import spaced_out
 from changetide.analytics.followups import page_followups
+from changetide.operators.joins import range_join
 from changetide.operators.ordered import with_neighbours, with_row_number, with_running, with_trailing_sum
 from tests.support import at, bag, frame, settings
 
@@ -106,3 +107,13 @@ def test_followups_are_the_same_by_join_and_by_sweep(spark, crowded_above):
     columns = "wiki string, title string, user string, revision bigint, arrival_ts timestamp"
     found = page_followups(frame(spark, columns, creations), frame(spark, columns, edits), crowded_above)
     assert bag(found.drop("revision")) == bag(expected)
+
+
+def test_a_range_join_agrees_with_testing_every_range(spark):
+    random = Random(14)
+    ends = [-(2**63), 2**63 - 1, *(random.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(2))]
+    ranges = [("key", *sorted(random.sample(ends, 2))) for _ in range(150)] + [("key", end, None) for end in ends[:9]]
+    points = frame(spark, "key string, id bigint", [("key", end) for end in ends] + [("other", 0)])
+    joined = range_join(points, frame(spark, "key string, after bigint, through bigint", ranges), ["key"], "id")
+    expected = [(end, a, b) for end in ends for _, a, b in ranges if a < end and (b is None or end <= b)]
+    assert bag(joined.select("id", "after", "through")) == bag(expected)
