@@ -4,7 +4,8 @@ The groups are as if every two items of a bucket had been compared, but that nev
 need no comparison once they are in one group. Three passes each treat only the buckets that still
 hold several groups.
 
-1. Each item meets one leader, the lowest id of all its buckets. That settles most groups of copies.
+1. Each item meets one leader, the most typical item of all its buckets. That settles most groups of
+   copies, since a copy is usually closest to the original.
 2. Each item meets the leaders of its other buckets.
 3. What is left meets across groups. Crowded buckets are first split by an exact prefix filter, so that
    many items which only share a passage do not meet at all. If that leaves many pairs, the items meet
@@ -43,37 +44,44 @@ def similar_groups(
     ids that share a bucket, and returns their `id` and `tokens`. If it also returns a `sketch`, then
     `screen` of two sketches can turn a pair down before any tokens are moved.
     """
-    led = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-    members = scratch.store(lookup_join(members, scratch.store(led.where("members > 1")), ["bucket"]))
-    ids = scratch.store(members.select("id").distinct())
-    groups = ids.withColumn("group", F.col("id"))
-    if ids.isEmpty():
+    shared = scratch.store(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    members = scratch.store(lookup_join(members, shared, ["bucket"]))
+    # An item is as typical as its buckets are full. The fraction breaks ties in favour of the lowest id.
+    weights = scratch.store(members.groupBy("id").agg((F.sum("members") - F.col("id") / 2.0**64).alias("weight")))
+    groups = weights.selectExpr("id", "id AS group")
+    if weights.isEmpty():
         return groups
-    items = scratch.store(load(ids).withColumn("size", F.size("tokens")))
-    members = members.withColumn("group", F.col("id"))
+    items = scratch.store(load(weights.select("id")).withColumn("size", F.size("tokens")))
+    members = scratch.store(_with_leaders(members, weights))
 
     def merged_by(pairs: DataFrame) -> DataFrame:
-        return merge_groups(groups, _links(pairs, groups, items, likeness, screen), scratch)
+        pairs = scratch.store(_plausible(pairs, items.drop("tokens").join(groups, "id"), likeness, screen))
+        return merge_groups(groups, _confirmed(pairs, items, likeness), scratch)
 
     for propose in (_first_leaders, _all_leaders):
         groups = merged_by(propose(members))
         members = scratch.store(_unsettled(members, groups))
         if members.isEmpty():
             return groups
-    crowded = members.where(f"members > {CROWDED}").select("id", "group")
-    pairs = _across_groups(members.where(f"members <= {CROWDED} AND id <> leader").select("bucket", "id", "group"))
+    few = members.where(f"members <= {CROWDED} AND id <> leader").select("bucket", "id", "group")
+    crowded, pairs = members.where(f"members > {CROWDED}"), _across_groups(few).select("id", "other_id")
     if not crowded.isEmpty():
-        prefixes, before = scratch.store(_rare_prefixes(items.join(crowded.distinct(), "id"), likeness)), math.inf
-        while 0 < (excess := _excess_pairs(prefixes)) <= before / 2:
+        prefixes = scratch.store(rare_prefixes(items.join(crowded.select("id", "group").distinct(), "id"), likeness))
+        before = math.inf
+        while 0 < (excess := _excess_pairs(prefixes, likeness)) <= before / 2:
             groups, before = merged_by(_drawn_leaders(prefixes, seed=excess)), excess
             prefixes = scratch.store(_unsettled(prefixes, groups))
-        enough = likeness.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
-        pairs = pairs.union(_across_groups(prefixes, enough))
+        pairs = pairs.union(_prefix_pairs(prefixes, likeness))
     return merged_by(pairs.distinct())
 
 
+def _with_leaders(members: DataFrame, weights: DataFrame) -> DataFrame:
+    most_typical = F.max_by("id", "weight").alias("leader"), F.max("weight").alias("weight")
+    return skew_join(members, skew_join(members, weights, ["id"]).groupBy("bucket").agg(*most_typical), ["bucket"])
+
+
 def _first_leaders(members: DataFrame) -> DataFrame:
-    return members.where("id <> leader").groupBy("id").agg(F.min("leader").alias("other_id"))
+    return members.where("id <> leader").groupBy("id").agg(F.max_by("leader", "weight").alias("other_id"))
 
 
 def _all_leaders(members: DataFrame) -> DataFrame:
@@ -88,18 +96,6 @@ def _drawn_leaders(members: DataFrame, seed: float) -> DataFrame:
     return _all_leaders(skew_join(banded, leaders, ["bucket", "band"]))
 
 
-def _excess_pairs(members: DataFrame) -> float:
-    """By how many the pairs across groups exceed those that buckets without a crowd could have."""
-    sizes = members.groupBy("bucket", "group").agg(F.expr("double(count(*)) AS n"))
-    excess = sizes.groupBy("bucket").agg(F.expr(f"(sum(n) * sum(n) - sum(n * n)) / 2 - {CROWDED} * sum(n) AS pairs"))
-    return excess.agg(F.sum("pairs")).first()[0] or 0
-
-
-def _across_groups(members: DataFrame, condition: Column | str = "true") -> DataFrame:
-    others = _other(members).withColumnRenamed("other_bucket", "bucket")
-    return skew_join(members, others, ["bucket"]).where("group < other_group").where(condition).select("id", "other_id")
-
-
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one group."""
     members = skew_join(members.drop("group"), groups, ["id"])
@@ -107,7 +103,7 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_join(members, mixed.select("bucket"), ["bucket"], "left_semi")
 
 
-def _rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
+def rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
     """Buckets by the rarest tokens of each item; two similar items of different groups meet in one.
 
     Tokens that only one group has come first, then the others from rare to frequent. If a token is the
@@ -120,21 +116,53 @@ def _rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
     return ranked.where(likeness.reaches(F.col("reach"), F.col("size"))).distinct()
 
 
-def _links(
-    pairs: DataFrame, groups: DataFrame, items: DataFrame, likeness: Likeness, screen: Screen | None
-) -> DataFrame:
-    """The pairs of groups that a pair of similar items connects."""
-    pairs = _with_both(pairs, items.drop("tokens").join(groups, "id")).where("group <> other_group")
+def _meetings(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Which sizes of which groups can be alike in each bucket. A large group has few sizes, so this stays small."""
+    sizes = prefixes.groupBy("bucket", "group", "size").agg(F.max("reach").alias("reach"), F.count("*").alias("items"))
+    return _across_groups(sizes).where(_within_reach(likeness)).drop("reach", "other_reach")
+
+
+def _excess_pairs(prefixes: DataFrame, likeness: Likeness) -> float:
+    """By how many the pairs of all meetings exceed those that buckets without a crowd could have."""
+    (pairs,) = _meetings(prefixes, likeness).selectExpr("zeroifnull(sum(double(items) * other_items))").first()
+    return pairs - CROWDED * prefixes.count()
+
+
+def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    one_side = skew_join(prefixes, _meetings(prefixes, likeness), ["bucket", "group", "size"])
+    one_side = one_side.where(likeness.allows(F.col("reach"), F.col("size"), F.col("other_size")))
+    pairs = skew_join(one_side, _other(prefixes), ["bucket", "other_group", "other_size"])
+    return pairs.where(_within_reach(likeness)).select("id", "other_id")
+
+
+def _within_reach(likeness: Likeness) -> Column:
+    return likeness.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
+
+
+def _plausible(pairs: DataFrame, outlines: DataFrame, likeness: Likeness, screen: Screen | None) -> DataFrame:
+    """The pairs from different groups whose sizes and sketches do not rule them out, with those groups."""
+    pairs = _with_both(pairs, outlines).where("group <> other_group")
     pairs = pairs.where(likeness.allows(F.least("size", "other_size"), F.col("size"), F.col("other_size")))
     if screen:
         pairs = pairs.where(screen(F.col("sketch"), F.col("other_sketch")))
-    pairs = _with_both(pairs.select("id", "other_id", "group", "other_group"), items.select("id", "tokens"))
+    return pairs.select("id", "other_id", "group", "other_group")
+
+
+def _confirmed(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+    """The two groups of each pair whose full tokens are alike."""
+    involved = pairs.selectExpr("explode(array(id, other_id)) AS id")
+    pairs = _with_both(pairs, lookup_join(items.select("id", "tokens"), involved, ["id"], "left_semi"))
     return pairs.where(likeness.confirms(F.col("tokens"), F.col("other_tokens"))).select("group", "other_group")
 
 
+def _across_groups(rows: DataFrame) -> DataFrame:
+    return skew_join(rows, _other(rows), ["bucket"]).where("group < other_group")
+
+
 def _with_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return skew_join(skew_join(pairs, _other(items), ["other_id"]), items, ["id"])
 
 
 def _other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+    """The rows as the second side of pairs."""
+    return rows.toDF(*[name if name == "bucket" else f"other_{name}" for name in rows.columns])

@@ -155,10 +155,10 @@ def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
         sets = scratch.store(sketches.where("size > 0").groupBy("id").agg(*first_of_each))
 
         def load(ids: DataFrame) -> DataFrame:
-            wanted = scratch.store(lookup_join(sets.select("id", "doc", "sketch"), ids, ["id"]))
-            found = lookup_join(texts, wanted.drop("sketch"), ["doc"]).dropDuplicates(["id"])
-            shingled = found.select("id", from_texts(minhash.shingles, "array<long>").alias("tokens"))
-            return shingled.join(wanted.drop("doc"), "id")
+            wanted = scratch.store(lookup_join(sets.select("id", "doc"), ids, ["id"]))
+            found = lookup_join(texts, wanted, ["doc"]).dropDuplicates(["id"])
+            tokens = from_texts(minhash.shingles, "array<long>")
+            return found.select("id", tokens.alias("tokens"), sketch_column(minhash)["sketch"].alias("sketch"))
 
         members = sets.selectExpr("id", "explode(bands) AS bucket")
         groups = similar_groups(members, load, Jaccard(minhash.threshold), scratch, minhash.may_match)
