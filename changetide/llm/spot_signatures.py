@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import let, word_hashes
-from changetide.llm.grouping import similar_groups
+from changetide.llm.grouping import rare_prefixes, similar_groups
 from changetide.llm.likeness import Jaccard
 from changetide.operators.joins import lookup_join, skew_join
 from changetide.workspace import Scratch, materialize
@@ -82,9 +82,9 @@ def fingerprint_text(signatures: Column | str) -> Column:
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ",")
 
 
-def length_partition(signatures: Column, threshold: float) -> Column:
-    """A number that differs by at most one between sets whose Jaccard similarity reaches `threshold`."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / math.log(1.01 / threshold))
+def length_partition(size: Column, threshold: float) -> Column:
+    """A number that differs by at most one between the sizes of sets whose Jaccard similarity reaches `threshold`."""
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / math.log(1.01 / threshold))
 
 
 def pruned_jaccard(signatures: Column, other: Column, floor: float = 0.1) -> Column:
@@ -93,7 +93,7 @@ def pruned_jaccard(signatures: Column, other: Column, floor: float = 0.1) -> Col
     Two empty sets are equal, so theirs is 1.
     """
     sizes = F.size(signatures) + F.size(other)
-    apart = F.abs(length_partition(signatures, floor) - length_partition(other, floor)) > 1
+    apart = F.abs(length_partition(F.size(signatures), floor) - length_partition(F.size(other), floor)) > 1
     exact = let(F.size(F.array_intersect(signatures, other)), lambda shared: shared / (sizes - shared))
     return F.when(sizes == 0, 1.0).when(apart, 0.0).otherwise(exact)
 
@@ -108,23 +108,20 @@ def matching_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = S
     """For each row: `doc_id`, `n_signatures` and `group_id`, the lowest id that similar fingerprints lead to.
 
     The search is exact. Two similar sets lie in neighbouring length partitions and share one of their
-    first few signatures, so only those are indexed. A text without words matches nothing, null ids
+    rarest signatures, so only those are indexed. A text without words matches nothing, null ids
     never name a group that has another, and other columns are ignored.
     """
     likeness = Jaccard(threshold)
     signed = docs.select("doc_id", spots.signatures("text").alias("tokens"))
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.store(signed.selectExpr("*", "xxhash64(tokens) AS id", "bigint(size(tokens)) AS size"))
-        prefix = F.slice("tokens", 1, likeness.slack(F.col("size")) + 1).alias("prefix")
-        indexed = signed.select("id", length_partition(F.col("tokens"), threshold).alias("own"), prefix)
-        members = (
-            indexed.dropDuplicates(["id"])
-            .selectExpr("id", "own", "explode(prefix) AS signature")
-            .selectExpr("id", "explode(array(xxhash64(signature, own), xxhash64(signature, own + 1))) AS bucket")
-        )
+        sets = scratch.store(signed.dropDuplicates(["id"]).selectExpr("id", "id AS group", "size", "tokens"))
+        own = length_partition(F.col("size"), threshold)
+        buckets = F.array(F.xxhash64("bucket", own), F.xxhash64("bucket", own + 1))
+        members = scratch.store(rare_prefixes(sets, likeness).select("id", F.explode(buckets).alias("bucket")))
 
         def load(ids: DataFrame) -> DataFrame:
-            return lookup_join(signed.select("id", "tokens"), ids, ["id"]).dropDuplicates(["id"])
+            return lookup_join(sets.select("id", "tokens"), ids, ["id"])
 
         grouped = skew_join(signed, similar_groups(members, load, likeness, scratch), ["id"], "left")
         grouped = grouped.selectExpr("doc_id", "size", "coalesce(group, id) AS group")
