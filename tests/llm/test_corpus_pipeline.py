@@ -14,7 +14,7 @@ OWN_COLUMNS = ["score", "lang_pred", "n_removed", "contaminated"]
 
 
 def data_folder(spark, folder, rows):
-    more = {"lang": F.when(F.col("doc_id") != 1, "xx"), "n_chars": F.length("text").cast("long")}
+    more = {"lang": F.when(~F.col("doc_id").isin(1, 23), "xx"), "n_chars": F.length("text").cast("long")}
     docs = documents(spark, rows).withColumns(more | {name: F.lit("mine") for name in OWN_COLUMNS})
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
