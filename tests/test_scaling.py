@@ -15,7 +15,7 @@ from changetide.operators import pagerank
 from changetide.operators.changes import counted_changes
 from changetide.operators.counts import sliding_counts
 from changetide.operators.graphs import shortest_paths
-from changetide.operators.joins import skew_join
+from changetide.operators.joins import BROADCAST_ROWS_SETTING, lookup_join, skew_join
 from changetide.operators.ordered import offset_block, with_neighbours, with_running, with_trailing_sum
 from changetide.operators.positions import unread_records
 from changetide.plans.catalog import PLANS
@@ -160,3 +160,10 @@ def test_topic_tasks_grow_with_the_words(spark):
         with pytest.raises(StopIteration):
             topics.summary_topics(table_of(spark, rows, "change_history"))
     assert lda().fit.call_args.args[0].rdd.getNumPartitions() >= 99
+
+
+@pytest.mark.parametrize("limit, broadcast", [(10, True), (9, False)])
+def test_a_lookup_table_is_broadcast_only_up_to_the_configured_rows(spark, plan_of, limit, broadcast):
+    with settings(spark, {BROADCAST_ROWS_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookup_join(spark.range(100), spark.range(10), ["id"])
+        assert ("Broadcast" in plan_of(joined), joined.count()) == (broadcast, 10)
