@@ -141,7 +141,7 @@ def _within_reach(likeness: Likeness) -> Column:
 
 def _plausible(pairs: DataFrame, outlines: DataFrame, likeness: Likeness, screen: Screen | None) -> DataFrame:
     """The pairs from different groups whose sizes and sketches do not rule them out, with those groups."""
-    pairs = _with_both(pairs, outlines).where("group <> other_group")
+    pairs = skew_join(skew_join(pairs, _other(outlines), ["other_id"]), outlines, ["id"]).where("group <> other_group")
     pairs = pairs.where(likeness.allows(F.least("size", "other_size"), F.col("size"), F.col("other_size")))
     if screen:
         pairs = pairs.where(screen(F.col("sketch"), F.col("other_sketch")))
@@ -149,9 +149,10 @@ def _plausible(pairs: DataFrame, outlines: DataFrame, likeness: Likeness, screen
 
 
 def _confirmed(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
-    """The two groups of each pair whose full tokens are alike."""
-    involved = pairs.selectExpr("explode(array(id, other_id)) AS id")
-    pairs = _with_both(pairs, lookup_join(items.select("id", "tokens"), involved, ["id"], "left_semi"))
+    """The two groups of each pair whose full tokens are alike. Items travel to their leaders, not the reverse."""
+    tokens = items.select("id", "tokens")
+    others = lookup_join(_other(tokens), pairs.select("other_id"), ["other_id"], "left_semi")
+    pairs = skew_join(lookup_join(tokens, pairs, ["id"]), others, ["other_id"])
     return pairs.where(likeness.confirms(F.col("tokens"), F.col("other_tokens"))).select("group", "other_group")
 
 
@@ -159,10 +160,6 @@ def _across_groups(rows: DataFrame) -> DataFrame:
     return skew_join(rows, _other(rows), ["bucket"]).where("group < other_group")
 
 
-def _with_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    return skew_join(skew_join(pairs, _other(items), ["other_id"]), items, ["id"])
-
-
 def _other(rows: DataFrame) -> DataFrame:
     """The rows as the second side of pairs."""
     return rows.toDF(*[name if name == "bucket" else f"other_{name}" for name in rows.columns])
