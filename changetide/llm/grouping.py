@@ -64,7 +64,8 @@ def similar_groups(
         if members.isEmpty():
             return groups
     few = members.where(f"members <= {CROWDED} AND id <> leader").select("bucket", "id", "group")
-    crowded, pairs = members.where(f"members > {CROWDED}"), _across_groups(few).select("id", "other_id")
+    pairs = skew_join(few, _other(few), ["bucket"]).where("group < other_group").select("id", "other_id")
+    crowded = members.where(f"members > {CROWDED}")
     if not crowded.isEmpty():
         prefixes = scratch.store(rare_prefixes(items.join(crowded.select("id", "group").distinct(), "id"), likeness))
         before = math.inf
@@ -117,9 +118,16 @@ def rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _meetings(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Which sizes of which groups can be alike in each bucket. A large group has few sizes, so this stays small."""
-    sizes = prefixes.groupBy("bucket", "group", "size").agg(F.max("reach").alias("reach"), F.count("*").alias("items"))
-    return _across_groups(sizes).where(_within_reach(likeness)).drop("reach", "other_reach")
+    """Which sizes of which groups can be alike in each bucket.
+
+    A large group has few sizes, and a group looks only at the sizes within its own reach. So neither many
+    copies nor many items that just miss each other are tried one against another.
+    """
+    classes = prefixes.groupBy("bucket", "group", "size").agg(F.expr("max(reach) reach"), F.expr("count(*) items"))
+    sizes = prefixes.selectExpr("bucket", "size AS other_size").distinct()
+    reachable = likeness.allows(F.least("reach", "other_size"), F.col("size"), F.col("other_size"))
+    met = skew_join(skew_join(classes, sizes, ["bucket"]).where(reachable), _other(classes), ["bucket", "other_size"])
+    return met.where("group < other_group").where(_within_reach(likeness)).drop("reach", "other_reach")
 
 
 def _excess_pairs(prefixes: DataFrame, likeness: Likeness) -> float:
@@ -156,10 +164,6 @@ def _confirmed(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFr
     return pairs.where(likeness.confirms(F.col("tokens"), F.col("other_tokens"))).select("group", "other_group")
 
 
-def _across_groups(rows: DataFrame) -> DataFrame:
-    return skew_join(rows, _other(rows), ["bucket"]).where("group < other_group")
-
-
 def _other(rows: DataFrame) -> DataFrame:
     """The rows as the second side of pairs."""
     return rows.toDF(*[name if name == "bucket" else f"other_{name}" for name in rows.columns])
