@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash (Li and König, 2010).
 
-Bands of full minima put similar documents into one bucket. Only the low bits of the minima are kept,
-packed into a few longs, and a count of differing bits estimates a pair's similarity. Pairs that may
-reach the threshold are confirmed on their full shingle sets.
+Bands of full minima put similar documents into one bucket. Those that share a bucket get a signature:
+the low bits of their minima, packed into a few longs. A count of differing bits estimates a pair's
+similarity, and pairs that may reach the threshold are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -149,18 +149,18 @@ def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's `doc` key and set `size`, and the key of its group's `keeper`."""
     texts = docs.select(document_key().alias("doc"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.store(texts.select("doc", sketch_column(minhash).alias("set")).select("doc", "set.*"))
-        # Equal sets are merged before the shuffle, so a group of exact copies is one item however large it is.
-        first_of_each = [F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")]
-        sets = scratch.store(sketches.where("size > 0").groupBy("id").agg(*first_of_each))
+        sketched = texts.select("doc", sketch_column(minhash).alias("set"))
+        sketches = scratch.store(sketched.select("doc", "set.id", "set.size", "set.bands"))
+        # One document stands for all with its set, so a group of exact copies is one item however large it is.
+        sets = scratch.store(sketches.where("size > 0").groupBy("id").agg(F.min("doc").alias("doc")))
 
         def load(ids: DataFrame) -> DataFrame:
-            wanted = scratch.store(lookup_join(sets.select("id", "doc"), ids, ["id"]))
+            wanted = scratch.store(lookup_join(sets, ids, ["id"]))
             found = lookup_join(texts, wanted, ["doc"]).dropDuplicates(["id"])
             tokens = from_texts(minhash.shingles, "array<long>")
             return found.select("id", tokens.alias("tokens"), sketch_column(minhash)["sketch"].alias("sketch"))
 
-        members = sets.selectExpr("id", "explode(bands) AS bucket")
+        members = lookup_join(sketches, sets, ["doc"], "left_semi").selectExpr("id", "explode(bands) AS bucket")
         groups = similar_groups(members, load, Jaccard(minhash.threshold), scratch, minhash.may_match)
         grouped = sets.join(groups, "id", "left").selectExpr("id", "doc", "coalesce(group, id) AS group")
         keepers = skew_join(grouped, grouped.groupBy("group").agg(F.min("doc").alias("keeper")), ["group"])
