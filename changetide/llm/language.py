@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.batches import (
@@ -22,7 +23,9 @@ from changetide.llm.batches import (
     matrix_of,
     owners_of,
     rows_of,
+    slices,
     structs_of,
+    valid_text,
     without_punctuation,
 )
 from changetide.llm.frames import bounded_sample, with_fields
@@ -114,15 +117,13 @@ def train_language_model(
         if not languages:
             return LanguageModel(spectrum, (), np.zeros((2**spectrum.bits, 0), np.float32))
         chosen = sample.where(F.col("rank") <= max(landmarks // len(languages), 1))
-        packed = matrix_of(_in_order(chosen, from_texts(spectrum.packed, "array<long>"))["row"])
-
-        def kernel_rows(texts: pa.Array) -> pa.ListArray:
-            return rows_of(spectrum.products(texts, _unit_rows(packed).T))
-
-        training = _in_order(sample, from_texts(kernel_rows, "array<double>"))
+        packed = chosen.select("lang", "rank", from_texts(spectrum.packed, "array<long>").alias("row")).toArrow()
+        packed = matrix_of(packed.sort_by([("lang", "ascending"), ("rank", "ascending")])["row"])
+        summarize = partial(_kernel_moments, spectrum=spectrum, landmarks=packed, languages=languages)
+        parts = sample.select("lang", valid_text("text").alias("text")).mapInArrow(summarize, "sums binary")
+        moments = sum(np.frombuffer(part.sums) for part in parts.collect()).reshape(len(packed), -1)
     basis = _unit_rows(packed)
-    targets = np.array(training["lang"].to_pylist())[:, None] == np.array(languages)
-    coefficients = _nystroem_ridge(matrix_of(training["row"]), (basis @ basis.T).astype(float), targets, ridge)
+    coefficients = _nystroem_ridge(moments, (basis @ basis.T).astype(float), ridge)
     return LanguageModel(spectrum, tuple(languages), basis.T @ coefficients.astype(np.float32))
 
 
@@ -135,19 +136,26 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, from_texts(model.predict, "lang_pred string, score double"))
 
 
-def _nystroem_ridge(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """Each landmark's coefficient for each target, given the examples' `kernel` values with the landmarks."""
+def _kernel_moments(
+    batches: Iterator[pa.RecordBatch], spectrum: Spectrum, landmarks: np.ndarray, languages: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's sums of each landmark's kernel values times those of every landmark, and times every target."""
+    basis, sums = _unit_rows(landmarks).T, np.zeros((len(landmarks), len(landmarks) + len(languages)))
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["text"])):
+            kernel = spectrum.products(batch["text"][part].cast(pa.string()), basis)
+            targets = np.array(batch["lang"][part].to_pylist())[:, None] == np.array(languages)
+            sums += kernel.T @ np.hstack([kernel, targets])
+    yield pa.record_batch({"sums": [sums.tobytes()]})
+
+
+def _nystroem_ridge(moments: np.ndarray, among_landmarks: np.ndarray, ridge: float) -> np.ndarray:
+    """Each landmark's coefficient for each language, from the `_kernel_moments` of all examples."""
     values, vectors = np.linalg.eigh(among_landmarks)
     independent = values > 1e-6 * values.max()
     whitening = vectors[:, independent] / np.sqrt(values[independent])
-    features = kernel @ whitening
-    normal = features.T @ features + ridge * np.eye(features.shape[1])
-    return whitening @ np.linalg.solve(normal, features.T @ targets)
-
-
-def _in_order(sample: DataFrame, row: Column) -> pa.Table:
-    table = sample.select("lang", "rank", row.alias("row")).toArrow()
-    return table.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    with_landmarks, with_targets = np.hsplit(whitening.T @ moments, [len(moments)])
+    return whitening @ np.linalg.solve(with_landmarks @ whitening + ridge * np.eye(len(with_targets)), with_targets)
 
 
 def _lengths(rows: np.ndarray) -> np.ndarray:
