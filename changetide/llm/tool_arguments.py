@@ -7,6 +7,7 @@ import json
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
@@ -27,48 +28,95 @@ _LIMITS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda value, limit: len(value) >= limit),
     "maxLength": ("string", lambda value, limit: len(value) <= limit),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, limit: len(value) >= limit),
+    "maxProperties": ("object", lambda value, limit: len(value) <= limit),
 }
-_OTHER_KEYWORDS = {"type", "enum", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# The keywords that hold one further schema, a list of them, or schemas by name.
+_ONE_PART = {"items", "additionalProperties", "not"}
+_LISTED_PARTS = {"allOf", "anyOf", "oneOf"}
+_NAMED_PARTS = {"properties", "$defs", "definitions"}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
+_KEYWORDS = {"type", "enum", "const", "required", "$ref", *_LIMITS, *_ONE_PART, *_LISTED_PARTS, *_NAMED_PARTS}
 
 
-def require_supported(schema: Schema) -> None:
-    """Refuse a schema with keywords that `violations` would not check."""
+def require_supported(schema: Schema, root: Schema | None = None) -> None:
+    """Refuse a schema with keywords that `violations` would not check, or with a `$ref` that leads outside it."""
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - _LIMITS.keys() - _OTHER_KEYWORDS - _ANNOTATIONS:
+    root = root or schema
+    if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True)]
-    for part in [*nested, *schema.get("properties", {}).values()]:
-        require_supported(part)
+    if "$ref" in schema:
+        _referred(schema["$ref"], root)
+    parts = [schema[keyword] for keyword in schema.keys() & _ONE_PART]
+    parts += [part for keyword in schema.keys() & _LISTED_PARTS for part in schema[keyword]]
+    parts += [part for keyword in schema.keys() & _NAMED_PARTS for part in schema[keyword].values()]
+    for part in parts:
+        require_supported(part, root)
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Each keyword of `schema` that `value` breaks, with the path at which it does."""
+def violations(value: Any, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
+    """Each keyword of `schema` that `value` breaks, with the path at which it does.
+
+    A `$ref` is looked up in `root`, which is `schema` itself unless that is only a part of one.
+    """
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path} not allowed"]
         return
-    names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
-        yield f"{path} type"
-    if "enum" in schema and canonical(value) not in map(canonical, parse(json.dumps(schema["enum"]))):
-        yield f"{path} enum"
-    for keyword, (name, holds) in _LIMITS.items():
-        if keyword in schema and type(value) in _TYPES[name] and not holds(value, schema[keyword]):
-            yield f"{path} {keyword}"
+    root = root or schema
+    yield from (f"{path} {keyword}" for keyword in _broken_keywords(value, schema, root))
+    referred = [_referred(schema["$ref"], root)] if "$ref" in schema else []
+    for part in [*referred, *schema.get("allOf", ())]:
+        yield from violations(value, part, path, root)
     if isinstance(value, list):
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{index}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
             inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], inner, f"{path}.{name}")
+            yield from violations(value[name], inner, f"{path}.{name}", root)
+
+
+def _broken_keywords(value: Any, schema: Mapping[str, Any], root: Schema) -> Iterator[str]:
+    """The keywords that `value` breaks as a whole, rather than in one of its members."""
+
+    def fits(part: Schema) -> bool:
+        return not any(violations(value, part, root=root))
+
+    def among(choices: list) -> bool:
+        return canonical(value) in map(canonical, parse(json.dumps(choices)))
+
+    tests = {
+        "type": lambda names: any(type(value) in _TYPES[name] for name in ([names] if type(names) is str else names)),
+        "enum": among,
+        "const": lambda only: among([only]),
+        "anyOf": lambda parts: any(map(fits, parts)),
+        "oneOf": lambda parts: sum(map(fits, parts)) == 1,
+        "not": lambda part: not fits(part),
+    }
+    yield from (keyword for keyword, holds in tests.items() if keyword in schema and not holds(schema[keyword]))
+    for keyword, (name, holds) in _LIMITS.items():
+        if keyword in schema and type(value) in _TYPES[name] and not holds(value, schema[keyword]):
+            yield keyword
+
+
+def _referred(reference: str, root: Schema) -> Schema:
+    """The part of `root` that a JSON pointer such as `#/$defs/Address` names."""
+    start, *steps = reference.split("/")
+    part = root if start == "#" else None
+    for step in steps:
+        part = part.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(part, Mapping) else None
+    if not isinstance(part, (Mapping, bool)):
+        raise ValueError(f"unsupported $ref: {reference} is no part of its own schema")
+    return part
 
 
 def parse(text: str) -> Any:

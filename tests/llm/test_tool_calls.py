@@ -49,8 +49,8 @@ def test_arguments_are_validated(arguments, problems):
 
 
 def test_a_schema_that_cannot_be_checked_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"properties": {"a": {"items": {"oneOf": []}}}})
+    with pytest.raises(ValueError, match="prefixItems"):
+        require_supported({"properties": {"a": {"items": {"prefixItems": []}}}})
 
 
 def test_calls_follow_what_they_depend_on_and_cycles_come_last():
