@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changetide.llm.frames import let
+
 
 class Threshold:
     """A share to be reached. It is compared in whole numbers, so that the threshold itself passes."""
@@ -56,9 +58,28 @@ class EditSimilarity(Likeness):
         return self.reaches(overlap, F.greatest(size, other_size))
 
     def confirms(self, tokens: Column, other: Column) -> Column:
-        edits = self.slack(F.greatest(F.size(tokens), F.size(other)))
-        within = F.call_function("levenshtein", _spelled(tokens), _spelled(other), edits) >= 0
-        return F.when(F.size(F.array_except(tokens, other)) <= edits, within).otherwise(False)
+        longer = F.greatest(F.size(tokens), F.size(other))
+        edits = self.slack(longer)
+        # The distance takes quadratic time, so it is computed only if its two linear bounds leave the answer open.
+        return (
+            F.when(F.size(F.array_except(tokens, other)) > edits, False)
+            .when(longer - _untouched(tokens, other) <= edits, True)
+            .otherwise(F.call_function("levenshtein", _spelled(tokens), _spelled(other), edits) >= 0)
+        )
+
+
+def _untouched(tokens: Column, other: Column) -> Column:
+    """How many tokens surely need no edit: those equal at the same places, or those of the common start and end."""
+
+    def agreement(first: Column, second: Column) -> Column:
+        return F.zip_with(first, second, lambda token, facing: token.eqNullSafe(facing))
+
+    def counted(forward: Column) -> Column:
+        backward = agreement(F.reverse(tokens), F.reverse(other))
+        at_ends = F.array_position(forward, False) + F.array_position(backward, False) - 2
+        return F.greatest(F.size(F.array_remove(forward, False)), F.least(at_ends, F.size(tokens), F.size(other)))
+
+    return let(agreement(tokens, other), counted)
 
 
 def _spelled(tokens: Column) -> Column:
