@@ -4,13 +4,16 @@ A line is normalised to its words in lower case. Its SimHash has four blocks, an
 votes on the bits of one block. Lines become candidates if two whole blocks agree. Two blocks with few
 voters say little, so they count only if the lines also start or end with the same two words.
 
-Inserting, deleting or replacing a word touches at most two blocks and one end, so by the pigeonhole
-principle such lines always meet. Lines further apart meet with a probability that falls with their
-distance. Candidates are confirmed by their edit similarity in words.
+Blocks are sure to bring together only lines one word apart. The search is made complete by runs of
+adjacent words: an edit breaks at most as many runs as a run has words, so similar lines have a known
+share of their runs in common. A line with too many runs that no other line has is thus like none. The
+others also meet under their rarest runs, of which they offer so many that any two similar lines share
+one. Candidates are confirmed by their edit similarity in words.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
 from itertools import combinations, pairwise
 
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import document_key, let, with_fields, with_note, word_hashes
-from changetide.llm.grouping import similar_groups
+from changetide.llm.grouping import rare_prefixes, similar_groups
 from changetide.llm.likeness import EditSimilarity
 from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
 from changetide.workspace import Scratch, materialize
@@ -27,6 +30,8 @@ _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
 _FENCES = (-(2**62), 0, 2**62)
 _ENOUGH_VOTERS = 8
+# Words in a run. Longer runs are more often a line's own, shorter ones need fewer buckets. Neither affects the result.
+_SCREEN_WIDTH, _BUCKET_WIDTH = 3, 2
 
 
 def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
@@ -72,7 +77,7 @@ def drop_repeated_lines(
     and then the earliest line. Lines end at line feeds and are compared whole, however long. Lines
     without a word always stay, a null text stays null, and a text that loses every line becomes empty.
     With `drop_emptied`, the documents that the removal leaves blank go. Rows with the same id and text
-    are one document and get the same result.
+    are one document and get the same result. The groups are as if every two lines had been compared.
 
     Beyond some hundred million distinct lines, raise `block_bits` so that unrelated lines seldom meet.
     """
@@ -104,28 +109,57 @@ def _bucket_keys() -> Column:
     return F.array(*map(F.expr, keys))
 
 
+def _usable_width(width: int, likeness: EditSimilarity) -> int:
+    """`width`, or less if the edits that `likeness` allows could break every run of that many words."""
+    return max(words for words in range(1, width + 1) if words * (likeness.whole - likeness.parts) < likeness.whole)
+
+
+def _runs(words: str, width: int) -> Column:
+    """All runs of `width` words as structs, with those that overhang an end, so that each word is in `width` runs."""
+    return F.arrays_zip(*[F.concat(F.array_repeat(F.lit(0).cast("long"), shift), words) for shift in range(width)])
+
+
+def _matchable(worded: DataFrame, distinct: DataFrame, likeness: EditSimilarity) -> DataFrame:
+    """The `distinct` lines that may be like another: the allowed edits could break all runs that only they have."""
+    width = _usable_width(_SCREEN_WIDTH, likeness)
+    runs = worded.select("id", F.explode(_runs("words", width)).alias("run"))
+    owners = runs.groupBy(F.xxhash64("run")).agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    own = owners.where("id = last").groupBy("id").agg(F.count("*").alias("own"))
+    editable = distinct.where(likeness.reaches(F.col("size"), F.col("size") + 1))
+    return editable.join(own, "id", "left").where(F.zeroifnull("own") <= likeness.slack(F.col("size") * width))
+
+
+def _run_buckets(items: DataFrame, likeness: EditSimilarity) -> DataFrame:
+    """Each line's `id` with a `bucket` for each of its rarest runs. Any two similar lines share one."""
+    width = _usable_width(_BUCKET_WIDTH, likeness)
+    unbroken = EditSimilarity(1 - width * (1 - Fraction(likeness.parts, likeness.whole)))
+    runs = items.select("id", F.transform(_runs("tokens", width), lambda run: F.xxhash64(run)).alias("tokens"))
+    return rare_prefixes(runs.selectExpr("*", "id AS group", "size(tokens) AS size"), unbroken).select("id", "bucket")
+
+
+def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
+    """Each line's `id` with a `bucket` for each two blocks of its SimHash."""
+    ends = "hash(slice(tokens, 1, 2)) AS head", "hash(slice(tokens, -2, 2)) AS tail"
+    hashed = with_simhash(items.selectExpr("id", "tokens AS words", *ends), block_bits)
+    return hashed.select("id", F.explode(_bucket_keys()).alias("bucket")).where("bucket IS NOT NULL")
+
+
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:
     """The `doc` key and line `number` of every line that is not the first of its group."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc", "number").alias("place"), "line")
-    hashed = with_simhash(lines.select("place", word_hashes("line").alias("words")), block_bits)
-    ends = "hash(slice(words, 1, 2)) AS head, hash(slice(words, -2, 2)) AS tail"
-    outline = f"struct(size(words) AS size, blocks, voters, {ends}) AS outline"
-    outlined = hashed.selectExpr("place", "xxhash64(words) AS id", outline)
+    worded = lines.select("place", word_hashes("line").alias("words")).withColumn("id", F.xxhash64("words"))
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(outlined).where("outline.size > 0")
-        summaries = ["min(place) AS place", "count(*) AS uses", "first(outline) AS outline"]
+        occurrences = scratch.store(worded.selectExpr("place", "id", "size(words) AS size")).where("size > 0")
+        summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size"]
         distinct = scratch.store(occurrences.groupBy("id").agg(*map(F.expr, summaries)))
-
-        def load(ids: DataFrame) -> DataFrame:
-            wanted = scratch.store(lookup_join(distinct.select("id", "place"), ids, ["id"]))
-            found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
-            return found.select("id", word_hashes("line").alias("tokens"))
-
-        editable = distinct.select("id", "outline.*").where(likeness.reaches(F.col("size"), F.col("size") + 1))
-        members = editable.select("id", F.explode(_bucket_keys()).alias("bucket")).where("bucket IS NOT NULL")
-        grouped = lookup_join(distinct, similar_groups(members, load, likeness, scratch), ["id"], "left")
+        wanted = scratch.store(_matchable(worded, distinct, likeness).select("id", "place"))
+        found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
+        items = scratch.store(found.select("id", word_hashes("line").alias("tokens")))
+        members = scratch.store(_block_buckets(items, block_bits).union(_run_buckets(items, likeness)))
+        groups = similar_groups(members, lambda ids: lookup_join(items, ids, ["id"]), likeness, scratch)
+        grouped = lookup_join(distinct, groups, ["id"], "left")
         repeated = grouped.where("uses > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))
         firsts = skew_join(repeated, repeated.groupBy("group").agg(F.min("place").alias("first")), ["group"])
         firsts = scratch.store(firsts.where("uses > 1 OR place <> first").select("id", "first"))

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from changetide.llm.fuzzy_lines import drop_repeated_lines, with_simhash
 from changetide.llm.queries import deduplicated_lines
-from tests.llm.corpora import LONG_TEXT, NO_BROADCASTS, documents, edited, keeps_other_columns, plain_words, prose
+from tests.llm.corpora import (
+    LONG_TEXT,
+    NO_BROADCASTS,
+    documents,
+    edited,
+    keeps_other_columns,
+    lowest_connected,
+    plain_words,
+    prose,
+)
 from tests.support import bag, frame, settings
 
 
@@ -60,6 +69,41 @@ def test_one_edit_at_any_place_is_always_found(spark):
     assert bag(drop_repeated_lines(documents(spark, rows)).select("n_lines", "n_removed")) == {(2, 1): len(rows)}
 
 
+def edit_distance(first, second):
+    row = list(range(len(second) + 1))
+    for word in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (word != other), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+@pytest.mark.parametrize("percent", [80, 50])
+def test_the_groups_are_those_of_comparing_every_two_lines(spark, percent):
+    random, lines = Random(percent), []
+    for size in (*range(1, 17), 20, 40, 147):
+        allowed = size * (100 - percent) // 100
+        for edits in (allowed, allowed + 1, size * (100 - percent) // percent):
+            for kinds in ([(1, 1)], [(0, 1)], [(1, 0)], [(1, 1), (0, 1), (1, 0)]):
+                words = prose(len(lines), size).split()
+                lines.append(list(words))
+                # Evenly spread edits leave the fewest runs whole.
+                for step in reversed(range(edits)):
+                    place, (taken, put) = (2 * step + 1) * size // (2 * edits), random.choice(kinds)
+                    words[place : place + taken] = [f"x{len(lines)}x{step}"] * put
+                lines.append(words)
+    lines += [random.choices("abc", k=random.randrange(3, 12)) for _ in range(80)]
+
+    def alike(first, second):
+        allowed = max(len(first), len(second)) * (100 - percent) // 100
+        unshared = max(len(set(first) - set(second)), len(set(second) - set(first)))
+        return bool(first) and unshared <= allowed and edit_distance(first, second) <= allowed
+
+    expected = set(lowest_connected(dict(enumerate(lines)), alike).values())
+    result = drop_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), percent / 100)
+    assert {row.doc_id for row in result.collect() if not row.n_removed} == expected
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),
