@@ -1,8 +1,8 @@
 """Removal of lines that repeat across a corpus with small changes, in DataFrame operations alone.
 
 A line is normalised to its words in lower case. Its SimHash has four blocks, and each distinct word
-votes on the bits of one block. Lines become candidates if two whole blocks agree. Two blocks with few
-voters say little, so they count only if the lines also start or end with the same two words.
+votes on the bits of one block. Lines become candidates if two whole blocks agree. Blocks with few voters
+agree often; their crowded buckets are split by rare words and length, which loses no similar pair.
 
 Blocks are sure to bring together only lines one word apart. The search is made complete by runs of
 adjacent words: an edit breaks at most as many runs as a run has words, so similar lines have a known
@@ -29,13 +29,12 @@ from changetide.workspace import Scratch, materialize
 _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
 _FENCES = (-(2**62), 0, 2**62)
-_ENOUGH_VOTERS = 8
 # Words in a run. Longer runs are more often a line's own, shorter ones need fewer buckets. Neither affects the result.
 _SCREEN_WIDTH, _BUCKET_WIDTH = 3, 2
 
 
 def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
-    """Add the four SimHash `blocks` of each row's `words`, an array of hashes, and their numbers of `voters`."""
+    """Add the four SimHash `blocks` of each row's `words`, an array of hashes."""
     if block_bits not in range(8, 49, 8):
         raise ValueError("block_bits must be a multiple of 8, up to 48")
 
@@ -48,7 +47,7 @@ def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     cuts = [F.lit(0), *[F.array_position("fenced", fence).cast("int") for fence in _FENCES], F.size("fenced") + 1]
     sizes = [following - cut - 1 for cut, following in pairwise(cuts)]
     votes = F.array(*[F.slice("fenced", cut + 1, size) for cut, size in zip(cuts, sizes)])
-    return fenced.withColumns({"blocks": F.transform(votes, decide), "voters": F.array(*sizes)}).drop("fenced")
+    return fenced.withColumn("blocks", F.transform(votes, decide)).drop("fenced")
 
 
 def _majorities(votes: Column, bits_per_byte: int, lane: int) -> Column:
@@ -100,15 +99,6 @@ def drop_repeated_lines(
     return shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")) if drop_emptied else shortened
 
 
-def _bucket_keys() -> Column:
-    """For each two blocks: their key and a null or, if they have few voters, a key with each end of the line."""
-    keys = []
-    for a, b in combinations(range(_BLOCKS), 2):
-        key, weak = f"{a}, {b}, blocks[{a}], blocks[{b}]", f"voters[{a}] + voters[{b}] < {_ENOUGH_VOTERS}"
-        keys += [f"xxhash64({key}, if({weak}, head, 0))", f"if({weak}, xxhash64(tail, {key}), NULL)"]
-    return F.array(*map(F.expr, keys))
-
-
 def _usable_width(width: int, likeness: EditSimilarity) -> int:
     """`width`, or less if the edits that `likeness` allows could break every run of that many words."""
     return max(words for words in range(1, width + 1) if words * (likeness.whole - likeness.parts) < likeness.whole)
@@ -139,9 +129,9 @@ def _run_buckets(items: DataFrame, likeness: EditSimilarity) -> DataFrame:
 
 def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
     """Each line's `id` with a `bucket` for each two blocks of its SimHash."""
-    ends = "hash(slice(tokens, 1, 2)) AS head", "hash(slice(tokens, -2, 2)) AS tail"
-    hashed = with_simhash(items.selectExpr("id", "tokens AS words", *ends), block_bits)
-    return hashed.select("id", F.explode(_bucket_keys()).alias("bucket")).where("bucket IS NOT NULL")
+    keys = [F.expr(f"xxhash64({a}, {b}, blocks[{a}], blocks[{b}])") for a, b in combinations(range(_BLOCKS), 2)]
+    hashed = with_simhash(items.selectExpr("id", "tokens AS words"), block_bits)
+    return hashed.select("id", F.explode(F.array(*keys)).alias("bucket"))
 
 
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:

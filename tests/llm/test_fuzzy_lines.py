@@ -104,6 +104,12 @@ def test_the_groups_are_those_of_comparing_every_two_lines(spark, percent):
     assert {row.doc_id for row in result.collect() if not row.n_removed} == expected
 
 
+def test_short_templates_that_vary_at_both_ends_collapse(spark):
+    lines = [f"day{number} {prose(size, size - 2)} visit{number}" for size in (10, 12, 14) for number in range(300)]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)), drop_emptied=True)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 300, 600]
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),
