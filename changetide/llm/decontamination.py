@@ -5,7 +5,8 @@ of such a pair is tiny, so sketches are not compared with each other. Instead an
 shingle hashes, its bottom-k MinHash sketch, are looked for among the document's hashes. Items are
 partitioned by size, and each partition's sketches are longer than the number of shingles that its
 largest item may miss. A contained item thus always leaves hits, and the search loses none.
-Candidates are verified on the full shingle sets.
+Candidates are verified on the full shingle sets. An item too short for a shingle is one shingle of its
+own length, and documents are searched at each such length as well.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.batches import (
+    Words,
     from_texts,
     keep_where,
     lists_of,
+    owners_of,
     shingle_sets,
     split_words,
     structs_of,
@@ -40,9 +43,9 @@ def find_leaks(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` with the `containment` of the item's `text`, where that reaches `threshold`.
 
-    Whole texts are searched, whatever their case, punctuation and spacing. Null texts and those with
-    fewer than `shingle_words` words have no shingles and match nothing. Repeated rows count once, null
-    ids are reported as such, and other columns are ignored.
+    Whole texts are searched, whatever their case, punctuation and spacing. An item with fewer than
+    `shingle_words` words is contained where all of them occur in a row. Null and wordless texts match
+    nothing. Repeated rows count once, null ids are reported as such, and other columns are ignored.
 
     Tasks hold a bitmap of `2 ** screen_bits` bits instead of the benchmark. Its size does not affect the
     result, but should be some thousand times the number of items so that clean documents are not shuffled.
@@ -71,7 +74,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: Thresho
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.store(_sketch_items(benchmark, width, threshold))
         index = items.selectExpr("item", "size", "needed", "explode(sketch) AS hash")
-        probe = partial(_probe, width=width, screen=_screen(index, screen_bits))
+        widths = [row.width for row in items.select("width").distinct().collect()] or [width]
+        probe = partial(_probe, widths=widths, screen=_screen(index, screen_bits))
         found = from_texts(probe, "hits array<long>, shingles array<long>")
         probed = docs.select(document_key().alias("doc"), found.alias("found")).select("doc", "found.*")
         suspects = scratch.store(probed.where("size(hits) > 0").dropDuplicates(["doc"]))
@@ -84,11 +88,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: Thresho
 
 
 def _sketch_items(benchmark: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """Each item's `wanted` shingles, its size partition's `sketch` of them, and the hits `needed` in that."""
-    shingles = from_texts(lambda texts: lists_of(*_shingles(texts, width)), "array<long>")
+    """Each item's `wanted` shingles, their `width`, its size partition's `sketch`, and the hits `needed` in that."""
+    shingles = from_texts(partial(_item_shingles, width=width), "wanted array<long>, width long")
     items = benchmark.select("item_id", "text").distinct()
     return (
-        items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles.alias("wanted"))
+        items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles.alias("shingles"))
+        .select("item", "item_id", "shingles.*")
         .selectExpr("*", "bigint(size(wanted)) AS size")
         .where("size > 0")
         .selectExpr("*", "shiftleft(1L, length(bin(size - 1))) AS partition_bound")
@@ -107,15 +112,29 @@ def _screen(index: DataFrame, bits: int) -> np.ndarray:
     return screen
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(words: Words, chosen: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles of every width that it is `chosen` for, and their bounds."""
+    parts = []
+    for width, texts in chosen.items():
+        hashes, bounds = shingle_sets(words, width)
+        parts.append(keep_where(hashes, bounds, np.repeat(texts, np.diff(bounds))))
+    hashes, bounds = zip(*parts)
+    by_text = np.argsort(np.concatenate([owners_of(part) for part in bounds]), kind="stable")
+    return np.concatenate(hashes)[by_text], sum(bounds)
+
+
+def _item_shingles(texts: pa.Array, width: int) -> pa.StructArray:
+    """Each item's shingles and their width, which for a short item is its number of words."""
     words = split_words(without_punctuation(texts))
-    hashes, bounds = shingle_sets(words, width)
-    return keep_where(hashes, bounds, np.repeat(np.diff(words.bounds) >= width, np.diff(bounds)))
+    widths = np.minimum(np.diff(words.bounds), width)
+    wanted = _shingles(words, {own: widths == own for own in {width, *widths.tolist()} - {0}})
+    return structs_of(wanted=lists_of(*wanted), width=widths)
 
 
-def _probe(texts: pa.Array, width: int, screen: np.ndarray) -> pa.StructArray:
+def _probe(texts: pa.Array, widths: list[int], screen: np.ndarray) -> pa.StructArray:
     """Each text's hashes that pass the screen and, if it has any, all of its shingles."""
-    hashes, bounds = _shingles(texts, width)
+    words = split_words(without_punctuation(texts))
+    hashes, bounds = _shingles(words, {width: np.diff(words.bounds) >= width for width in widths})
     passing = screen[(hashes >> 6) & (len(screen) - 1)] >> (hashes & 63) & 1
     hits, hit_bounds = keep_where(hashes, bounds, passing)
     suspect = np.repeat(np.diff(hit_bounds) > 0, np.diff(bounds))

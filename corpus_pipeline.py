@@ -60,7 +60,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text has 0.8 of the five-word shingles of a benchmark item. Null and empty texts stay."""
+    """Drop the rows whose text has 0.8 of the five-word shingles of a benchmark item, or all of a shorter item.
+
+    Null and empty texts stay.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     added = ["contaminated", "item_ids", "containment"]
     return _keeping_columns(docs, added, lambda rows: with_contamination(rows, benchmark).where("NOT contaminated"))

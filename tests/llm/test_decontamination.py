@@ -19,11 +19,14 @@ from tests.support import bag, frame, settings, stored_rows
 
 
 def brute_force(docs, items):
-    def sets(rows):
-        return [(key, shingles(words, 5)) for key, text in set(rows) if len(words := plain_words(text)) >= 5]
+    def sets(text):
+        words = plain_words(text)
+        return set().union(*(shingles(words, width) for width in widths if len(words) >= width))
 
-    wanted = sets(items)
-    shares = ((key, item, len(part & whole), len(part)) for key, whole in sets(docs) for item, part in wanted)
+    wanted = [(item, shingles(words, 5)) for item, text in set(items) if (words := plain_words(text))]
+    widths = {len(shingle) for _, part in wanted for shingle in part}
+    wholes = ((key, sets(text)) for key, text in set(docs))
+    shares = ((key, item, len(part & whole), len(part)) for key, whole in wholes for item, part in wanted)
     return [(key, item, shared / size) for key, item, shared, size in shares if 5 * shared >= 4 * size]
 
 
@@ -47,6 +50,14 @@ def test_no_contained_item_is_missed_in_any_size_partition(spark, screen_bits):
     assert bag(found) == bag(expected) and any(share == 0.8 for *_, share in expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = [(1, "amber"), (2, "blue heron"), (3, "cold north wind"), (4, "dry old oak leaf"), (5, "?!")]
+    rows = [(item, f"{prose(item, 20)} {text.upper()}, {prose(0, 9)}") for item, text in items]
+    rows += [(6, "Blue heron."), (7, "a blue heron"), (8, "heron blue"), (9, "dry old oak"), (10, "ambergris")]
+    found = find_leaks(documents(spark, rows), benchmark_of(spark, items))
+    assert bag(found) == bag([(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0), (6, 2, 1.0), (7, 2, 1.0)])
+
+
 def test_every_row_gets_its_own_verdict(spark):
     items = [(number, prose(number, 20)) for number in (1, 2)]
     rows = [(1, f"{items[1][1]} {items[0][1]}"), (1, "clean"), (None, items[0][1]), (None, items[0][1]), (2, None)]
