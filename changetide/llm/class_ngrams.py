@@ -5,8 +5,9 @@ within its class. Tokens are the words between ASCII white space, with A to Z in
 one end token.
 
 Every word of the training texts is counted and keeps its own count, in a distributed table. Classes
-are found for *units*: each frequent word is one, and the other words move in groups that share their
-ending. The matrix of unit bigrams thus has a fixed size although it counts the whole corpus.
+are first found for *units*: each frequent word is one, and the other words move in groups that share their
+ending. The matrix of unit bigrams thus has a fixed size although it counts the whole corpus. A distributed
+exchange pass then moves each of those other words to its own best class. Unseen words go by their ending.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +24,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.batches import Words, from_texts, keep_where, lists_of, slices, split_words, structs_of, valid_text
-from changetide.llm.exchange import class_pairs, exchange_classes
+from changetide.llm.batches import (
+    Words,
+    bounds_of,
+    from_texts,
+    keep_where,
+    lists_of,
+    slices,
+    split_words,
+    structs_of,
+    valid_text,
+)
+from changetide.llm.exchange import best_classes, class_pairs, exchange_classes
 from changetide.llm.frames import unused_name
 from changetide.operators.joins import skew_join
-from changetide.workspace import materialize
+from changetide.workspace import Scratch, materialize
 
 # The end token. No word can equal it, because words hold no white space.
 END = "\n"
 _ENDING_LENGTH = 3
 # Longer words are never sent to tasks, which bounds the bytes of their look-up table.
 _LONGEST_LISTED = 100
+_SUMS = "known long, base double, score double, classes array<smallint>, unlisted array<string>"
 
 
 @dataclass(frozen=True)
@@ -65,42 +78,47 @@ class Units:
 
 @dataclass(frozen=True)
 class Scorer:
-    """The part of a model that tasks hold: the class tables, and the counts of the `listed` commonest tokens."""
+    """The part of a model that tasks hold: the units' classes, and the `listed` commonest tokens with their own."""
 
     units: Units
     class_of: np.ndarray
-    log_transitions: np.ndarray
-    log_class_totals: np.ndarray
     listed: pa.Array
     listed_uses: np.ndarray
+    listed_classes: np.ndarray
     smoothing: float
 
     def sums(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's sums as if its `unlisted` tokens had never been seen, and those tokens."""
+        """Each text's sums and `classes` as if its `unlisted` tokens had never been seen, and those tokens.
+
+        The classes of unlisted tokens are marked by inverting their bits.
+        """
         codes, bounds, vocabulary = _tokens(texts)
-        uses = np.zeros(len(vocabulary) + 1)
-        uses[pc.index_in(self.listed, vocabulary).fill_null(-1).to_numpy()] = self.listed_uses
-        uses, classes = uses[:-1], self.class_of[self.units.of(vocabulary)]
-        emissions = np.log10(uses + self.smoothing) - self.log_class_totals[classes]
-        sequence, known = classes[codes], (uses > 0)[codes]
-        unlisted, unlisted_bounds = keep_where(codes, bounds, ~known)
+        places = pc.index_in(self.listed, vocabulary).fill_null(-1).to_numpy()
+        uses, classes = np.zeros(len(vocabulary) + 1), np.append(~self.class_of[self.units.of(vocabulary)], 0)
+        uses[places], classes[places] = self.listed_uses, self.listed_classes
+        sequence = classes.astype(np.int16)[codes]
+        unlisted, unlisted_bounds = keep_where(codes, bounds, sequence < 0)
         return structs_of(
-            tokens=np.diff(bounds),
-            known=np.add.reduceat(known, bounds[:-1]),
+            known=np.add.reduceat((uses > 0)[codes], bounds[:-1]),
             base=np.add.reduceat(np.log10(uses + 1)[codes], bounds[:-1]),
-            score=np.add.reduceat(self.log_transitions[np.roll(sequence, 1), sequence] + emissions[codes], bounds[:-1]),
+            score=np.add.reduceat(np.log10(uses + self.smoothing)[codes], bounds[:-1]),
+            classes=lists_of(sequence, bounds),
             unlisted=lists_of(vocabulary.take(unlisted), unlisted_bounds),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A `scorer`, a table of every `token` with its `uses`, and the numbers of all and of distinct tokens."""
+    """A `scorer`, a table of every `token` with its `uses` and `class`, and the numbers of all and of distinct tokens.
+
+    `log_steps` has the log10 of each transition's probability, divided by the second class's smoothed total.
+    """
 
     scorer: Scorer
     vocabulary: DataFrame
     train_tokens: int
     vocabulary_size: int
+    log_steps: np.ndarray
 
 
 def train_class_model(
@@ -115,39 +133,43 @@ def train_class_model(
     """Count all whole texts of `docs`, each row once, and cluster their words into `classes`.
 
     A word's count is raised by `smoothing`, and each class keeps as much for unseen words. Transitions
-    lean towards the classes' overall shares. Tasks hold the counts of at most `listed_words` words and
+    lean towards the classes' overall shares. Tasks hold at most `listed_words` words and
     the others are joined in, which does not change a score. No documents give a model that knows no word.
     """
     texts = docs.select(valid_text("text").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, uses long")
-    vocabulary = materialize(counted.groupBy("token").agg(F.sum("uses").alias("uses")))
-    frequent = _commonest(vocabulary, frequent_words)["token"].combine_chunks()
-    units = Units(pa.concat_arrays([pa.array([END]), frequent]), ending_groups)
-
-    cells = texts.mapInArrow(units.count_pairs, "cell long, uses long").groupBy("cell").sum("uses")
-    pairs = _dense(cells, len(units) ** 2).reshape(len(units), -1)
-    class_of = exchange_classes(pairs, classes, sweeps)
-    table = class_pairs(pairs, class_of, classes)
-
-    unit = from_texts(lambda tokens: pa.array(units.of(tokens)), "long", "token")
-    distinct = _dense(vocabulary.select(unit.alias("unit")).groupBy("unit").count(), len(units))
-    sizes, types = table.sum(axis=1), np.bincount(class_of, distinct, classes)
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.store(counted.groupBy("token").agg(F.sum("uses").alias("uses")))
+        frequent = _commonest(counts, frequent_words)["token"].combine_chunks()
+        units = Units(pa.concat_arrays([pa.array([END]), frequent]), ending_groups)
+
+        cells = texts.mapInArrow(units.count_pairs, "cell long, uses long").groupBy("cell").sum("uses")
+        pairs = _dense(cells, len(units) ** 2).reshape(len(units), -1)
+        class_of = exchange_classes(pairs, classes, sweeps)
+        vocabulary = materialize(_exchange_words(texts, units, class_of, class_pairs(pairs, class_of, classes)))
+
+        listed = _commonest(vocabulary, listed_words)
+        scorer = Scorer(
+            units,
+            class_of,
+            pa.concat_arrays([pa.array([END]), listed["token"].combine_chunks()]),
+            np.concatenate([[pairs[0].sum()], listed["uses"].to_numpy()]),
+            np.concatenate([[0], listed["class"].to_numpy()]),
+            smoothing,
+        )
+        summed = texts.select(F.monotonically_increasing_id(), from_texts(scorer.sums, _SUMS)).toDF("row", "sums")
+        sequences = _with_unlisted(scratch.store(summed), "row", "sums", "rest", vocabulary, smoothing)
+        cells = sequences.select("sums.classes", "rest.found").mapInArrow(
+            partial(_count_class_pairs, classes=classes), "cell long, uses long"
+        )
+        table = _dense(cells.groupBy("cell").sum("uses"), classes**2).reshape(classes, -1)
+
+    sizes, types = table.sum(axis=1), _dense(vocabulary.groupBy("class").count(), classes)
     shares = (sizes + 1) / (sizes.sum() + classes)
     transitions = (table + smoothing * classes * shares) / (sizes[:, None] + smoothing * classes)
     # Each class has one outcome more than it has words, but for the end's class, which has no unseen member.
     totals = sizes + smoothing * np.concatenate([[1], types[1:] + 1])
-
-    listed = _commonest(vocabulary, listed_words)
-    scorer = Scorer(
-        units,
-        class_of,
-        np.log10(transitions),
-        np.log10(totals),
-        pa.concat_arrays([pa.array([END]), listed["token"].combine_chunks()]),
-        np.concatenate([sizes[:1], listed["uses"].to_numpy()]),
-        smoothing,
-    )
-    return ClassModel(scorer, vocabulary, int(sizes.sum()), int(distinct.sum()))
+    return ClassModel(scorer, vocabulary, int(sizes.sum()), int(types.sum()), np.log10(transitions / totals))
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -157,19 +179,20 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     unigrams, for comparison. A null or empty text is the end token alone. Every row stays and is scored
     on its own, whatever its id.
     """
-    row, sums, rest = unused_name(), unused_name(), unused_name()
-    fields = "tokens long, known long, base double, score double, unlisted array<string>"
-    partial = {row: F.monotonically_increasing_id(), sums: from_texts(model.scorer.sums, fields)}
-    scored = materialize(docs.withColumns(partial).drop("text"))
-    unlisted = scored.select(row, F.explode(F.col(sums)["unlisted"]).alias("token"))
-    gains = F.struct(
-        F.count("*").alias("known"),
-        F.sum(F.log10(F.col("uses") + 1)).alias("base"),
-        F.sum(F.log10(F.col("uses") / model.scorer.smoothing + 1)).alias("score"),
-    )
-    corrections = skew_join(unlisted, model.vocabulary, ["token"]).groupBy(row).agg(gains.alias(rest))
-    known, base, score = (F.col(sums)[name] + F.zeroifnull(F.col(rest)[name]) for name in ("known", "base", "score"))
-    tokens = F.col(sums)["tokens"]
+    log_steps = model.log_steps
+
+    @F.arrow_udf("double")
+    def walk(marked: pa.Array, found: pa.Array) -> pa.Array:
+        sequences = _class_sequences(marked, found)
+        totals = [np.add.reduceat(log_steps[np.roll(own, 1), own], bounds[:-1]) for own, bounds in sequences]
+        return pa.array(np.concatenate(totals))
+
+    row, sums, rest, steps = (unused_name() for _ in range(4))
+    summed = docs.withColumns({row: F.monotonically_increasing_id(), sums: from_texts(model.scorer.sums, _SUMS)})
+    scored = _with_unlisted(materialize(summed.drop("text")), row, sums, rest, model.vocabulary, model.scorer.smoothing)
+    scored = scored.withColumn(steps, walk(F.col(sums)["classes"], F.col(rest)["found"]))
+    known, base, counts = (F.col(sums)[name] + F.zeroifnull(F.col(rest)[name]) for name in ("known", "base", "score"))
+    tokens, score = F.size(F.col(sums)["classes"]).cast("long"), counts + F.col(steps)
     results = {
         "n_tokens": tokens,
         "n_known": known,
@@ -177,7 +200,84 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         "score": score,
         "perplexity": F.pow(10.0, -score / tokens),
     }
-    return scored.join(corrections, row, "left").withColumns(results).drop(row, sums, rest)
+    return scored.withColumns(results).drop(row, sums, rest, steps)
+
+
+def _with_unlisted(
+    summed: DataFrame, row: str, sums: str, rest: str, vocabulary: DataFrame, smoothing: float
+) -> DataFrame:
+    """Add as `rest` what the known unlisted tokens add to each `row`'s `sums`, and their places and classes."""
+    unlisted = summed.select(row, F.posexplode(F.col(sums)["unlisted"]).alias("place", "token"))
+    gains = F.struct(
+        F.count("*").alias("known"),
+        F.sum(F.log10(F.col("uses") + 1)).alias("base"),
+        F.sum(F.log10(F.col("uses") / smoothing + 1)).alias("score"),
+        F.expr("collect_list(shiftleft(bigint(place), 16) + class)").alias("found"),
+    )
+    return summed.join(skew_join(unlisted, vocabulary, ["token"]).groupBy(row).agg(gains.alias(rest)), row, "left")
+
+
+def _class_sequences(marked: pa.Array, found: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The classes of slices of texts and their bounds, with those `found` for unlisted tokens put in their places."""
+    for part in slices(pc.list_value_length(marked)):
+        sequence = marked[part].flatten().to_numpy().astype(np.int64)
+        bounds, unlisted = bounds_of(pc.list_value_length(marked[part]).to_numpy()), np.flatnonzero(sequence < 0)
+        sequence[unlisted] = ~sequence[unlisted]
+        packed, sizes = found[part].flatten().to_numpy(), pc.list_value_length(found[part]).fill_null(0).to_numpy()
+        sequence[unlisted[np.repeat(np.searchsorted(unlisted, bounds[:-1]), sizes) + (packed >> 16)]] = packed & 0xFFFF
+        yield sequence, bounds
+
+
+def _count_class_pairs(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(classes**2, np.int64)
+    for batch in batches:
+        for sequence, _ in _class_sequences(*batch.columns):
+            counts += np.bincount(np.roll(sequence, 1) * classes + sequence, minlength=len(counts))
+    yield pa.record_batch({"cell": np.arange(len(counts)), "uses": counts})
+
+
+def _exchange_words(texts: DataFrame, units: Units, class_of: np.ndarray, table: np.ndarray) -> DataFrame:
+    """Every `token` with its `uses` and `class`: a frequent word's is its unit's, any other word's is its best."""
+    classes, width = len(table), 2 * len(table) + 1
+
+    def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each slice's rows for `best_classes`, as their filled cells: a count times `width`, plus its column."""
+        for codes, _, vocabulary in _token_slices(batches):
+            sequence, starts = class_of[units.of(vocabulary)][codes], codes.astype(np.int64) * width
+            repeats = codes == np.roll(codes, -1)
+            after = starts + np.where(repeats, width - 1, np.roll(sequence, -1))
+            before = (starts + classes + np.roll(sequence, 1))[~np.roll(repeats, 1)]
+            cells, uses = np.unique(np.concatenate([after, before]), return_counts=True)
+            bounds = np.searchsorted(cells, np.arange(len(vocabulary) + 1) * width)
+            yield pa.record_batch({"token": vocabulary, "cells": lists_of(uses * width + cells % width, bounds)})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, neighbours in _summed_rows(batches, width):
+            unit = units.of(tokens)
+            chosen, grouped = class_of[unit], unit >= len(units.frequent)
+            chosen[grouped] = best_classes(neighbours[grouped], chosen[grouped], table)
+            uses = neighbours[:, :classes].sum(axis=1) + neighbours[:, -1]
+            yield pa.record_batch({"token": tokens, "uses": uses.astype(np.int64), "class": chosen})
+
+    counted = texts.mapInArrow(count_neighbours, "token string, cells array<long>")
+    by_token = counted.repartition("token").sortWithinPartitions("token")
+    return by_token.mapInArrow(choose, "token string, uses long, class long")
+
+
+def _summed_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Tokens and the sums of their `cells`, from rows in the order of their tokens."""
+    last, carried = pa.array([], pa.string()), np.zeros((0, width))
+    for rows in (batch.slice(start, 4096) for batch in batches for start in range(0, len(batch), 4096)):
+        encoded = pa.concat_arrays([last, rows["token"].cast(pa.string())]).dictionary_encode()
+        owners = np.repeat(encoded.indices.to_numpy()[len(last) :], pc.list_value_length(rows["cells"]).to_numpy())
+        uses, columns = np.divmod(rows["cells"].flatten().to_numpy(), width)
+        tokens = encoded.dictionary
+        sums = np.bincount(owners * width + columns, uses, len(tokens) * width).reshape(-1, width)
+        sums[: len(last)] += carried
+        # The last token may go on in the next rows.
+        last, carried = tokens[-1:], sums[-1:]
+        yield tokens[:-1], sums[:-1]
+    yield last, carried
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -206,7 +306,7 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
         if found >= limit:
             break
     commonest = words.where(F.col("uses") >= enough).orderBy(F.desc("uses"), "token").limit(limit).toArrow()
-    return commonest.cast(pa.schema({"token": pa.string(), "uses": pa.int64()}))
+    return commonest.set_column(0, "token", commonest["token"].cast(pa.string()))
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:

@@ -31,6 +31,33 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray
     return class_of
 
 
+def best_classes(neighbours: np.ndarray, old: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each of many words, the class that makes the corpus likeliest if that word alone leaves its `old` one.
+
+    A row of `neighbours` counts the classes of the other words after the word, then of those before it,
+    and last how often it follows itself. The class `table` includes these counts and is not changed.
+    """
+    classes, words = len(table), np.arange(len(old))
+    leaving, arriving, loops = np.split(neighbours, [classes, 2 * classes], axis=1)
+    is_old = np.eye(classes)[old]
+
+    def gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _x_log_x(counts + added) - _x_log_x(counts)
+
+    uses, within = leaving.sum(axis=1, keepdims=True) + loops, leaving + arriving + loops
+    totals = gain(table.diagonal() - is_old * within, within) - 2 * gain(table.sum(axis=1) - is_old * uses, uses)
+    for side, opposite, by_neighbour in ((leaving, arriving, table.T), (arriving, leaving, table)):
+        word, neighbour = np.nonzero(side)
+        entries, added, counts = np.arange(len(word)), side[word, neighbour], by_neighbour[neighbour]
+        counts[entries, old[word]] -= added
+        beside_old = neighbour == old[word]
+        counts[beside_old] -= opposite[word[beside_old]]
+        gains = gain(counts, added[:, None])
+        gains[entries, neighbour] = 0
+        totals += np.add.reduceat(gains, np.searchsorted(word, words))
+    return 1 + totals[:, 1:].argmax(axis=1)
+
+
 def _move(unit: int, pairs: np.ndarray, class_of: np.ndarray, table: np.ndarray) -> int:
     """Take a unit's counts out of the class `table`, add them to the best class, and return that class."""
     old, loops = class_of[unit], pairs[unit, unit]

@@ -46,6 +46,7 @@ def test_scores_are_transitions_times_emissions(spark, listed_words):
     rows = [*enumerate(training), (None, "unseen the words"), (1, "the"), (1, "the"), (99, LONG_TEXT)]
     everything = sorted({token for _, text in rows for token in tokens_of(text)})
     class_of = dict(zip(everything, model.scorer.class_of[model.scorer.units.of(pa.array(everything))].tolist()))
+    class_of |= dict(model.vocabulary.select("token", "class").collect())
     uses = Counter(token for text in training for token in tokens_of(text))
     sizes, types = Counter(map(class_of.get, uses.elements())), Counter(map(class_of.get, uses))
     follows = Counter(pair for text in training for pair in pairwise(map(class_of.get, [END, *tokens_of(text)])))
@@ -65,6 +66,27 @@ def test_scores_are_transitions_times_emissions(spark, listed_words):
         assert (row.score, row.perplexity) == pytest.approx((expected, 10 ** (-expected / row.n_tokens)))
 
 
+def test_every_rare_word_gets_its_own_best_class(spark):
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"w{number}" for number in random.zipf(1.3, 30) % 60) for _ in range(40)]
+    model = train_class_model(documents(spark, enumerate(texts)), classes=6, frequent_words=3, ending_groups=4)
+    tokens, _, chosen = zip(*model.vocabulary.collect())
+    sequence = np.array([tokens.index(token) for text in texts for token in tokens_of(text)])
+    pairs = np.zeros((len(tokens), len(tokens)))
+    np.add.at(pairs, (np.roll(sequence, 1), sequence), 1)
+    units = model.scorer.units.of(pa.array(tokens))
+    start = model.scorer.class_of[units]
+
+    def likelihood(word, number):
+        table = class_pairs(pairs, np.where(np.arange(len(tokens)) == word, number, start), 6)
+        sizes = np.maximum(table.sum(axis=1), 1)
+        return (table * np.log(np.maximum(table, 1) / np.outer(sizes, sizes))).sum()
+
+    assert (start != chosen).any() and (start == chosen)[units < 4].all()
+    for word in np.flatnonzero(units >= 4):
+        assert likelihood(word, chosen[word]) >= max(likelihood(word, number) for number in range(1, 6)) - 1e-8
+
+
 def test_the_sample_corpus_has_exact_counts_and_beats_unigrams_on_held_out_texts(spark, sample_dir, sample_texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in sample_texts}
     uses = Counter(token for key, text in sample_texts.items() if not held_out[key] for token in tokens_of(text))
