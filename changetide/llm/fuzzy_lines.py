@@ -4,16 +4,13 @@ A line is normalised to its words in lower case. Its SimHash has four blocks, an
 votes on the bits of one block. Lines become candidates if two whole blocks agree. Blocks with few voters
 agree often; their crowded buckets are split by rare words and length, which loses no similar pair.
 
-Blocks are sure to bring together only lines one word apart. The search is made complete by runs of
-adjacent words: an edit breaks at most as many runs as a run has words, so similar lines have a known
-share of their runs in common. A line with too many runs that no other line has is thus like none. The
-others also meet under their rarest runs, of which they offer so many that any two similar lines share
-one. Candidates are confirmed by their edit similarity in words.
+Blocks are sure to bring together only lines one word apart. The search is made complete by `word_runs`,
+under which any two similar lines meet; a line that meets none there is thus like none. Candidates are
+confirmed by their edit similarity in words.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
 from functools import reduce
 from itertools import combinations, pairwise
 
@@ -21,16 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import document_key, let, with_fields, with_note, word_hashes
-from changetide.llm.grouping import rare_prefixes, similar_groups
+from changetide.llm.grouping import similar_groups
 from changetide.llm.likeness import EditSimilarity
+from changetide.llm.word_runs import run_buckets, word_codes
 from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
-from changetide.workspace import Scratch, materialize
+from changetide.workspace import Scratch, materialize, short_lived_shuffles
 
 _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
 _FENCES = (-(2**62), 0, 2**62)
-# Words in a run. Longer runs are more often a line's own, shorter ones need fewer buckets. Neither affects the result.
-_SCREEN_WIDTH, _BUCKET_WIDTH = 3, 2
 
 
 def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
@@ -99,34 +95,6 @@ def drop_repeated_lines(
     return shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")) if drop_emptied else shortened
 
 
-def _usable_width(width: int, likeness: EditSimilarity) -> int:
-    """`width`, or less if the edits that `likeness` allows could break every run of that many words."""
-    return max(words for words in range(1, width + 1) if words * (likeness.whole - likeness.parts) < likeness.whole)
-
-
-def _runs(words: str, width: int) -> Column:
-    """All runs of `width` words as structs, with those that overhang an end, so that each word is in `width` runs."""
-    return F.arrays_zip(*[F.concat(F.array_repeat(F.lit(0).cast("long"), shift), words) for shift in range(width)])
-
-
-def _matchable(worded: DataFrame, distinct: DataFrame, likeness: EditSimilarity) -> DataFrame:
-    """The `distinct` lines that may be like another: the allowed edits could break all runs that only they have."""
-    width = _usable_width(_SCREEN_WIDTH, likeness)
-    runs = worded.select("id", F.explode(_runs("words", width)).alias("run"))
-    owners = runs.groupBy(F.xxhash64("run")).agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    own = owners.where("id = last").groupBy("id").agg(F.count("*").alias("own"))
-    editable = distinct.where(likeness.reaches(F.col("size"), F.col("size") + 1))
-    return editable.join(own, "id", "left").where(F.zeroifnull("own") <= likeness.slack(F.col("size") * width))
-
-
-def _run_buckets(items: DataFrame, likeness: EditSimilarity) -> DataFrame:
-    """Each line's `id` with a `bucket` for each of its rarest runs. Any two similar lines share one."""
-    width = _usable_width(_BUCKET_WIDTH, likeness)
-    unbroken = EditSimilarity(1 - width * (1 - Fraction(likeness.parts, likeness.whole)))
-    runs = items.select("id", F.transform(_runs("tokens", width), lambda run: F.xxhash64(run)).alias("tokens"))
-    return rare_prefixes(runs.selectExpr("*", "id AS group", "size(tokens) AS size"), unbroken).select("id", "bucket")
-
-
 def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
     """Each line's `id` with a `bucket` for each two blocks of its SimHash."""
     keys = [F.expr(f"xxhash64({a}, {b}, blocks[{a}], blocks[{b}])") for a, b in combinations(range(_BLOCKS), 2)]
@@ -134,20 +102,35 @@ def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
     return hashed.select("id", F.explode(F.array(*keys)).alias("bucket"))
 
 
+def _index_lines(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> tuple[DataFrame, ...]:
+    """Stored tables: the `id` at each `place`, each id's first `place` and `uses`, and its buckets of runs."""
+    worded = lines.select("place", word_hashes("line").alias("words"))
+    outline = {"id": F.xxhash64("words"), "size": F.size("words"), "codes": word_codes("words")}
+    coded = scratch.store(worded.withColumns(outline).drop("words"))
+    filled = coded.where("size > 0")
+    summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size", "first(codes) AS codes"]
+    originals = scratch.store(filled.groupBy("id").agg(*map(F.expr, summaries)))
+    occurrences = scratch.store(filled.select("place", "id"))
+    scratch.release(coded)
+    offers = run_buckets(originals, likeness, scratch)
+    distinct = scratch.store(originals.select("id", "place", "uses"))
+    scratch.release(originals)
+    return occurrences, distinct, offers
+
+
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:
     """The `doc` key and line `number` of every line that is not the first of its group."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc", "number").alias("place"), "line")
-    worded = lines.select("place", word_hashes("line").alias("words")).withColumn("id", F.xxhash64("words"))
-    with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(worded.selectExpr("place", "id", "size(words) AS size")).where("size > 0")
-        summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size"]
-        distinct = scratch.store(occurrences.groupBy("id").agg(*map(F.expr, summaries)))
-        wanted = scratch.store(_matchable(worded, distinct, likeness).select("id", "place"))
+    with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        occurrences, distinct, offers = _index_lines(lines, likeness, scratch)
+        met = offers.groupBy("bucket").count().where("count > 1").select("bucket")
+        meetings = scratch.store(skew_join(offers, met, ["bucket"], "left_semi").select("id", "bucket"))
+        wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("id", "place"))
         found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
         items = scratch.store(found.select("id", word_hashes("line").alias("tokens")))
-        members = scratch.store(_block_buckets(items, block_bits).union(_run_buckets(items, likeness)))
+        members = scratch.store(_block_buckets(items, block_bits).union(meetings))
         groups = similar_groups(members, lambda ids: lookup_join(items, ids, ["id"]), likeness, scratch)
         grouped = lookup_join(distinct, groups, ["id"], "left")
         repeated = grouped.where("uses > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))

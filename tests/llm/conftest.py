@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 
 import pytest
 import sentencepiece
 
+from changetide.llm import word_runs
 from changetide.llm.queries import load_piece_model
+from changetide.workspace import Scratch, shared_folder
 from tests.support import stored_rows
 
 
@@ -22,3 +25,32 @@ def piece_model():
 @pytest.fixture(scope="session")
 def piece_library():
     return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+@pytest.fixture
+def sliced(monkeypatch):
+    """Has a small corpus sliced and sampled as a large one is."""
+    monkeypatch.setattr(word_runs, "_SMALLEST_SLICE", 1)
+    monkeypatch.setattr(word_runs, "_SAMPLED_RUNS", 3000)
+
+
+@pytest.fixture
+def disk_use(spark, monkeypatch) -> list[int]:
+    """The bytes in new shuffle files and shared files, noted whenever an intermediate table has been stored."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = [shared_folder(spark), *(folder.getPath() for folder in blocks.localDirs())]
+
+    def files() -> set[str]:
+        return {os.path.join(folder, name) for root in roots for folder, _, names in os.walk(root) for name in names}
+
+    def store(scratch, df):
+        table = plain_store(scratch, df)
+        totals.append(0)
+        for file in files() - older:
+            with suppress(FileNotFoundError):
+                totals[-1] += os.path.getsize(file)
+        return table
+
+    totals, older, plain_store = [], files(), Scratch.store
+    monkeypatch.setattr(Scratch, "store", store)
+    return totals

@@ -64,5 +64,12 @@ def test_the_shortened_texts_are_encoded(stage_tables, piece_library):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in encoded.values())
 
 
+def test_removing_lines_keeps_less_on_disk_than_twice_the_text(spark, sliced, disk_use):
+    rows = [(number, "\n".join(prose((number, line), 60) for line in range(20))) for number in range(500)]
+    docs = frame(spark, "doc_id bigint, text string", rows).withColumn("n_chars", F.length("text"))
+    assert bag(corpus_pipeline.remove_repeated_lines(spark, docs, "").select("doc_id", "text")) == bag(rows)
+    assert 0 < max(disk_use) < 2 * sum(len(text) for _, text in rows)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
