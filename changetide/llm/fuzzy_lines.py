@@ -1,12 +1,12 @@
 """Removal of lines that repeat across a corpus with small changes, in DataFrame operations alone.
 
 A line is normalised to its words in lower case. Its SimHash has four blocks, and each distinct word
-votes on the bits of one block. Lines become candidates if two whole blocks agree. Blocks with few voters
-agree often; their crowded buckets are split by rare words and length, which loses no similar pair.
+votes on the bits of one block. Lines become candidates if two whole blocks agree.
 
 Blocks are sure to bring together only lines one word apart. The search is made complete by `word_runs`,
-under which any two similar lines meet; a line that meets none there is thus like none. Candidates are
-confirmed by their edit similarity in words.
+under which any two similar lines meet; a line that meets none there is thus like none. Blocks with few
+voters agree among many unrelated lines. The lines of such a crowd meet by their runs alone, which loses
+no similar pair. Candidates are confirmed by their edit similarity in words.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import document_key, let, with_fields, with_note, word_hashes
-from changetide.llm.grouping import similar_groups
+from changetide.llm.grouping import CROWDED, similar_groups
 from changetide.llm.likeness import EditSimilarity
 from changetide.llm.word_runs import run_buckets, word_codes
 from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
@@ -102,6 +102,12 @@ def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
     return hashed.select("id", F.explode(F.array(*keys)).alias("bucket"))
 
 
+def _uncrowded(members: DataFrame) -> DataFrame:
+    """The stored `members` of the buckets whose lines are few enough to be compared with each other."""
+    few = members.groupBy("bucket").count().where(F.col("count").between(2, CROWDED)).select("bucket")
+    return skew_join(members, few, ["bucket"], "left_semi").select("id", "bucket")
+
+
 def _index_lines(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> tuple[DataFrame, ...]:
     """Stored tables: the `id` at each `place`, each id's first `place` and `uses`, and its buckets of runs."""
     worded = lines.select("place", word_hashes("line").alias("words"))
@@ -130,7 +136,8 @@ def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: in
         wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("id", "place"))
         found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
         items = scratch.store(found.select("id", word_hashes("line").alias("tokens")))
-        members = scratch.store(_block_buckets(items, block_bits).union(meetings))
+        blocks = scratch.store(_block_buckets(items, block_bits))
+        members = scratch.store(_uncrowded(blocks).union(meetings))
         groups = similar_groups(members, lambda ids: lookup_join(items, ids, ["id"]), likeness, scratch)
         grouped = lookup_join(distinct, groups, ["id"], "left")
         repeated = grouped.where("uses > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))

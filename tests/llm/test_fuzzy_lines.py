@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changetide.llm.fuzzy_lines import drop_repeated_lines, with_simhash
+from changetide.llm.grouping import CROWDED, similar_groups
 from changetide.llm.queries import deduplicated_lines
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -110,6 +111,18 @@ def test_short_templates_that_vary_at_both_ends_collapse(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 300, 600]
 
 
+def test_unrelated_short_lines_form_no_crowd_and_keep_their_links(spark, monkeypatch):
+    def counting(members, *rest):
+        sizes.extend(row["count"] for row in members.groupBy("bucket").count().collect())
+        return similar_groups(members, *rest)
+
+    sizes, lines = [], [" ".join(f"w{number}x{place}" for place in range(5)) for number in range(1000)]
+    monkeypatch.setattr("changetide.llm.fuzzy_lines.similar_groups", counting)
+    docs = documents(spark, enumerate(f"{line}\n{edited(line, line, 1)}" for line in lines))
+    assert bag(drop_repeated_lines(docs).select("doc_id", "text")) == bag(list(enumerate(lines)))
+    assert max(sizes) <= CROWDED
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),
