@@ -8,8 +8,9 @@ hold several groups.
    copies, since a copy is usually closest to the original.
 2. Each item meets the leaders of its other buckets.
 3. What is left meets across groups. Crowded buckets are first split by an exact prefix filter, so that
-   many items which only share a passage do not meet at all. If that leaves many pairs, the items meet
-   newly drawn leaders of their own size for as long as this halves the number.
+   many items which only share a passage do not meet at all. Those that are little more than that passage
+   join through their neighbours in size, before any pairs are listed or counted. If many pairs remain,
+   the items meet newly drawn leaders of their own size for as long as this halves the number.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def similar_groups(
     crowded = members.where(f"members > {CROWDED}")
     if not crowded.isEmpty():
         prefixes = scratch.store(rare_prefixes(items.join(crowded.select("id", "group").distinct(), "id"), likeness))
-        before = math.inf
+        groups = merged_by(_size_neighbours(prefixes, likeness))
+        prefixes, before = scratch.store(_unsettled(prefixes, groups)), math.inf
         while 0 < (excess := _excess_pairs(prefixes, likeness)) <= before / 2:
             groups, before = merged_by(_drawn_leaders(prefixes, seed=excess)), excess
             prefixes = scratch.store(_unsettled(prefixes, groups))
@@ -89,6 +91,16 @@ def _all_leaders(members: DataFrame) -> DataFrame:
     return members.where("id <> leader").selectExpr("id", "leader AS other_id").distinct()
 
 
+def _size_neighbours(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs with one item of the same size and one of the next smaller size in each bucket, if within reach."""
+    leader = F.expr("min(struct(id AS other_id, size AS other_size, reach AS other_reach)) AS leader")
+    smaller = F.lag("leader").over(Window.partitionBy("bucket").orderBy("size"))
+    leaders = prefixes.groupBy("bucket", "size").agg(leader).withColumn("smaller", smaller)
+    neighbours = leaders.selectExpr("bucket", "size", "inline(array(leader, smaller))")
+    pairs = skew_join(prefixes, neighbours, ["bucket", "size"]).where("id <> other_id")
+    return pairs.where(_within_reach(likeness)).select("id", "other_id").distinct()
+
+
 def _drawn_leaders(members: DataFrame, seed: float) -> DataFrame:
     """Pairs with a random leader in each of two overlapping bands of size, so that chains of growing items join."""
     step = "floor(log(1.1, size))"
