@@ -121,12 +121,15 @@ def rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
 
     Tokens that only one group has come first, then the others from rare to frequent. If a token is the
     first that two items share, their overlap is at most its `reach`: the item's tokens from there on.
+    An item is in a bucket once, however often it has the token, and names its `previous`, next rarer bucket.
     """
     tokens = items.selectExpr("id", "group", "size", "explode(tokens) AS bucket")
     uses = tokens.groupBy("bucket").agg(F.expr("count(*) AS uses"), F.expr("min(group) <> max(group) AS shared"))
     reach = F.count("*").over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket")).alias("reach")
     ranked = skew_join(tokens, uses.where("shared"), ["bucket"]).select("bucket", "id", "group", "size", reach)
-    return ranked.where(likeness.reaches(F.col("reach"), F.col("size"))).distinct()
+    offered = ranked.where(likeness.reaches(F.col("reach"), F.col("size")))
+    prefixes = offered.groupBy("bucket", "id", "group", "size").agg(F.max("reach").alias("reach"))
+    return prefixes.withColumn("previous", F.lead("bucket").over(Window.partitionBy("id").orderBy("reach")))
 
 
 def _meetings(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,9 +152,11 @@ def _excess_pairs(prefixes: DataFrame, likeness: Likeness) -> float:
 
 
 def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of all meetings. Two items that come from the same `previous` bucket have already met there."""
     one_side = skew_join(prefixes, _meetings(prefixes, likeness), ["bucket", "group", "size"])
     one_side = one_side.where(likeness.allows(F.col("reach"), F.col("size"), F.col("other_size")))
     pairs = skew_join(one_side, _other(prefixes), ["bucket", "other_group", "other_size"])
+    pairs = pairs.where("(previous = other_previous) IS NOT TRUE")
     return pairs.where(_within_reach(likeness)).select("id", "other_id")
 
 
