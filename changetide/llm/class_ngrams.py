@@ -38,13 +38,15 @@ from changetide.llm.batches import (
 from changetide.llm.exchange import best_classes, class_pairs, exchange_classes
 from changetide.llm.frames import unused_name
 from changetide.operators.joins import skew_join
-from changetide.workspace import Scratch, materialize
+from changetide.workspace import Scratch, bounded_batches, materialize, short_lived_shuffles
 
 # The end token. No word can equal it, because words hold no white space.
 END = "\n"
 _ENDING_LENGTH = 3
 # Longer words are never sent to tasks, which bounds the bytes of their look-up table.
 _LONGEST_LISTED = 100
+# Tasks take in and count about this many bytes of whole texts at a time, which bounds their memory.
+_BATCH_SIZE = 4 << 20
 _SUMS = "known long, base double, score double, classes array<smallint>, unlisted array<string>"
 
 
@@ -67,13 +69,11 @@ class Units:
         return np.where(own >= 0, own, grouped)
 
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition's unit bigrams, as numbered cells of the matrix. A text starts as if after an end."""
-        counts = np.zeros(len(self) ** 2, np.int64)
+        """Each slice's unit bigrams, as numbered cells of the matrix. A text starts as if after an end."""
         for tokens in _token_slices(batches):
             units = self.of(tokens.vocabulary)[tokens.codes]
-            np.add.at(counts, np.roll(units, 1) * len(self) + units, 1)
-        cells = np.flatnonzero(counts)
-        yield from pa.table({"cell": cells, "uses": counts[cells]}).to_batches(100_000)
+            cells, uses = np.unique(np.roll(units, 1) * len(self) + units, return_counts=True)
+            yield from pa.table({"cell": cells, "uses": uses}).to_batches(100_000)
 
 
 @dataclass(frozen=True)
@@ -136,9 +136,9 @@ def train_class_model(
     lean towards the classes' overall shares. Tasks hold at most `listed_words` words and
     the others are joined in, which does not change a score. No documents give a model that knows no word.
     """
-    texts = docs.select(valid_text("text").alias("text"))
+    spark, texts = docs.sparkSession, docs.select(valid_text("text").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, uses long")
-    with Scratch(docs.sparkSession) as scratch:
+    with bounded_batches(spark, _BATCH_SIZE), short_lived_shuffles(spark), Scratch(spark) as scratch:
         counts = scratch.store(counted.groupBy("token").agg(F.sum("uses").alias("uses")))
         frequent = _commonest(counts, frequent_words)["token"].combine_chunks()
         units = Units(pa.concat_arrays([pa.array([END]), frequent]), ending_groups)
@@ -189,7 +189,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     row, sums, rest, steps = (unused_name() for _ in range(4))
     summed = docs.withColumns({row: F.monotonically_increasing_id(), sums: from_texts(model.scorer.sums, _SUMS)})
-    scored = _with_unlisted(materialize(summed.drop("text")), row, sums, rest, model.vocabulary, model.scorer.smoothing)
+    with bounded_batches(docs.sparkSession, _BATCH_SIZE):
+        summed = materialize(summed.drop("text"))
+    scored = _with_unlisted(summed, row, sums, rest, model.vocabulary, model.scorer.smoothing)
     scored = scored.withColumn(steps, walk(F.col(sums)["classes"], F.col(rest)["found"]))
     known, base, counts = (F.col(sums)[name] + F.zeroifnull(F.col(rest)[name]) for name in ("known", "base", "score"))
     tokens, score = F.size(F.col(sums)["classes"]).cast("long"), counts + F.col(steps)
@@ -289,7 +291,9 @@ def _tokens(texts: pa.Array) -> Words:
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         texts = batch["text"].cast(pa.string())
-        yield from (_tokens(texts[part]) for part in slices(pc.binary_length(texts), 4 << 20))
+        yield from (_tokens(texts[part]) for part in slices(pc.binary_length(texts), _BATCH_SIZE))
+    # The worker outlives its task, and Arrow would keep the freed buffers from the steps that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """The class bigram model against counting in plain Python."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changetide.llm.class_ngrams import END, score_documents, train_class_model
+from changetide.llm import class_ngrams
+from changetide.llm.class_ngrams import END, Units, score_documents, train_class_model
 from changetide.llm.exchange import class_pairs, exchange_classes
 from changetide.llm.queries import class_model_scores
+from changetide.workspace import BATCH_BYTES_SETTING, Scratch
 from tests.llm.corpora import LONG_TEXT, ascii_words, documents, keeps_other_columns, prose
 
 
@@ -99,6 +102,42 @@ def test_the_sample_corpus_has_exact_counts_and_beats_unigrams_on_held_out_texts
     assert np.mean([row.score > row.base_score for row in scored if row.held_out]) > 0.9
 
 
+def test_a_task_counts_bigrams_without_holding_the_whole_matrix():
+    units, batch = Units(pa.array([END, "a", "b"]), 3069), pa.record_batch({"text": ["a b a b", ""]})
+    tracemalloc.start()
+    try:
+        (counted,) = units.count_pairs(iter([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    pairs = {divmod(row["cell"], len(units)): row["uses"] for row in counted.to_pylist()}
+    assert pairs == {(0, 0): 1, (0, 1): 1, (1, 2): 2, (2, 1): 1, (2, 0): 1} and peak < 1 << 20
+
+
+def test_training_takes_in_a_large_partition_in_small_batches(spark, monkeypatch):
+    def refusing_large(batches):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from count(iter([batch]))
+
+    count, before = class_ngrams._count_tokens, spark.conf.get(BATCH_BYTES_SETTING)
+    monkeypatch.setattr(class_ngrams, "_count_tokens", refusing_large)
+    docs = spark.range(0, 1200, 1, 1).selectExpr("repeat(lpad(id, 99, 'w') || ' ', 100) AS text")
+    model = train_class_model(docs, classes=4, frequent_words=6, ending_groups=8)
+    assert (model.train_tokens, model.vocabulary_size) == (1200 * 101, 1201)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == before
+
+
+def test_training_leaves_less_on_disk_than_a_twentieth_of_the_text(spark, disk_use):
+    words = "transform(sequence(1, 200), place -> lpad(pmod(xxhash64(id, place), 1000), 9, 'w'))"
+    docs = spark.range(0, 2000, 1, 8).selectExpr(f"array_join({words}, ' ') AS text")
+    model = train_class_model(docs, classes=8, frequent_words=200, ending_groups=8, listed_words=2)
+    with Scratch(spark) as scratch:
+        scratch.store(spark.range(1))
+    assert model.vocabulary.count() == 1001 and disk_use[-1] < 2000 * 200 * 10 / 20
+
+
 def test_no_documents(spark):
     model = train_class_model(documents(spark, []))
     assert (model.train_tokens, score_documents(documents(spark, []), model).collect()) == (0, [])
