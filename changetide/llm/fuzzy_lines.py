@@ -14,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.llm.frames import document_key, let, with_fields, with_note, word_hashes
@@ -22,7 +22,7 @@ from changetide.llm.grouping import CROWDED, similar_groups
 from changetide.llm.likeness import EditSimilarity
 from changetide.llm.word_runs import run_buckets, word_codes
 from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
-from changetide.workspace import Scratch, materialize, short_lived_shuffles
+from changetide.workspace import Scratch, materialize, short_lived_shuffles, unsorted_joins
 
 _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
@@ -108,6 +108,14 @@ def _uncrowded(members: DataFrame) -> DataFrame:
     return skew_join(members, few, ["bucket"], "left_semi").select("id", "bucket")
 
 
+def _with_company(offers: DataFrame, likeness: EditSimilarity) -> DataFrame:
+    """The stored `offers` whose bucket has another line near enough in size to be similar."""
+    size, by_size = F.col("size"), Window.partitionBy("bucket").orderBy("size")
+    near = likeness.reaches(F.lag(size).over(by_size), size) | likeness.reaches(size, F.lead(size).over(by_size))
+    sizes = offers.groupBy("bucket", "size").count().withColumn("near", near).where("count > 1 OR near")
+    return skew_join(offers, sizes, ["bucket", "size"], "left_semi").select("id", "bucket")
+
+
 def _index_lines(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> tuple[DataFrame, ...]:
     """Stored tables: the `id` at each `place`, each id's first `place` and `uses`, and its buckets of runs."""
     worded = lines.select("place", word_hashes("line").alias("words"))
@@ -129,10 +137,10 @@ def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: in
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc", "number").alias("place"), "line")
-    with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), unsorted_joins(spark), Scratch(spark) as scratch:
         occurrences, distinct, offers = _index_lines(lines, likeness, scratch)
-        met = offers.groupBy("bucket").count().where("count > 1").select("bucket")
-        meetings = scratch.store(skew_join(offers, met, ["bucket"], "left_semi").select("id", "bucket"))
+        meetings = scratch.store(_with_company(offers, likeness))
         wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("id", "place"))
         found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
         items = scratch.store(found.select("id", word_hashes("line").alias("tokens")))

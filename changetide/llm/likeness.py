@@ -62,7 +62,7 @@ class EditSimilarity(Likeness):
         edits = self.slack(longer)
         # The distance takes quadratic time, so it is computed only if its two linear bounds leave the answer open.
         return (
-            F.when(F.size(F.array_except(tokens, other)) > edits, False)
+            F.when(longer - F.size(tokens) + F.size(F.array_except(tokens, other)) > edits, False)
             .when(longer - _untouched(tokens, other) <= edits, True)
             .otherwise(F.call_function("levenshtein", _spelled(tokens), _spelled(other), edits) >= 0)
         )

@@ -6,7 +6,9 @@ its first that any two similar lines offer the same one. Runs that no other line
 need no bucket, so that most lines are left without any.
 
 There is a run for every word, which takes several times the room of the text. The runs are therefore
-counted in slices, one after another, and only the shared ones are kept.
+counted in slices, one after another, and only the shared ones are kept. A row for each run would cost
+far more to shuffle and sort than its content does. So a run and its line are packed into one 64-bit
+`entry`, and entries travel and are sorted in arrays of a bounded size.
 """
 
 from __future__ import annotations
@@ -18,12 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetide.llm.likeness import EditSimilarity
-from changetide.workspace import Scratch
+from changetide.workspace import Scratch, collecting_in_memory
 
 # These numbers affect only the cost. Similar lines meet whatever they are.
 _WIDTH = 4
-_MOST_SLICES, _SMALLEST_SLICE = 8, 4_000_000
+_MOST_SLICES, _SMALLEST_SLICE = 2, 4_000_000
 _SAMPLED_RUNS, _FREQUENT_IN_SAMPLE = 1_000_000, 16
+_RUNS_IN_ARRAY = 1 << 17
+# From its highest bits down, a shared run's entry holds its line's slot in a block, its rarity and a hash.
+_SLOT_BITS, _RARITY_BITS, _HASH_BITS = 13, 11, 39
+_BUCKET_BITS = _RARITY_BITS + _HASH_BITS
 
 
 def word_codes(hashes: Column | str) -> Column:
@@ -32,21 +38,22 @@ def word_codes(hashes: Column | str) -> Column:
 
 
 def run_buckets(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> DataFrame:
-    """A stored table of `id` and `bucket`, for a stored table of distinct `lines` with `id`, `size` and `codes`."""
+    """A stored table of `id`, `size` and `bucket`, for a stored one of distinct `lines`: `id`, `size` and `codes`."""
     width = _usable_width(likeness)
-    lines = lines.where(likeness.reaches(F.col("size"), F.col("size") + 1))
     run_count = F.col("size") + width - 1
-    (total,) = lines.select(F.coalesce(F.sum(run_count), F.lit(1))).first()
-    at_once = max(_SMALLEST_SLICE, total / _MOST_SLICES)
-    needs = lines.select("id", (run_count - likeness.slack(F.col("size") * width)).alias("unbroken"))
-    with Scratch(lines.sparkSession) as parts:
-        frequent = F.broadcast(parts.store(_frequent_runs(lines, width, total)))
-        runs = _runs(lines, width)
-        others = (part.join(frequent, "run", "left_anti") for part in _slices(runs, "run", total / at_once))
-        common = runs.join(frequent, "run").selectExpr("id", "run AS bucket", "uses")
-        shared = parts.together([*(parts.store(_shared_runs(part)) for part in others), parts.store(common)])
-        offers = [parts.store(_rarest(part, needs)) for part in _slices(shared, "id", shared.count() / at_once)]
-        return scratch.store(parts.together(offers))
+    total, line_count = lines.select(F.greatest(F.sum(run_count), F.lit(1)), F.count("*")).first()
+    slice_count = min(_MOST_SLICES, math.ceil(total / _SMALLEST_SLICE))
+    arrays = math.ceil(total / slice_count / _RUNS_IN_ARRAY)
+    block_size = max(1, min(_RUNS_IN_ARRAY * line_count // total, 1 << _SLOT_BITS))
+    with Scratch(lines.sparkSession) as parts, collecting_in_memory(lines.sparkSession, total):
+        lines = _numbered(lines, parts).withColumn("unbroken", run_count - likeness.slack(F.col("size") * width))
+        editable = lines.where(likeness.reaches(F.col("size"), F.col("size") + 1))
+        frequent = F.broadcast(parts.store(_frequent_runs(editable, width, total)))
+        runs = _runs(editable, width)
+        others = (part.join(frequent, "run", "left_anti") for part in _slices(runs, slice_count))
+        shared = [*(_shared_runs(part, arrays, line_count.bit_length()) for part in others), runs.join(frequent, "run")]
+        entries = parts.together([parts.store(_block_entries(part, block_size)) for part in shared])
+        return scratch.store(_rarest(entries, lines, block_size))
 
 
 def _usable_width(likeness: EditSimilarity) -> int:
@@ -54,40 +61,70 @@ def _usable_width(likeness: EditSimilarity) -> int:
     return max(words for words in range(1, _WIDTH + 1) if words * (likeness.whole - likeness.parts) < likeness.whole)
 
 
-def _slices(rows: DataFrame, key: str, at_least: float) -> Iterator[DataFrame]:
-    """All `rows`, dealt evenly into `at_least` so many parts by the hash in their column `key`."""
-    count = max(1, math.ceil(at_least))
-    return (rows.where(F.pmod(key, F.lit(count)) == number) for number in range(count))
+def _numbered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored `lines` with a `number`, gapless from 0. It follows from a row's file and place, so it is stable."""
+    placed = lines.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS row")
+    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = scratch.store(placed.groupBy("file").count().select("file", earlier.alias("earlier")))
+    return placed.join(F.broadcast(files), "file").selectExpr(*lines.columns, "earlier + row AS number")
+
+
+def _slices(runs: DataFrame, count: int) -> Iterator[DataFrame]:
+    """All `runs`, dealt evenly into `count` parts by their hash."""
+    return (runs.where(F.pmod("run", F.lit(count)) == number) for number in range(count))
 
 
 def _runs(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's `id` with a hash of each `run`, also of those that overhang an end: each word is in `width` runs."""
+    """Each line's `number` with a hash of each `run`. Runs overhang the ends, so each word is in `width` of them."""
     margin = F.lit(bytes(2 * (width - 1)))
-    padded = lines.select("id", "size", F.concat(margin, "codes", margin).alias("codes"))
-    starts = padded.selectExpr("id", "codes", f"explode(sequence(1, size + {width - 1})) AS start")
-    return starts.selectExpr("id", f"xxhash64(substring(codes, 2 * start - 1, {2 * width})) AS run")
+    padded = lines.select("number", "size", F.concat(margin, "codes", margin).alias("codes"))
+    starts = padded.selectExpr("number", "codes", f"explode(sequence(1, size + {width - 1})) AS start")
+    return starts.selectExpr("number", f"xxhash64(substring(codes, 2 * start - 1, {2 * width})) AS run")
 
 
 def _frequent_runs(lines: DataFrame, width: int, total: int) -> DataFrame:
-    """The few runs that would crowd one task, with their estimated `uses`, which serve only to order them."""
-    step = math.ceil(total / _SAMPLED_RUNS)
+    """The few runs that would crowd one array, with their estimated `uses`, which serve only to order them."""
+    step = math.ceil(min(total / _SAMPLED_RUNS, _RUNS_IN_ARRAY / _FREQUENT_IN_SAMPLE))
     counts = _runs(lines.where(F.pmod("id", F.lit(step)) == 0), width).groupBy("run").count()
     return counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).select("run", (F.col("count") * step).alias("uses"))
 
 
-def _shared_runs(runs: DataFrame) -> DataFrame:
+def _shared_runs(runs: DataFrame, arrays: int, number_bits: int) -> DataFrame:
     """The `runs` that several lines have, with their `uses`.
 
-    A `bucket` is named after the run's lines, so that all the runs which near copies share make one.
+    A `run` is renamed after its lines, so that all the runs which near copies share make one bucket. The line's
+    number takes the place of the hash's low bits. That can bring more lines together, but never fewer.
     """
-    owners = Window.partitionBy("run")
-    summaries = {"first": F.min("id"), "last": F.max("id"), "uses": F.count("*")}
-    counted = runs.withColumns({name: summary.over(owners) for name, summary in summaries.items()})
-    return counted.where("first <> last").selectExpr("id", "xxhash64(first, last, uses) AS bucket", "uses")
+    low = (1 << number_bits) - 1
+    entries = runs.selectExpr(f"pmod(run >> 8, {arrays}) AS part", f"(run & ~{low}L) | number AS entry")
+    beside = " OR ".join(f"(entry ^ get(entries, at {side} 1)) >> {number_bits} = 0" for side in "+-")
+    repeated = _sorted(entries, "part").selectExpr("*", "posexplode(entries) AS (at, entry)").where(beside)
+    repeated = repeated.selectExpr("part", f"entry >> {number_bits} AS run", f"entry & {low} AS number")
+    owners = Window.partitionBy("run", "part")
+    summaries = {"first": F.min("number"), "last": F.max("number"), "uses": F.count("*")}
+    counted = repeated.withColumns({name: summary.over(owners) for name, summary in summaries.items()})
+    return counted.where("first <> last").selectExpr("number", "xxhash64(first, last, uses) AS run", "uses")
+
+
+def _sorted(entries: DataFrame, key: str) -> DataFrame:
+    """The `entries` of each `key` as an ascending array."""
+    return entries.groupBy(key).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+
+
+def _block_entries(shared: DataFrame, block_size: int) -> DataFrame:
+    """Each of the `shared` runs as an `entry` of its `block` of lines. Entries sort by line, then rarest first."""
+    slot, rarity = f"(number % {block_size}) << {_BUCKET_BITS}", f"floor(32 * log2(uses)) << {_HASH_BITS}"
+    entry = f"({slot}) | ({rarity}) | (run >>> {64 - _HASH_BITS})"
+    return shared.selectExpr(f"number div {block_size} AS block", f"{entry} AS entry")
 
 
-def _rarest(shared: DataFrame, needs: DataFrame) -> DataFrame:
+def _rarest(entries: DataFrame, lines: DataFrame, block_size: int) -> DataFrame:
     """The buckets that can be the first which a line shares with a similar one: enough of its runs follow them."""
-    reach = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket"))
-    ranked = shared.withColumn("reach", reach).join(needs, "id")
-    return ranked.where("reach >= unbroken").select("id", "bucket").distinct()
+    slots = F.sort_array(F.collect_list(F.struct("number", "id", "size", "unbroken"))).alias("slots")
+    blocks = lines.groupBy(F.expr(f"number div {block_size} AS block")).agg(slots)
+    listed = _sorted(entries, "block").join(blocks, "block").selectExpr("*", "posexplode(entries) AS (at, entry)")
+    line = f"slots[int(entry >> {_BUCKET_BITS})]"
+    followed = f"(entry ^ get(entries, at + {line}.unbroken - 1)) >> {_BUCKET_BITS} = 0"
+    offered = listed.where("NOT entry <=> get(entries, at - 1)").where(followed)
+    bucket = f"xxhash64(entry & {(1 << _BUCKET_BITS) - 1})"
+    return offered.selectExpr(f"{line}.id AS id", f"{line}.size AS size", f"{bucket} AS bucket")

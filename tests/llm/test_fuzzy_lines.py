@@ -123,6 +123,18 @@ def test_unrelated_short_lines_form_no_crowd_and_keep_their_links(spark, monkeyp
     assert max(sizes) <= CROWDED
 
 
+def test_lines_too_different_in_size_are_not_fetched_for_comparison(spark, monkeypatch):
+    def counting(members, *rest):
+        compared.append(members.select("id").distinct().count())
+        return similar_groups(members, *rest)
+
+    sizes = [(40, 50), (40, 51), (40, 100)]
+    compared, lines = [], [prose(number, size) for number, pair in enumerate(sizes) for size in pair]
+    monkeypatch.setattr("changetide.llm.fuzzy_lines.similar_groups", counting)
+    result = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert [row.doc_id for row in result.collect() if row.n_removed] == [1] and compared == [2]
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),

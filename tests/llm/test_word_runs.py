@@ -13,7 +13,7 @@ from changetide.llm.likeness import EditSimilarity
 from changetide.workspace import SHUFFLE_CLEANUP_SETTING, Scratch, short_lived_shuffles
 from tests.llm.corpora import edited, prose
 from tests.llm.test_fuzzy_lines import edit_distance
-from tests.support import frame
+from tests.support import frame, settings
 
 
 def buckets_of(spark, texts):
@@ -49,6 +49,32 @@ def test_near_copies_share_one_bucket_and_unrelated_lines_have_none(spark):
     assert buckets.keys() == {0, 1} and buckets[0] == buckets[1] and len(buckets[0]) == 1
 
 
+def test_the_size_of_the_arrays_does_not_decide_which_copies_meet(spark, sliced, monkeypatch):
+    monkeypatch.setattr(word_runs, "_RUNS_IN_ARRAY", 100)
+    texts = [prose(size, size) for size in (*range(5, 60), 500)]
+    buckets = buckets_of(spark, [*texts, *(edited(text, text, len(text.split()) // 5) for text in texts), "too short"])
+    assert buckets.keys() == set(range(2 * len(texts)))
+    assert all(buckets[number] & buckets[number + len(texts)] for number in range(len(texts)))
+
+
+def test_a_run_is_shuffled_as_little_more_than_one_long(spark, sliced, disk_use):
+    assert not buckets_of(spark, [prose(number, 200) for number in range(2000)])
+    # Two more bytes for each word are its stored code.
+    assert disk_use[-1] < (10 + 2) * 2000 * 200
+
+
+def test_the_search_leaves_the_session_as_it_was(spark):
+    mine = {
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.files.maxRecordsPerFile": "0",
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "7",
+        "spark.sql.codegen.wholeStage": "false",
+    }
+    with settings(spark, mine):
+        assert buckets_of(spark, [prose(0, 30), edited(prose(0, 30), 0, 1)]).keys() == {0, 1}
+        assert {name: spark.conf.get(name) for name in mine} == mine
+
+
 def test_the_cleanup_setting_is_restored_after_a_failure(spark):
     with pytest.raises(KeyError), short_lived_shuffles(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
