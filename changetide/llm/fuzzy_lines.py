@@ -40,10 +40,11 @@ def with_simhash(lines: DataFrame, block_bits: int = 16) -> DataFrame:
 
     # Sorting runs as generated code, which makes it several times cheaper than a filter for each block.
     fenced = lines.withColumn("fenced", F.sort_array(F.array_union("words", F.lit(list(_FENCES)))))
-    cuts = [F.lit(0), *[F.array_position("fenced", fence).cast("int") for fence in _FENCES], F.size("fenced") + 1]
+    fenced = fenced.withColumn("cuts", F.array(*[F.array_position("fenced", fence).cast("int") for fence in _FENCES]))
+    cuts = [F.lit(0), *[F.col("cuts")[number] for number in range(len(_FENCES))], F.size("fenced") + 1]
     sizes = [following - cut - 1 for cut, following in pairwise(cuts)]
     votes = F.array(*[F.slice("fenced", cut + 1, size) for cut, size in zip(cuts, sizes)])
-    return fenced.withColumn("blocks", F.transform(votes, decide)).drop("fenced")
+    return fenced.withColumn("blocks", F.transform(votes, decide)).drop("fenced", "cuts")
 
 
 def _majorities(votes: Column, bits_per_byte: int, lane: int) -> Column:
@@ -76,25 +77,39 @@ def drop_repeated_lines(
 
     Beyond some hundred million distinct lines, raise `block_bits` so that unrelated lines seldom meet.
     """
-    removed = _later_occurrences(docs, EditSimilarity(threshold), block_bits)
-    noted, name = with_note(docs, removed.groupBy("doc").agg(F.collect_set("number")), fits_broadcast(removed))
+    noted, name = _with_numbers(docs, _later_occurrences(docs, EditSimilarity(threshold), block_bits))
     numbers = F.col(name)
 
+    def outcome(text: Column, n_lines: Column, n_removed: Column) -> Column:
+        counts = n_lines.cast("long").alias("n_lines"), n_removed.cast("long").alias("n_removed")
+        return F.struct(text.alias("text"), *counts)
+
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        return outcome(text, F.size(lines), F.size(numbers))
 
     line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    result = F.struct(
-        F.when(numbers.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)).alias("text"),
-        F.when(F.col("text") != "", line_feeds + 1).otherwise(0).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size(numbers), F.lit(0)).cast("long").alias("n_removed"),
-    )
+    whole = outcome(F.col("text"), F.when(F.col("text") != "", line_feeds + 1).otherwise(0), F.lit(0))
+    result = F.when(numbers.isNull(), whole).otherwise(let(F.split("text", "\n"), remaining))
     # Behind a generator, a filter on the new text does not make Spark build that text a second time.
     shortened = with_fields(noted, F.explode_outer(F.array(result))).drop(name)
     return shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")) if drop_emptied else shortened
 
 
+def _with_numbers(docs: DataFrame, places: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with the line numbers that the stored `places` have for their `doc` key, and that column's name."""
+    return with_note(docs, places.groupBy("doc").agg(F.collect_set("number")), fits_broadcast(places))
+
+
+def _items_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The `id` and `tokens` of the lines at the stored `places`, one for each id. Other documents are not split."""
+    noted, name = _with_numbers(docs.select("doc_id", "text"), places)
+    picked = let(F.split("text", "\n"), lambda lines: F.transform(name, lambda number: lines[number]))
+    found = noted.where(F.col(name).isNotNull()).select(F.explode(picked).alias("line")).distinct()
+    return found.select(word_hashes("line").alias("tokens")).select(F.xxhash64("tokens").alias("id"), "tokens")
+
+
 def _block_buckets(items: DataFrame, block_bits: int) -> DataFrame:
     """Each line's `id` with a `bucket` for each two blocks of its SimHash."""
     keys = [F.expr(f"xxhash64({a}, {b}, blocks[{a}], blocks[{b}])") for a, b in combinations(range(_BLOCKS), 2)]
@@ -116,34 +131,31 @@ def _with_company(offers: DataFrame, likeness: EditSimilarity) -> DataFrame:
     return skew_join(offers, sizes, ["bucket", "size"], "left_semi").select("id", "bucket")
 
 
-def _index_lines(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> tuple[DataFrame, ...]:
-    """Stored tables: the `id` at each `place`, each id's first `place` and `uses`, and its buckets of runs."""
-    worded = lines.select("place", word_hashes("line").alias("words"))
+def _index_lines(docs: DataFrame, likeness: EditSimilarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Stored tables: the `id` at each `place` whose line repeats or meets another, and the buckets where ids meet."""
+    keyed = docs.select(document_key().alias("doc"), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    worded = lines.select(F.struct("doc", "number").alias("place"), word_hashes("line").alias("words"))
     outline = {"id": F.xxhash64("words"), "size": F.size("words"), "codes": word_codes("words")}
     coded = scratch.store(worded.withColumns(outline).drop("words"))
     filled = coded.where("size > 0")
-    summaries = ["min(place) AS place", "count(*) AS uses", "first(size) AS size", "first(codes) AS codes"]
-    originals = scratch.store(filled.groupBy("id").agg(*map(F.expr, summaries)))
+    originals = scratch.store(filled.groupBy(*outline).count())
     occurrences = scratch.store(filled.select("place", "id"))
     scratch.release(coded)
-    offers = run_buckets(originals, likeness, scratch)
-    distinct = scratch.store(originals.select("id", "place", "uses"))
+    meetings = scratch.store(_with_company(run_buckets(originals, likeness, scratch), likeness))
+    involved = scratch.store(originals.where("count > 1").select("id").union(meetings.select("id")).distinct())
     scratch.release(originals)
-    return occurrences, distinct, offers
+    return scratch.store(lookup_join(occurrences, involved, ["id"], "left_semi")), meetings
 
 
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:
     """The `doc` key and line `number` of every line that is not the first of its group."""
-    keyed = docs.select(document_key().alias("doc"), "text")
-    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc", "number").alias("place"), "line")
     spark = docs.sparkSession
-    with short_lived_shuffles(spark), unsorted_joins(spark), Scratch(spark) as scratch:
-        occurrences, distinct, offers = _index_lines(lines, likeness, scratch)
-        meetings = scratch.store(_with_company(offers, likeness))
-        wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("id", "place"))
-        found = lookup_join(lines, wanted, ["place"]).dropDuplicates(["id"])
-        items = scratch.store(found.select("id", word_hashes("line").alias("tokens")))
+    with short_lived_shuffles(spark), unsorted_joins(spark), Scratch(spark, hashes=True) as scratch:
+        occurrences, meetings = _index_lines(docs, likeness, scratch)
+        distinct = scratch.store(occurrences.groupBy("id").agg(F.expr("min(place) place"), F.expr("count(*) uses")))
+        wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("place.*"))
+        items = scratch.store(_items_at(docs, wanted))
         blocks = scratch.store(_block_buckets(items, block_bits))
         members = scratch.store(_uncrowded(blocks).union(meetings))
         groups = similar_groups(members, lambda ids: lookup_join(items, ids, ["id"]), likeness, scratch)

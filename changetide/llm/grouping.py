@@ -135,13 +135,15 @@ def rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
 def _meetings(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     """Which sizes of which groups can be alike in each bucket.
 
-    A large group has few sizes, and a group looks only at the sizes within its own reach. So neither many
-    copies nor many items that just miss each other are tried one against another.
+    A large group has few sizes, and a group looks only at the sizes that a later group has and where both
+    sides reach far enough. So neither many copies nor many items that just miss each other are tried one
+    against another.
     """
     classes = prefixes.groupBy("bucket", "group", "size").agg(F.expr("max(reach) reach"), F.expr("count(*) items"))
-    sizes = prefixes.selectExpr("bucket", "size AS other_size").distinct()
-    reachable = likeness.allows(F.least("reach", "other_size"), F.col("size"), F.col("other_size"))
-    met = skew_join(skew_join(classes, sizes, ["bucket"]).where(reachable), _other(classes), ["bucket", "other_size"])
+    utmost = F.max("reach").alias("other_reach"), F.max("group").alias("other_group")
+    sizes = prefixes.groupBy("bucket", F.col("size").alias("other_size")).agg(*utmost)
+    tried = skew_join(classes, sizes, ["bucket"]).where("group < other_group").where(_within_reach(likeness))
+    met = skew_join(tried.drop("other_reach", "other_group"), _other(classes), ["bucket", "other_size"])
     return met.where("group < other_group").where(_within_reach(likeness)).drop("reach", "other_reach")
 
 

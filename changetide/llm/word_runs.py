@@ -45,13 +45,12 @@ def run_buckets(lines: DataFrame, likeness: EditSimilarity, scratch: Scratch) ->
     slice_count = min(_MOST_SLICES, math.ceil(total / _SMALLEST_SLICE))
     arrays = math.ceil(total / slice_count / _RUNS_IN_ARRAY)
     block_size = max(1, min(_RUNS_IN_ARRAY * line_count // total, 1 << _SLOT_BITS))
-    with Scratch(lines.sparkSession) as parts, collecting_in_memory(lines.sparkSession, total):
+    with Scratch(lines.sparkSession, hashes=True) as parts, collecting_in_memory(lines.sparkSession, total):
         lines = _numbered(lines, parts).withColumn("unbroken", run_count - likeness.slack(F.col("size") * width))
         editable = lines.where(likeness.reaches(F.col("size"), F.col("size") + 1))
         frequent = F.broadcast(parts.store(_frequent_runs(editable, width, total)))
-        runs = _runs(editable, width)
-        others = (part.join(frequent, "run", "left_anti") for part in _slices(runs, slice_count))
-        shared = [*(_shared_runs(part, arrays, line_count.bit_length()) for part in others), runs.join(frequent, "run")]
+        slices = (part.join(frequent, "run", "left") for part in _slices(_runs(editable, width), slice_count))
+        shared = (_shared_runs(part, arrays, line_count.bit_length()) for part in slices)
         entries = parts.together([parts.store(_block_entries(part, block_size)) for part in shared])
         return scratch.store(_rarest(entries, lines, block_size))
 
@@ -83,32 +82,42 @@ def _runs(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _frequent_runs(lines: DataFrame, width: int, total: int) -> DataFrame:
-    """The few runs that would crowd one array, with their estimated `uses`, which serve only to order them."""
+    """The few runs that would crowd one array, with an `estimate` of their uses, which only spreads and orders them."""
     step = math.ceil(min(total / _SAMPLED_RUNS, _RUNS_IN_ARRAY / _FREQUENT_IN_SAMPLE))
     counts = _runs(lines.where(F.pmod("id", F.lit(step)) == 0), width).groupBy("run").count()
-    return counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).select("run", (F.col("count") * step).alias("uses"))
+    return counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).selectExpr("run", f"count * {step} AS estimate")
 
 
 def _shared_runs(runs: DataFrame, arrays: int, number_bits: int) -> DataFrame:
-    """The `runs` that several lines have, with their `uses`.
+    """The `runs` that several lines have or that have an `estimate`, with their `uses`.
 
     A `run` is renamed after its lines, so that all the runs which near copies share make one bucket. The line's
     number takes the place of the hash's low bits. That can bring more lines together, but never fewer.
     """
     low = (1 << number_bits) - 1
-    entries = runs.selectExpr(f"pmod(run >> 8, {arrays}) AS part", f"(run & ~{low}L) | number AS entry")
-    beside = " OR ".join(f"(entry ^ get(entries, at {side} 1)) >> {number_bits} = 0" for side in "+-")
-    repeated = _sorted(entries, "part").selectExpr("*", "posexplode(entries) AS (at, entry)").where(beside)
-    repeated = repeated.selectExpr("part", f"entry >> {number_bits} AS run", f"entry & {low} AS number")
-    owners = Window.partitionBy("run", "part")
-    summaries = {"first": F.min("number"), "last": F.max("number"), "uses": F.count("*")}
-    counted = repeated.withColumns({name: summary.over(owners) for name, summary in summaries.items()})
-    return counted.where("first <> last").selectExpr("number", "xxhash64(first, last, uses) AS run", "uses")
-
-
-def _sorted(entries: DataFrame, key: str) -> DataFrame:
-    """The `entries` of each `key` as an ascending array."""
-    return entries.groupBy(key).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    part = f"pmod((run >> 8) + coalesce(number % (estimate div {_RUNS_IN_ARRAY} + 1), 0), {arrays}) AS part"
+    entries = runs.selectExpr(part, "estimate", f"(run & ~{low}L) | number AS entry")
+    listed = _sorted(entries, "part", "estimate").selectExpr("*", "posexplode(entries) AS (at, entry)")
+    before, after = (f"((entry ^ get(entries, at {side} 1)) >> {number_bits} <=> 0)" for side in "-+")
+    starts = listed.where(f"({after} OR estimate IS NOT NULL) AND NOT {before}")
+    counted = starts.withColumn("uses", _entries_below(F.col("entry").bitwiseOR(low)))
+    first, last = f"entry & {low}", f"entries[at + uses - 1] & {low}"
+    named = counted.selectExpr("*", f"if(estimate IS NULL, xxhash64({first}, {last}, uses), entry & ~{low}L) AS run")
+    owners = f"slice(entries, at + 1, if(estimate IS NULL AND {first} = {last}, 0, uses))"
+    owned = named.selectExpr("run", "coalesce(estimate, uses) AS uses", f"explode({owners}) AS owner")
+    return owned.selectExpr(f"owner & {low} AS number", "run", "uses")
+
+
+def _entries_below(fence: Column) -> Column:
+    """How many of the ascending `entries` from `at` on are below `fence`, at a cost in proportion to that number."""
+    beyond = [F.when(F.get("entries", F.col("at") + 4**power) > fence, 4**power) for power in range(1, 8)]
+    nearby = F.slice("entries", F.col("at") + 1, F.coalesce(*beyond, F.size("entries")))
+    return F.array_position(F.sort_array(F.concat(nearby, F.array(fence))), fence).cast("int") - 1
+
+
+def _sorted(entries: DataFrame, *keys: str) -> DataFrame:
+    """The `entries` with the same `keys` as an ascending array."""
+    return entries.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
 
 
 def _block_entries(shared: DataFrame, block_size: int) -> DataFrame:

@@ -63,6 +63,17 @@ def test_a_run_is_shuffled_as_little_more_than_one_long(spark, sliced, disk_use)
     assert disk_use[-1] < (10 + 2) * 2000 * 200
 
 
+def test_shared_runs_are_counted_exactly_without_a_window(spark):
+    sizes = [1, 2, 3, 4, 5, 16, 17, 4**7, 4**7 + 1]
+    rows = [(number, (size - 10) << 20, None) for size in sizes for number in range(size)]
+    rows += [(3, 99 << 20, None)] * 6 + [(number, 98 << 20, 10**6) for number in range(7)]
+    shared = word_runs._shared_runs(frame(spark, "number long, run long, estimate long", rows), 5, 15)
+    found = shared.groupBy("run", "uses").agg(F.sort_array(F.collect_list("number"))).collect()
+    expected = [*((size, list(range(size))) for size in sizes[1:]), (10**6, list(range(7)))]
+    assert sorted(row[1:] for row in found) == expected
+    assert "Window" not in shared._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_search_leaves_the_session_as_it_was(spark):
     mine = {
         "spark.sql.files.maxPartitionBytes": "1g",
