@@ -22,7 +22,7 @@ from changetide.llm.grouping import CROWDED, similar_groups
 from changetide.llm.likeness import EditSimilarity
 from changetide.llm.word_runs import run_buckets, word_codes
 from changetide.operators.joins import fits_broadcast, lookup_join, skew_join
-from changetide.workspace import Scratch, materialize, short_lived_shuffles, unsorted_joins
+from changetide.workspace import Scratch, filled_tasks, materialize, short_lived_shuffles, unsorted_joins
 
 _BLOCKS = 4
 # The hashes at which one block's quarter of all 64-bit hashes ends and the next begins.
@@ -151,7 +151,12 @@ def _index_lines(docs: DataFrame, likeness: EditSimilarity, scratch: Scratch) ->
 def _later_occurrences(docs: DataFrame, likeness: EditSimilarity, block_bits: int) -> DataFrame:
     """The `doc` key and line `number` of every line that is not the first of its group."""
     spark = docs.sparkSession
-    with short_lived_shuffles(spark), unsorted_joins(spark), Scratch(spark, hashes=True) as scratch:
+    with (
+        short_lived_shuffles(spark),
+        unsorted_joins(spark),
+        filled_tasks(spark),
+        Scratch(spark, hashes=True) as scratch,
+    ):
         occurrences, meetings = _index_lines(docs, likeness, scratch)
         distinct = scratch.store(occurrences.groupBy("id").agg(F.expr("min(place) place"), F.expr("count(*) uses")))
         wanted = scratch.store(distinct.join(meetings, "id", "left_semi").select("place.*"))

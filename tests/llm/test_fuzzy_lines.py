@@ -135,6 +135,19 @@ def test_lines_too_different_in_size_are_not_fetched_for_comparison(spark, monke
     assert [row.doc_id for row in result.collect() if row.n_removed] == [1] and compared == [2]
 
 
+def test_a_few_candidates_are_not_dealt_out_to_every_core(spark, monkeypatch):
+    def counting(members, *rest):
+        tasks.append(members.rdd.getNumPartitions())
+        return similar_groups(members, *rest)
+
+    tasks, lines = [], [prose(number, 30) for number in range(20)]
+    monkeypatch.setattr("changetide.llm.fuzzy_lines.similar_groups", counting)
+    docs = documents(spark, enumerate(f"{line}\n{edited(line, line, 1)}" for line in lines))
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 64}):
+        assert bag(drop_repeated_lines(docs).select("doc_id", "text")) == bag(list(enumerate(lines)))
+    assert tasks == [1]
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "menu\nnobody's own", "nobody's own"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changetide.llm import word_runs
 from changetide.llm.frames import word_hashes
 from changetide.llm.likeness import EditSimilarity
-from changetide.workspace import SHUFFLE_CLEANUP_SETTING, Scratch, short_lived_shuffles
+from changetide.workspace import SHUFFLE_CLEANUP_SETTING, Scratch, filled_tasks, short_lived_shuffles
 from tests.llm.corpora import edited, prose
 from tests.llm.test_fuzzy_lines import edit_distance
 from tests.support import frame, settings
@@ -86,6 +86,16 @@ def test_the_search_leaves_the_session_as_it_was(spark):
         assert {name: spark.conf.get(name) for name in mine} == mine
 
 
+def test_filled_tasks_grow_in_number_with_their_input_and_leave_no_setting_behind(spark):
+    def tasks(rows):
+        return spark.range(rows).select(F.xxhash64("id").alias("hash")).repartition("hash").rdd.getNumPartitions()
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}), filled_tasks(spark):
+        assert tasks(300_000) == 1 and tasks(3_000_000) == 8
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.parallelismFirst") == "true"
+
+
 def test_the_cleanup_setting_is_restored_after_a_failure(spark):
     with pytest.raises(KeyError), short_lived_shuffles(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
