@@ -68,7 +68,8 @@ def similar_groups(
     pairs = skew_join(few, _other(few), ["bucket"]).where("group < other_group").select("id", "other_id")
     crowded = members.where(f"members > {CROWDED}")
     if not crowded.isEmpty():
-        prefixes = scratch.store(rare_prefixes(items.join(crowded.select("id", "group").distinct(), "id"), likeness))
+        crowd = items.join(crowded.select("id", "group").distinct(), "id")
+        prefixes = scratch.store(rare_prefixes(crowd, likeness, scratch if likeness.small_vocabulary else None))
         groups = merged_by(_size_neighbours(prefixes, likeness))
         prefixes, before = scratch.store(_unsettled(prefixes, groups)), math.inf
         while 0 < (excess := _excess_pairs(prefixes, likeness)) <= before / 2:
@@ -116,17 +117,19 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_join(members, mixed.select("bucket"), ["bucket"], "left_semi")
 
 
-def rare_prefixes(items: DataFrame, likeness: Likeness) -> DataFrame:
+def rare_prefixes(items: DataFrame, likeness: Likeness, scratch: Scratch | None = None) -> DataFrame:
     """Buckets by the rarest tokens of each item; two similar items of different groups meet in one.
 
     Tokens that only one group has come first, then the others from rare to frequent. If a token is the
     first that two items share, their overlap is at most its `reach`: the item's tokens from there on.
     An item is in a bucket once, however often it has the token, and names its `previous`, next rarer bucket.
+    With a `scratch`, the tokens' counts are stored, and if they prove few, the tokens are not shuffled.
     """
     tokens = items.selectExpr("id", "group", "size", "explode(tokens) AS bucket")
     uses = tokens.groupBy("bucket").agg(F.expr("count(*) AS uses"), F.expr("min(group) <> max(group) AS shared"))
     reach = F.count("*").over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket")).alias("reach")
-    ranked = skew_join(tokens, uses.where("shared"), ["bucket"]).select("bucket", "id", "group", "size", reach)
+    join, shared = (lookup_join, scratch.store(uses.where("shared"))) if scratch else (skew_join, uses.where("shared"))
+    ranked = join(tokens, shared, ["bucket"]).select("bucket", "id", "group", "size", reach)
     offered = ranked.where(likeness.reaches(F.col("reach"), F.col("size")))
     prefixes = offered.groupBy("bucket", "id", "group", "size").agg(F.max("reach").alias("reach"))
     return prefixes.withColumn("previous", F.lead("bucket").over(Window.partitionBy("id").orderBy("reach")))

@@ -31,6 +31,9 @@ class Threshold:
 class Likeness(Threshold, ABC):
     """A similarity with its threshold."""
 
+    # Whether tokens recur as words do, so that the distinct ones are few beside all their uses.
+    small_vocabulary = False
+
     @abstractmethod
     def allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether arrays of these sizes can be alike if they have at most `overlap` tokens in common."""
@@ -54,6 +57,8 @@ class Jaccard(Likeness):
 class EditSimilarity(Likeness):
     """One less the tokens inserted, deleted or replaced between two sequences, as a share of the longer."""
 
+    small_vocabulary = True
+
     def allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return self.reaches(overlap, F.greatest(size, other_size))
 
